@@ -31,6 +31,11 @@ def assumption_value(assumptions: DataFrame, parameter: str, alias: str) -> Data
 
 
 def price_points(quotes: DataFrame, assumptions: DataFrame) -> DataFrame:
+    """Price-point dimension; see :func:`price_points_detail`."""
+    return price_points_detail(quotes, assumptions).drop("currency")
+
+
+def price_points_detail(quotes: DataFrame, assumptions: DataFrame) -> DataFrame:
     """One cleaned price per (gpu_type, region, plan, valid_from), per GPU-hour.
 
     The latest collected quote wins (a correction replaces the earlier
@@ -43,14 +48,14 @@ def price_points(quotes: DataFrame, assumptions: DataFrame) -> DataFrame:
     usd = F.when(F.col("currency") == "KRW", usd / F.col("usd_krw")).otherwise(usd)
     q = q.select(
         M.clean_gpu_type(F.col("gpu_type")).alias("gpu_type"), "region", "plan", "valid_from",
-        "collected_at", "source", "price",
+        "collected_at", "source", "price", "currency",
         usd.alias("usd_per_gpu_hour"), (usd * F.col("usd_krw")).alias("krw_per_gpu_hour"),
     )
     # Winner per point: latest collected_at, then lowest price; a min over a
     # struct keeps this a partial (map-side) aggregate.
     order_key = F.struct(
         (-F.unix_micros(F.col("collected_at"))).alias("k1"), F.col("price").alias("k2"),
-        "usd_per_gpu_hour", "krw_per_gpu_hour", "collected_at", "source",
+        "usd_per_gpu_hour", "krw_per_gpu_hour", "collected_at", "source", "currency",
     )
     key = ["gpu_type", "region", "plan", "valid_from"]
     best = q.groupBy(*key).agg(F.min(order_key).alias("w"))
@@ -62,8 +67,8 @@ def price_points(quotes: DataFrame, assumptions: DataFrame) -> DataFrame:
         F.col("w.krw_per_gpu_hour").alias("krw_per_gpu_hour"),
         F.col("w.collected_at").alias("collected_at"),
         F.col("w.source").alias("source"),
-    ).select("gpu_type", "region", "plan", "valid_from", "valid_to", "usd_per_gpu_hour",
-             "krw_per_gpu_hour", "collected_at", "source")
+        F.col("w.currency").alias("currency"),
+    )
 
 
 def price_grid(points: DataFrame, region: str | None, plan: str, last_hour: int = TRACE_HOURS - 1) -> DataFrame:
