@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
+from fleetcost.operators.hourly import TYPED_PIECES_CTE
 from fleetcost.operators.usage import job_users
 
 TRACE_HOURS = 1656  # the trace spans 69 days
@@ -208,3 +209,82 @@ def token_cost(requests: DataFrame, serving_cost: DataFrame) -> DataFrame:
         "hour_start", "service", "cost_usd", F.coalesce(F.col("tokens"), F.lit(0)).alias("tokens"),
         M.safe_div(F.col("cost_usd") * 1000.0, F.col("tokens").cast("double")).alias("usd_per_1k_tokens"),
     )
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+TRACE_ORIGIN_SQL = "TIMESTAMPTZ '2026-03-02 00:00:00+00'"
+
+# Cleaned price points as the relation ``points``.
+PRICE_POINTS_BODY = """
+fx AS (SELECT max(value) AS usd_krw FROM tco_assumptions WHERE parameter = 'usd_krw' AND gpu_type IS NULL),
+q AS (SELECT upper(trim(p.gpu_type)) AS gpu_type, p.region, p.plan, p.valid_from, p.collected_at, p.source, p.price,
+             CASE WHEN p.currency = 'KRW' THEN p.price / p.gpus_per_instance / fx.usd_krw
+                  ELSE p.price / p.gpus_per_instance END AS usd,
+             fx.usd_krw
+      FROM price_quotes p, fx WHERE p.price IS NOT NULL),
+w AS (SELECT *, row_number() OVER (PARTITION BY gpu_type, region, plan, valid_from
+                                   ORDER BY collected_at DESC, price ASC) AS rn FROM q),
+points AS (SELECT gpu_type, region, plan, valid_from,
+                  lead(valid_from) OVER (PARTITION BY gpu_type, region, plan ORDER BY valid_from) AS valid_to,
+                  usd AS usd_per_gpu_hour, usd * usd_krw AS krw_per_gpu_hour, collected_at, source
+           FROM w WHERE rn = 1)
+"""
+
+PRICE_POINTS_SQL = "WITH " + PRICE_POINTS_BODY + "SELECT * FROM points"
+
+PRICED_CTE = TYPED_PIECES_CTE + "," + PRICE_POINTS_BODY + f""",
+od AS (SELECT * FROM points WHERE region = 'kr-1' AND plan = 'on_demand'),
+tk AS (SELECT *, {TRACE_ORIGIN_SQL} + to_hours(hour) AS hs, upper(trim(gpu_type)) AS ct FROM typed),
+priced AS (SELECT tk.hour, tk.job_name, tk.task_name, tk.worker_name, tk.gpu_type, tk.workload_class,
+                  tk.allocated_gpu_hours, tk.used_gpu_hours, od.usd_per_gpu_hour AS price_per_gpu_hour
+           FROM tk ASOF LEFT JOIN od ON tk.ct = od.gpu_type AND tk.hs >= od.valid_from)
+"""
+
+ATTACH_PRICE_SQL = PRICED_CTE + "SELECT * FROM priced"
+
+WASTE_COST_SQL = PRICED_CTE + """
+SELECT gpu_type, sum(allocated_gpu_hours) AS allocated_gpu_hours, sum(used_gpu_hours) AS used_gpu_hours,
+       sum(allocated_gpu_hours) - sum(used_gpu_hours) AS wasted_gpu_hours,
+       sum((allocated_gpu_hours - used_gpu_hours) * price_per_gpu_hour) AS waste_cost_usd,
+       coalesce(sum(allocated_gpu_hours) FILTER (WHERE price_per_gpu_hour IS NULL), 0) AS unpriced_gpu_hours
+FROM priced GROUP BY gpu_type
+"""
+
+EFFECTIVE_UNIT_COST_SQL = PRICED_CTE + """
+SELECT gpu_type, sum(allocated_gpu_hours * price_per_gpu_hour) AS total_cost_usd,
+       sum(used_gpu_hours) AS used_gpu_hours,
+       sum(allocated_gpu_hours * price_per_gpu_hour) / nullif(sum(used_gpu_hours), 0) AS effective_usd_per_used_gpu_hour
+FROM priced WHERE price_per_gpu_hour IS NOT NULL GROUP BY gpu_type HAVING sum(used_gpu_hours) >= 10
+"""
+
+JOB_COST_SQL = PRICED_CTE + """
+SELECT job_name, sum(allocated_gpu_hours) AS allocated_gpu_hours, sum(used_gpu_hours) AS used_gpu_hours,
+       sum(allocated_gpu_hours * price_per_gpu_hour) AS cost_usd,
+       sum((allocated_gpu_hours - used_gpu_hours) * price_per_gpu_hour) AS waste_cost_usd,
+       coalesce(sum(allocated_gpu_hours) FILTER (WHERE price_per_gpu_hour IS NOT NULL), 0)
+         / nullif(sum(allocated_gpu_hours), 0) AS priced_share
+FROM priced GROUP BY job_name
+"""
+
+SPOT_PRICE_HOURLY_SQL = "WITH " + PRICE_POINTS_BODY + f""",
+sp AS (SELECT * FROM points WHERE plan = 'spot'),
+series AS (SELECT DISTINCT gpu_type, region FROM sp),
+grid AS (SELECT s.gpu_type, s.region, h.hour, {TRACE_ORIGIN_SQL} + to_hours(h.hour) AS hs
+         FROM series s, (SELECT unnest(range(0, 1656)) AS hour) h)
+SELECT g.gpu_type || '/' || g.region AS series_id, g.hour, sp.usd_per_gpu_hour AS y
+FROM grid g ASOF JOIN sp ON g.gpu_type = sp.gpu_type AND g.region = sp.region AND g.hs >= sp.valid_from
+"""
+
+COST_SHOWBACK_SQL = PRICED_CTE + """,
+users AS (SELECT job_name, min("user") AS "user" FROM gpu_jobs WHERE job_name IS NOT NULL GROUP BY job_name),
+g AS (SELECT u."user", p.workload_class, sum(p.allocated_gpu_hours) AS allocated_gpu_hours,
+             sum(p.used_gpu_hours) AS used_gpu_hours,
+             sum(p.allocated_gpu_hours * p.price_per_gpu_hour) AS cost,
+             sum((p.allocated_gpu_hours - p.used_gpu_hours) * p.price_per_gpu_hour) AS waste_cost
+      FROM priced p LEFT JOIN users u ON p.job_name = u.job_name GROUP BY u."user", p.workload_class)
+SELECT "user", workload_class, allocated_gpu_hours, used_gpu_hours, cost, waste_cost,
+       cost / nullif(sum(cost) OVER (), 0) AS share,
+       CAST(dense_rank() OVER (ORDER BY cost DESC NULLS LAST) AS INTEGER) AS cost_rank
+FROM g
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
+from fleetcost.operators.hourly import TYPED_PIECES_CTE
 
 MODELS = ["naive", "seasonal_naive", "moving_average"]
 
@@ -257,3 +258,61 @@ def cost_anomalies(priced: DataFrame, grid_series: DataFrame, z_limit: float = 3
     return d.select("series_id", "hour", "y", "trend", "residual", z.alias("z")).withColumn(
         "anomaly", F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False))
     )
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+HOURLY_DEMAND_SERIES_BODY = TYPED_PIECES_CTE + """,
+sums AS (SELECT coalesce(gpu_type, '<NULL>') AS series_id, hour, sum(allocated_gpu_hours) AS y
+         FROM typed GROUP BY 1, 2),
+grid AS (SELECT s.series_id, h.hour FROM (SELECT DISTINCT series_id FROM sums) s,
+         (SELECT unnest(range(0, (SELECT max(hour) FROM sums) + 1)) AS hour) h),
+series AS (SELECT g.series_id, g.hour, coalesce(s.y, 0.0) AS y
+           FROM grid g LEFT JOIN sums s ON s.series_id = g.series_id AND s.hour = g.hour)
+"""
+
+HOURLY_DEMAND_SERIES_SQL = HOURLY_DEMAND_SERIES_BODY + "SELECT * FROM series"
+
+FORECAST_NAIVE_SQL = HOURLY_DEMAND_SERIES_BODY + """
+SELECT a.series_id, a.hour, a.y, b.y AS f FROM series a LEFT JOIN series b
+  ON b.series_id = a.series_id AND b.hour = a.hour - 1
+"""
+
+FORECAST_SEASONAL_NAIVE_SQL = HOURLY_DEMAND_SERIES_BODY + """
+SELECT a.series_id, a.hour, a.y, b.y AS f FROM series a LEFT JOIN series b
+  ON b.series_id = a.series_id AND b.hour = a.hour - 168
+"""
+
+FORECAST_MOVING_AVERAGE_SQL = HOURLY_DEMAND_SERIES_BODY + """
+SELECT series_id, hour, y,
+       CASE WHEN count(y) OVER w = 24 THEN avg(y) OVER w END AS f
+FROM series
+WINDOW w AS (PARTITION BY series_id ORDER BY hour RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)
+"""
+
+ROLLING_BACKTEST_SQL = HOURLY_DEMAND_SERIES_BODY + """,
+last AS (SELECT series_id, max(hour) AS last_hour FROM series GROUP BY series_id),
+origins AS (SELECT l.series_id, o.origin FROM last l,
+            LATERAL (SELECT unnest(range(336, l.last_hour - 23 + 1, 168)) AS origin) o),
+folds AS (SELECT o.series_id, o.origin, o.origin + k.k AS hour FROM origins o, (SELECT unnest(range(0, 24)) AS k) k),
+frozen AS (SELECT o.series_id, o.origin,
+                  (SELECT y FROM series s WHERE s.series_id = o.series_id AND s.hour = o.origin - 1) AS naive,
+                  (SELECT CASE WHEN count(*) = 24 THEN avg(y) END FROM series s
+                   WHERE s.series_id = o.series_id AND s.hour BETWEEN o.origin - 24 AND o.origin - 1) AS ma
+           FROM origins o),
+rows AS (SELECT f.series_id, f.origin, f.hour, a.y, fr.naive, fr.ma, p.y AS seasonal
+         FROM folds f
+         JOIN frozen fr ON fr.series_id = f.series_id AND fr.origin = f.origin
+         LEFT JOIN series a ON a.series_id = f.series_id AND a.hour = f.hour
+         LEFT JOIN series p ON p.series_id = f.series_id
+              AND p.hour = f.hour - 168 * (CAST(floor((f.hour - f.origin) / 168) AS BIGINT) + 1))
+SELECT series_id, 'naive' AS model, origin, hour, y, naive AS f FROM rows
+UNION ALL SELECT series_id, 'seasonal_naive', origin, hour, y, seasonal FROM rows
+UNION ALL SELECT series_id, 'moving_average', origin, hour, y, ma FROM rows
+"""
+
+SCORE_WAPE_SQL = "WITH bt AS (" + ROLLING_BACKTEST_SQL + """)
+SELECT series_id, model, count(f)::BIGINT AS n,
+       sum(abs(y - f)) FILTER (WHERE f IS NOT NULL) / nullif(sum(abs(y)) FILTER (WHERE f IS NOT NULL), 0) AS wape
+FROM bt GROUP BY series_id, model
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
-from fleetcost.operators.usage import closed_usage
+from fleetcost.operators.usage import CLOSED_CTE, WORKLOAD_CLASS_SQL_EXPR, closed_usage
 
 PIECE_KEY = ["hour", "job_name", "task_name", "worker_name"]
 
@@ -68,3 +68,28 @@ def typed_hourly_usage(base: DataFrame) -> DataFrame:
         F.sum("allocated_gpu_hours").alias("allocated_gpu_hours"),
         F.sum("used_gpu_hours").alias("used_gpu_hours"),
     )
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+# Closed rows split into the clock hours they overlap (ov = overlap seconds).
+PIECES_CTE = CLOSED_CTE + """,
+hrs AS (SELECT *, unnest(range(CAST(floor(start_time / 3600) AS BIGINT), CAST(ceil(end_time / 3600) AS BIGINT))) AS hour
+        FROM closed),
+pieces AS (SELECT *, least(end_time, (hour + 1) * 3600.0) - greatest(start_time, hour * 3600.0) AS ov
+           FROM hrs)
+"""
+
+HOURLY_USAGE_SQL = PIECES_CTE + """
+SELECT hour, job_name, task_name, worker_name,
+       sum(ov * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+       sum(ov * coalesce(gpu_wrk_util, 0)) / 360000.0 AS used_gpu_hours
+FROM pieces WHERE ov > 0 GROUP BY hour, job_name, task_name, worker_name
+"""
+
+TYPED_PIECES_CTE = PIECES_CTE + f""",
+typed AS (SELECT hour, job_name, task_name, worker_name, gpu_type, {WORKLOAD_CLASS_SQL_EXPR} AS workload_class,
+                 sum(ov * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+                 sum(ov * coalesce(gpu_wrk_util, 0)) / 360000.0 AS used_gpu_hours
+          FROM pieces WHERE ov > 0 GROUP BY ALL)
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators import hourly as H
-from fleetcost.operators.usage import TASK_KEY, WORKER_KEY, closed_usage, job_users
+from fleetcost.operators.hourly import PIECES_CTE, TYPED_PIECES_CTE
+from fleetcost.operators.usage import CLOSED_CTE, TASK_KEY, USAGE_BASE_SQL, WORKER_KEY, closed_usage, job_users
 from fleetcost.sources.schemas import PERCENT_COLUMNS
 
 
@@ -263,3 +264,101 @@ def sensor_crosscheck(base: DataFrame, metrics: DataFrame) -> DataFrame:
         "machine_used_gpu_hours",
         (F.col("sensor_used_gpu_hours") - F.col("machine_used_gpu_hours")).alias("diff"),
     )
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+# GPUs per type over distinct machine names, each with its largest count.
+FLEET_SQL = """
+fleet_m AS (SELECT gpu_type, machine, max(cap_gpu) AS cap_gpu FROM machine_specs
+            WHERE machine IS NOT NULL GROUP BY gpu_type, machine),
+fleet AS (SELECT gpu_type, count(*) AS nodes, sum(cap_gpu) AS gpus FROM fleet_m GROUP BY gpu_type)
+"""
+
+DIM_MACHINE_SQL = """
+WITH spec AS (SELECT machine, min(gpu_type) AS gpu_type, max(cap_cpu) AS cap_cpu, max(cap_mem) AS cap_mem,
+                     max(cap_gpu) AS cap_gpu, count(*) AS spec_rows
+              FROM machine_specs WHERE machine IS NOT NULL GROUP BY machine),
+runs AS (SELECT machine, count(*) AS runs FROM gpu_instances WHERE machine IS NOT NULL GROUP BY machine)
+SELECT coalesce(spec.machine, runs.machine) AS machine, spec.gpu_type, spec.cap_cpu, spec.cap_mem, spec.cap_gpu,
+       coalesce(spec.spec_rows, 0)::BIGINT AS spec_rows, coalesce(spec.spec_rows, 0) > 0 AS in_spec,
+       coalesce(runs.runs, 0)::BIGINT AS runs
+FROM spec FULL OUTER JOIN runs ON spec.machine = runs.machine
+"""
+
+DIM_GPU_TYPE_SQL = "WITH " + FLEET_SQL + """,
+types AS (SELECT gpu_type FROM machine_specs WHERE gpu_type IS NOT NULL
+          UNION SELECT gpu_type FROM gpu_tasks WHERE gpu_type IS NOT NULL)
+SELECT t.gpu_type, coalesce(f.nodes, 0)::BIGINT AS machines, coalesce(f.gpus, 0.0) AS gpus,
+       EXISTS (SELECT 1 FROM gpu_tasks k WHERE k.gpu_type = t.gpu_type) AS in_tasks,
+       m.modern_equivalent, m.perf_scaling_factor,
+       EXISTS (SELECT 1 FROM price_quotes q WHERE q.price IS NOT NULL
+               AND upper(trim(q.gpu_type)) = upper(t.gpu_type)) AS priced
+FROM types t LEFT JOIN fleet f ON f.gpu_type = t.gpu_type LEFT JOIN gpu_mapping m ON m.gpu_type = t.gpu_type
+"""
+
+MAP_GPU_GENERATION_SQL = CLOSED_CTE + """,
+g AS (SELECT coalesce(gpu_type, '<NULL>') AS gpu_type, sum(sec * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+             sum(sec * gpu_wrk_util) / 360000.0 AS used_gpu_hours
+      FROM closed GROUP BY 1),
+j AS (SELECT g.*, CASE WHEN g.gpu_type = 'MISC' THEN 'MISC' ELSE m.modern_equivalent END AS modern_equivalent,
+             CASE WHEN g.gpu_type = 'MISC' THEN 1.0 ELSE m.perf_scaling_factor END AS perf_scaling_factor
+      FROM g LEFT JOIN gpu_mapping m ON m.gpu_type = g.gpu_type)
+SELECT gpu_type, allocated_gpu_hours, used_gpu_hours, modern_equivalent, perf_scaling_factor,
+       allocated_gpu_hours / perf_scaling_factor AS modern_allocated_gpu_hours,
+       used_gpu_hours / perf_scaling_factor AS modern_used_gpu_hours
+FROM j
+"""
+
+FLEET_UTILIZATION_SQL = PIECES_CTE + "," + FLEET_SQL + """,
+used AS (SELECT hour, gpu_type, sum(ov * coalesce(gpu_wrk_util, 0)) / 360000.0 AS u FROM pieces
+         WHERE ov > 0 GROUP BY hour, gpu_type),
+hours AS (SELECT unnest(range((SELECT min(hour) FROM pieces WHERE ov > 0),
+                              (SELECT max(hour) FROM pieces WHERE ov > 0) + 1)) AS hour)
+SELECT h.hour, f.gpu_type, f.gpus, coalesce(u.u, 0.0) AS used_gpu_hours, coalesce(u.u, 0.0) / f.gpus AS fleet_utilization
+FROM fleet f CROSS JOIN hours h LEFT JOIN used u ON u.hour = h.hour AND u.gpu_type = f.gpu_type
+WHERE f.gpus > 0
+"""
+
+WASTE_ROLLUP_SQL = TYPED_PIECES_CTE + """,
+users AS (SELECT job_name, min("user") AS "user" FROM gpu_jobs WHERE job_name IS NOT NULL GROUP BY job_name),
+r AS (SELECT u."user", t.workload_class, t.gpu_type,
+             CAST(DATE '2026-03-02' + CAST(floor(t.hour / 24) AS INTEGER) AS DATE) AS day,
+             t.allocated_gpu_hours, t.used_gpu_hours
+      FROM typed t LEFT JOIN users u ON t.job_name = u.job_name),
+g AS (SELECT CASE grouping("user", workload_class, gpu_type, day)
+                  WHEN 7 THEN 'user' WHEN 11 THEN 'workload_class' WHEN 13 THEN 'gpu_type'
+                  WHEN 14 THEN 'day' ELSE 'total' END AS grain,
+             "user", workload_class, gpu_type, day,
+             sum(allocated_gpu_hours) AS allocated_gpu_hours, sum(used_gpu_hours) AS used_gpu_hours
+      FROM r GROUP BY GROUPING SETS (("user"), (workload_class), (gpu_type), (day), ()))
+SELECT *, 1 - used_gpu_hours / nullif(allocated_gpu_hours, 0) AS waste_ratio FROM g WHERE allocated_gpu_hours <> 0
+"""
+
+EXCLUSION_REPORT_SQL = f"""
+WITH base AS ({USAGE_BASE_SQL}),
+horizon AS (SELECT max(end_time) AS h FROM gpu_instances),
+ext AS (SELECT b.*, coalesce(b.end_time, horizon.h) - b.start_time AS sec FROM base b, horizon
+        WHERE coalesce(b.end_time, horizon.h) - b.start_time >= 0),
+a AS (SELECT coalesce(gpu_type, '<NULL>') AS gpu_type, count(*) AS joined_rows,
+             count(*) FILTER (WHERE censored) AS censored_rows,
+             sum(sec * plan_gpu) / 360000.0 AS total_gpu_hours,
+             coalesce(sum(sec * plan_gpu) FILTER (WHERE censored), 0) / 360000.0 AS excluded_gpu_hours
+      FROM ext GROUP BY 1),
+ik AS (SELECT DISTINCT job_name, task_name, worker_name FROM gpu_instances
+       WHERE job_name IS NOT NULL AND task_name IS NOT NULL AND worker_name IS NOT NULL),
+sk AS (SELECT DISTINCT job_name, task_name, worker_name FROM gpu_sensors
+       WHERE job_name IS NOT NULL AND task_name IS NOT NULL AND worker_name IS NOT NULL),
+tt AS (SELECT DISTINCT job_name, task_name, coalesce(gpu_type, '<NULL>') AS gpu_type FROM gpu_tasks),
+c AS (SELECT tt.gpu_type, count(*) AS instance_keys, count(sk.worker_name) AS covered_keys
+      FROM ik JOIN tt ON ik.job_name = tt.job_name AND ik.task_name = tt.task_name
+      LEFT JOIN sk ON sk.job_name = ik.job_name AND sk.task_name = ik.task_name AND sk.worker_name = ik.worker_name
+      GROUP BY tt.gpu_type)
+SELECT coalesce(a.gpu_type, c.gpu_type) AS gpu_type, coalesce(a.joined_rows, 0)::BIGINT AS joined_rows,
+       coalesce(a.censored_rows, 0)::BIGINT AS censored_rows, a.total_gpu_hours, a.excluded_gpu_hours,
+       a.excluded_gpu_hours / nullif(a.total_gpu_hours, 0) AS excluded_share,
+       coalesce(c.instance_keys, 0)::BIGINT AS instance_keys, coalesce(c.covered_keys, 0)::BIGINT AS covered_keys,
+       100.0::DOUBLE * c.covered_keys / nullif(c.instance_keys, 0) AS coverage_pct,
+       a.excluded_gpu_hours / nullif(a.total_gpu_hours, 0) > 0.5 AS over_half
+FROM a FULL OUTER JOIN c ON a.gpu_type = c.gpu_type
+"""

@@ -204,3 +204,120 @@ def distinct_workers_approx(instances: DataFrame, sensors: DataFrame, rsd: float
     return i.crossJoin(s).withColumn(
         "coverage_pct_approx", M.pct(F.col("sensor_keys_approx"), F.col("instance_keys_approx"))
     )
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+TABLE_SIZES_SQL = """
+SELECT 'gpu_jobs' AS tbl, count(*)::BIGINT AS n FROM gpu_jobs
+UNION ALL SELECT 'gpu_tasks', count(*) FROM gpu_tasks
+UNION ALL SELECT 'gpu_instances', count(*) FROM gpu_instances
+UNION ALL SELECT 'gpu_sensors', count(*) FROM gpu_sensors
+UNION ALL SELECT 'group_tags', count(*) FROM group_tags
+UNION ALL SELECT 'machine_specs', count(*) FROM machine_specs
+UNION ALL SELECT 'machine_metrics', count(*) FROM machine_metrics
+"""
+
+OBSERVATION_WINDOW_SQL = """
+SELECT min(start_time) AS min_start, max(end_time) AS max_end,
+       (max(end_time) - min(start_time)) / 86400.0 AS span_days
+FROM gpu_instances
+"""
+
+END_TIME_NULL_RATES_SQL = """
+SELECT 'task' AS tbl, count(*)::BIGINT AS n, count(*) FILTER (WHERE end_time IS NULL)::BIGINT AS n_null,
+       100.0::DOUBLE * count(*) FILTER (WHERE end_time IS NULL) / count(*) AS pct FROM gpu_tasks
+UNION ALL
+SELECT 'instance', count(*), count(*) FILTER (WHERE end_time IS NULL),
+       100.0::DOUBLE * count(*) FILTER (WHERE end_time IS NULL) / count(*) FROM gpu_instances
+UNION ALL
+SELECT 'job', count(*), count(*) FILTER (WHERE end_time IS NULL),
+       100.0::DOUBLE * count(*) FILTER (WHERE end_time IS NULL) / count(*) FROM gpu_jobs
+"""
+
+DURATION_ANOMALIES_SQL = """
+SELECT count(*)::BIGINT AS n_complete,
+       sum(CASE WHEN end_time < start_time THEN 1 ELSE 0 END)::BIGINT AS n_negative,
+       sum(CASE WHEN end_time = start_time THEN 1 ELSE 0 END)::BIGINT AS n_zero_length
+FROM gpu_instances WHERE start_time IS NOT NULL AND end_time IS NOT NULL
+"""
+
+GPU_REQUEST_DISTRIBUTION_SQL = """
+SELECT plan_gpu, count(*)::BIGINT AS n, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct
+FROM gpu_tasks GROUP BY plan_gpu ORDER BY n DESC, plan_gpu ASC NULLS LAST LIMIT 12
+"""
+
+GPU_REQUEST_RANGE_SQL = """
+SELECT count(*) FILTER (WHERE plan_gpu IS NULL)::BIGINT AS n_null,
+       count(*) FILTER (WHERE plan_gpu > 100)::BIGINT AS n_multi_gpu,
+       count(*)::BIGINT AS n_total
+FROM gpu_tasks
+"""
+
+ROLE_DISTRIBUTION_SQL = """
+SELECT task_name, count(*)::BIGINT AS n, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct
+FROM gpu_tasks GROUP BY task_name ORDER BY n DESC, task_name ASC NULLS LAST LIMIT 12
+"""
+
+TAG_FILL_RATES_SQL = """
+SELECT count(*)::BIGINT AS n_total,
+       100.0::DOUBLE * count(workload) / count(*) AS workload_filled_pct,
+       100.0::DOUBLE * count(gpu_type_spec) / count(*) AS gpu_spec_filled_pct
+FROM group_tags
+"""
+
+WORKLOAD_TAG_DISTRIBUTION_SQL = """
+SELECT workload, count(*)::BIGINT AS n, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct_of_filled
+FROM group_tags WHERE workload IS NOT NULL GROUP BY workload
+"""
+
+CLUSTER_COMPOSITION_SQL = """
+SELECT gpu_type, count(*)::BIGINT AS machines,
+       CAST(sign(sum(cap_gpu)) * floor(abs(sum(cap_gpu)) + 0.5) AS BIGINT) AS total_gpus,
+       max(cap_gpu) AS gpus_per_machine
+FROM machine_specs GROUP BY gpu_type
+"""
+
+UTILIZATION_DISTRIBUTION_SQL = """
+SELECT count(*)::BIGINT AS n,
+       100.0::DOUBLE * count(*) FILTER (WHERE gpu_wrk_util = 0) / count(*) AS zero_pct,
+       avg(gpu_wrk_util) AS mean,
+       quantile_cont(gpu_wrk_util, 0.5) AS p50,
+       quantile_cont(gpu_wrk_util, 0.9) AS p90,
+       max(gpu_wrk_util) AS max
+FROM gpu_sensors
+"""
+
+SENSOR_COVERAGE_SQL = """
+WITH i AS (SELECT count(*)::BIGINT AS instance_keys FROM (
+             SELECT DISTINCT job_name, task_name, worker_name FROM gpu_instances
+             WHERE job_name IS NOT NULL AND task_name IS NOT NULL AND worker_name IS NOT NULL)),
+     s AS (SELECT count(*)::BIGINT AS sensor_keys FROM (
+             SELECT DISTINCT job_name, task_name, worker_name FROM gpu_sensors
+             WHERE job_name IS NOT NULL AND task_name IS NOT NULL AND worker_name IS NOT NULL))
+SELECT instance_keys, sensor_keys,
+       CASE WHEN instance_keys = 0 THEN NULL ELSE 100.0::DOUBLE * sensor_keys / instance_keys END AS coverage_pct
+FROM i, s
+"""
+
+JOIN_FANOUT_CHECK_SQL = """
+SELECT (SELECT count(*) FROM gpu_sensors)::BIGINT AS sensor_rows,
+       count(*)::BIGINT AS joined_3key,
+       count(*) FILTER (WHERE s.inst_id = i.inst_id AND s.machine = i.machine)::BIGINT AS joined_5key
+FROM gpu_sensors s JOIN gpu_instances i
+  ON s.job_name = i.job_name AND s.task_name = i.task_name AND s.worker_name = i.worker_name
+"""
+
+INSTANCE_KEY_QUALITY_SQL = """
+WITH k AS (SELECT job_name, task_name, worker_name, count(*) AS c FROM gpu_instances
+           WHERE job_name IS NOT NULL AND task_name IS NOT NULL AND worker_name IS NOT NULL
+           GROUP BY job_name, task_name, worker_name)
+SELECT (SELECT count(*) FROM gpu_instances)::BIGINT AS n_rows,
+       (SELECT count(*) FROM gpu_instances
+        WHERE job_name IS NULL OR task_name IS NULL OR worker_name IS NULL)::BIGINT AS n_null_key,
+       (SELECT count(*) FROM k)::BIGINT AS n_distinct_keys,
+       (SELECT count(*) FROM k WHERE c > 1)::BIGINT AS n_repeated_keys,
+       ((SELECT count(*) FROM gpu_instances)
+        - (SELECT count(*) FROM (SELECT DISTINCT * FROM gpu_instances)))::BIGINT AS n_exact_duplicates,
+       (SELECT count(DISTINCT inst_name) FROM gpu_instances)::BIGINT AS n_distinct_inst_name
+"""

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators import profile as P
 from fleetcost.operators import usage as U
-from fleetcost.operators.model import fleet_gpus
+from fleetcost.operators.model import FLEET_SQL, fleet_gpus
+from fleetcost.operators.usage import GPU_WASTE_SUMMARY_SQL, OVERUSE_RATE_SQL
+from fleetcost.operators.profile import SENSOR_COVERAGE_SQL
 
 GATE_COLUMNS = ["check", "observed", "threshold", "severity", "passed"]
 
@@ -93,3 +95,51 @@ def union_gates(gates: list[DataFrame]) -> DataFrame:
 
 class GateFailure(RuntimeError):
     """Raised when a fail-severity gate trips; downstream writes are blocked."""
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+def _gate_sql(check: str, observed_sql: str, threshold: str, severity: str, source: str) -> str:
+    passed = "true" if threshold == "NULL" else f"coalesce(observed <= {threshold}, false)"
+    return f"""
+WITH src AS ({source})
+SELECT '{check}' AS "check", CAST(observed AS DOUBLE) AS observed, CAST({threshold} AS DOUBLE) AS threshold,
+       '{severity}' AS severity, {passed} AS passed
+FROM (SELECT CAST({observed_sql} AS DOUBLE) AS observed FROM src)
+"""
+
+
+GATE_MISSING_END_TIME_SQL = _gate_sql(
+    "gate_missing_end_time", "pct", "35", "warn",
+    "SELECT 100.0::DOUBLE * count(*) FILTER (WHERE end_time IS NULL) / count(*) AS pct FROM gpu_instances")
+
+GATE_OVERUSE_SQL = _gate_sql("gate_overuse", "exceed_pct", "5", "warn", OVERUSE_RATE_SQL)
+
+GATE_MISSING_SENSORS_SQL = _gate_sql("gate_missing_sensors", "100 - coverage_pct", "65", "warn", SENSOR_COVERAGE_SQL)
+
+GATE_PHYSICAL_CAP_SQL = _gate_sql(
+    "gate_physical_cap", "allocated / (gpus * span_days * 24)", "1.05", "fail",
+    f"""SELECT (SELECT allocated_gpu_hours FROM ({GPU_WASTE_SUMMARY_SQL})) AS allocated,
+               (WITH {FLEET_SQL} SELECT sum(gpus) FROM fleet) AS gpus,
+               (SELECT (max(end_time) - min(start_time)) / 86400.0 FROM gpu_instances) AS span_days""")
+
+GATE_TAG_FILL_SQL = _gate_sql(
+    "gate_tag_fill", "pct", "NULL", "info",
+    "SELECT 100.0::DOUBLE * count(workload) / count(*) AS pct FROM group_tags")
+
+# Freshness at the end of the trace (2026-05-10 00:00:00 UTC).
+GATE_PRICE_FRESHNESS_SQL = _gate_sql(
+    "gate_price_freshness", "(epoch(TIMESTAMPTZ '2026-05-10 00:00:00+00') - epoch(newest)) / 3600.0", "48", "fail",
+    "SELECT max(collected_at) AS newest FROM price_quotes WHERE price IS NOT NULL")
+
+GATE_ORPHAN_TASKS_SQL = _gate_sql(
+    "gate_orphan_tasks", "n", "0", "fail",
+    """SELECT count(*) AS n FROM gpu_tasks t
+       WHERE t.job_name IS NULL OR NOT EXISTS (SELECT 1 FROM gpu_jobs j WHERE j.job_name = t.job_name)""")
+
+QUALITY_GATE_RUN_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({q})" for q in [
+        GATE_MISSING_END_TIME_SQL, GATE_OVERUSE_SQL, GATE_MISSING_SENSORS_SQL, GATE_PHYSICAL_CAP_SQL,
+        GATE_TAG_FILL_SQL, GATE_PRICE_FRESHNESS_SQL, GATE_ORPHAN_TASKS_SQL,
+    ]
+)

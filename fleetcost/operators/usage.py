@@ -187,3 +187,108 @@ def classify_workload(tasks: DataFrame) -> DataFrame:
         "job_name", "task_name", "inst_num",
         M.workload_class(F.col("task_name"), F.col("inst_num")).alias("workload_class"),
     )
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+USAGE_BASE_SQL = """
+SELECT i.job_name, i.task_name, i.worker_name, i.machine, s.gpu_wrk_util, s.cpu_usage,
+       t.plan_gpu, t.plan_cpu, t.gpu_type, t.status, t.inst_num, i.start_time, i.end_time,
+       i.end_time IS NULL AS censored
+FROM gpu_sensors s
+JOIN gpu_instances i ON s.job_name = i.job_name AND s.task_name = i.task_name AND s.worker_name = i.worker_name
+JOIN gpu_tasks t ON t.job_name = i.job_name AND t.task_name = i.task_name
+WHERE t.plan_gpu > 0 AND i.start_time IS NOT NULL
+"""
+
+# Closed rows (end known, positive length) with their length in seconds.
+CLOSED_CTE = f"""
+WITH base AS ({USAGE_BASE_SQL}),
+closed AS (SELECT *, end_time - start_time AS sec FROM base
+           WHERE end_time IS NOT NULL AND end_time - start_time > 0)
+"""
+
+GPU_WASTE_SUMMARY_SQL = CLOSED_CTE + """
+SELECT count(*)::BIGINT AS n,
+       sum(sec * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+       sum(sec * gpu_wrk_util) / 360000.0 AS used_gpu_hours,
+       1 - sum(sec * gpu_wrk_util) / nullif(sum(sec * plan_gpu), 0) AS waste_ratio
+FROM closed
+"""
+
+WASTE_EXTEND_CENSORED_SQL = f"""
+WITH base AS ({USAGE_BASE_SQL}),
+horizon AS (SELECT max(end_time) AS h FROM gpu_instances),
+ext AS (SELECT b.*, coalesce(b.end_time, horizon.h) - b.start_time AS sec FROM base b, horizon
+        WHERE coalesce(b.end_time, horizon.h) - b.start_time >= 0)
+SELECT count(*)::BIGINT AS n,
+       sum(sec * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+       sum(sec * gpu_wrk_util) / 360000.0 AS used_gpu_hours,
+       1 - sum(sec * gpu_wrk_util) / nullif(sum(sec * plan_gpu), 0) AS waste_ratio,
+       100.0::DOUBLE * count(*) FILTER (WHERE censored) / count(*) AS censored_pct
+FROM ext
+"""
+
+WASTE_BY_ROLE_SQL = CLOSED_CTE + """
+SELECT task_name, count(*)::BIGINT AS n, sum(sec * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+       1 - sum(sec * gpu_wrk_util) / nullif(sum(sec * plan_gpu), 0) AS waste_ratio
+FROM closed GROUP BY task_name HAVING sum(sec * plan_gpu) / 360000.0 > 100
+"""
+
+WASTE_BY_GPU_TYPE_SQL = CLOSED_CTE + """
+SELECT coalesce(gpu_type, '<NULL>') AS gpu_type, count(*)::BIGINT AS n,
+       sum(sec * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+       1 - sum(sec * gpu_wrk_util) / nullif(sum(sec * plan_gpu), 0) AS waste_ratio
+FROM closed GROUP BY coalesce(gpu_type, '<NULL>')
+"""
+
+WASTE_BY_STATUS_SQL = CLOSED_CTE + """
+SELECT status, count(*)::BIGINT AS n, sum(sec * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+       100.0::DOUBLE * sum(sec * plan_gpu) / sum(sum(sec * plan_gpu)) OVER () AS pct_of_allocated,
+       1 - sum(sec * gpu_wrk_util) / nullif(sum(sec * plan_gpu), 0) AS waste_ratio
+FROM closed GROUP BY status
+"""
+
+# Workload class of a task row, by role and planned instance count.
+WORKLOAD_CLASS_SQL_EXPR = """
+CASE WHEN task_name IN ('ps', 'worker', 'PyTorchWorker') AND inst_num > 1 THEN 'distributed_training'
+     WHEN task_name = 'tensorflow' AND inst_num = 1 THEN 'single_training'
+     WHEN task_name = 'JupyterTask' THEN 'interactive'
+     WHEN task_name IN ('TensorboardTask', 'evaluator') THEN 'auxiliary'
+     ELSE 'other' END
+"""
+
+WASTE_BY_WORKLOAD_CLASS_SQL = CLOSED_CTE + f"""
+SELECT {WORKLOAD_CLASS_SQL_EXPR} AS workload_class, count(*)::BIGINT AS n,
+       sum(sec * plan_gpu) / 360000.0 AS allocated_gpu_hours,
+       coalesce(sum(sec * gpu_wrk_util), 0) / 360000.0 AS used_gpu_hours,
+       1 - coalesce(sum(sec * gpu_wrk_util), 0) / nullif(sum(sec * plan_gpu), 0) AS waste_ratio
+FROM closed GROUP BY 1
+"""
+
+OVERUSE_RATE_SQL = f"""
+WITH base AS ({USAGE_BASE_SQL})
+SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE gpu_wrk_util > plan_gpu)::BIGINT AS n_exceed,
+       100.0::DOUBLE * count(*) FILTER (WHERE gpu_wrk_util > plan_gpu) / count(*) AS exceed_pct
+FROM base
+"""
+
+WASTE_BY_USER_TOP_SQL = CLOSED_CTE + """,
+users AS (SELECT job_name, min("user") AS "user" FROM gpu_jobs WHERE job_name IS NOT NULL GROUP BY job_name),
+g AS (SELECT u."user", sum(c.sec * c.plan_gpu) / 360000.0 AS allocated_gpu_hours,
+             coalesce(sum(c.sec * c.gpu_wrk_util), 0) / 360000.0 AS used_gpu_hours
+      FROM closed c LEFT JOIN users u ON c.job_name = u.job_name GROUP BY u."user"),
+r AS (SELECT CAST(row_number() OVER (ORDER BY allocated_gpu_hours - used_gpu_hours DESC, "user" ASC NULLS LAST)
+                  AS INTEGER) AS "rank", * FROM g)
+SELECT "rank", "user", allocated_gpu_hours, used_gpu_hours, allocated_gpu_hours - used_gpu_hours AS wasted_gpu_hours,
+       1 - used_gpu_hours / nullif(allocated_gpu_hours, 0) AS waste_ratio
+FROM r WHERE "rank" <= 20
+"""
+
+TASK_REQUESTED_GPUS_SQL = """
+SELECT job_name, task_name, inst_num, plan_gpu, plan_gpu / 100.0 * inst_num AS requested_gpus FROM gpu_tasks
+"""
+
+CLASSIFY_WORKLOAD_SQL = f"""
+SELECT job_name, task_name, inst_num, {WORKLOAD_CLASS_SQL_EXPR} AS workload_class FROM gpu_tasks
+"""
