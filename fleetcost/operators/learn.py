@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 from fleetcost.functions import timeaxis as TA
 
 TRAIN_CUTOFF_SECONDS = 49 * TA.SECONDS_PER_DAY
-MEDIAN_ACCURACY = 10000
 
 
-def _median(c: str):
-    # Mergeable sketch: a hot group (one sweep job) never lands in one buffer.
-    return F.percentile_approx(c, 0.5, MEDIAN_ACCURACY)
+def group_median(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Exact median of ``value`` per group, with the group's row count.
+
+    Rows are first counted per (group, value), a partial aggregate, and the
+    median is taken over that histogram with the counts as frequencies, so a
+    hot group (one sweep job) holds one entry per distinct value, never one
+    per row.
+    """
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_f"))
+    return hist.groupBy(*keys).agg(
+        F.percentile(F.col(value), 0.5, F.col("_f")).alias(name), F.sum("_f").alias("_n")
+    )
 
 
 def runtime_examples(instances: DataFrame, tasks: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -43,24 +51,21 @@ def runtime_examples(instances: DataFrame, tasks: DataFrame, jobs: DataFrame) ->
 
 
 def _level_medians(train: DataFrame, keys: list[str], name: str, min_support: int) -> DataFrame:
-    return (
-        train.groupBy(*keys).agg(_median("_log_h").alias(name), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_support).drop("_n")
-    )
+    return group_median(train, keys, "actual_hours", name).where(F.col("_n") >= min_support).drop("_n")
 
 
 def predict_runtime(instances: DataFrame, tasks: DataFrame, jobs: DataFrame,
                     cutoff: float = TRAIN_CUTOFF_SECONDS, min_support: int = 5) -> DataFrame:
     """Predicted run time of every run started after ``cutoff``.
 
-    The model is a back-off of log-hour medians from the finest group with
+    The model is a back-off of run-time medians from the finest group with
     enough training support (role, type, submitter, request, width) to the
-    coarsest. A median of logs minimises the median absolute log error the
-    model is judged by. The baseline (median per role and type, else overall)
-    is also scored on the last week of training, and whichever of the two
-    does better there makes the predictions.
+    coarsest. A median minimises absolute error in log space too, which is
+    what predictions are judged by. The baseline (median per role and type,
+    else overall) is also scored on the last week of training, and whichever
+    of the two does better there makes the predictions.
     """
-    ex = runtime_examples(instances, tasks, jobs).withColumn("_log_h", F.log(F.col("actual_hours")))
+    ex = runtime_examples(instances, tasks, jobs)
     levels = [
         ["task_name", "gpu_type", "user", "plan_gpu", "inst_num"],
         ["task_name", "gpu_type", "user"],
@@ -82,17 +87,19 @@ def predict_runtime(instances: DataFrame, tasks: DataFrame, jobs: DataFrame,
             med = _level_medians(keyed(train, keys, tag), [tag], name, min_support)
             out = keyed(out, keys, tag).join(med, tag, "left").drop(tag)
             names.append(name)
-        overall = train.agg(_median("_log_h").alias("_all"))
-        base = _level_medians(keyed(train, ["task_name", "gpu_type"], "_kb"), ["_kb"], "_b", 1)
-        out = keyed(out, ["task_name", "gpu_type"], "_kb").join(base, "_kb", "left").drop("_kb").crossJoin(overall)
+        overall = group_median(train.withColumn("_one", F.lit(1)), ["_one"], "actual_hours", "_all").select("_all")
+        # The baseline matches groups by plain equality: a run with a NULL
+        # role or type gets the overall median.
+        base = _level_medians(train, ["task_name", "gpu_type"], "_b", 1)
+        out = out.join(base, ["task_name", "gpu_type"], "left").crossJoin(overall)
         return out.select(
             "*",
-            F.exp(F.coalesce(*[F.col(n) for n in names], F.col("_all"))).alias("_model"),
-            F.exp(F.coalesce(F.col("_b"), F.col("_all"))).alias("_baseline"),
+            F.coalesce(*[F.col(n) for n in names], F.col("_all")).alias("_model"),
+            F.coalesce(F.col("_b"), F.col("_all")).alias("_baseline"),
         )
 
     def mad(df: DataFrame, col: str):
-        return F.percentile_approx(F.abs(F.log(F.col(col) / F.col("actual_hours"))), 0.5, MEDIAN_ACCURACY)
+        return F.median(F.abs(F.log(F.col(col) / F.col("actual_hours"))))
 
     train = ex.where(F.col("start_time") < cutoff)
     valid_cut = cutoff - 7 * TA.SECONDS_PER_DAY

@@ -158,7 +158,9 @@ def backfill_hourly_usage(spark: SparkSession, folder: str, fact_path: str, firs
         if d not in days_with_rows and _exists(spark, part):
             empty.write.mode("overwrite").option("compression", "zstd").parquet(part)
         d += _dt.timedelta(days=1)
-    return spark.read.parquet(fact_path).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return spark.read.parquet(fact_path).where(F.col("day").between(F.lit(first_day), F.lit(last_day))).select(
+        "hour", "day", "job_name", "task_name", "worker_name", "allocated_gpu_hours", "used_gpu_hours"
+    )
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
