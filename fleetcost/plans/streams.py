@@ -38,6 +38,7 @@ def stream_burn_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "stream_budget_alerts", fresh=True)
+    budgets = Tables(spark, folder).team_budgets
     S.run_budget_alerts(spark, table_path(folder, "usage_ticks"), _points(spark, folder),
-                        Tables(spark, folder).team_budgets, root, os.path.join(root, "_checkpoint"))
-    return S.read_alerts(spark, root)
+                        budgets, root, os.path.join(root, "_checkpoint"))
+    return S.read_alerts(spark, root, budgets)

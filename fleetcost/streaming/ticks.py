@@ -235,8 +235,17 @@ def run_budget_alerts(spark: SparkSession, source: str, points: DataFrame, budge
     q.awaitTermination()
 
 
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "alerts")).drop("batch_id")
+def read_alerts(spark: SparkSession, out: str, budgets: DataFrame) -> DataFrame:
+    """Alerted (team, day) pairs with their day's final spend and crossing.
+
+    The alert log holds what was sent, once per pair. Spend only grows, so
+    a pair over budget stays over budget; the returned rows restate each
+    alerted pair from every stored tick, which equals the batch result.
+    """
+    sent = spark.read.parquet(os.path.join(out, "alerts")).select("team", "day").distinct()
+    stored = spark.read.parquet(os.path.join(out, "ticks")).drop("batch_id")
+    ticks = stored.withColumn("day", TA.utc_date(F.col("ts"))).join(sent, ["team", "day"], "left_semi").drop("day")
+    return first_crossings(ticks, budgets)
 
 
 def budget_alerts_batch(ticks: DataFrame, points: DataFrame, budgets: DataFrame) -> DataFrame:
