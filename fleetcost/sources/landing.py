@@ -7,6 +7,8 @@ driver. A single file must fit in one row (under 2 GB).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,45 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/") + "/"
 
 
+EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, size) of every file under ``folder`` from the file system listing.
+
+    Only metadata is listed; this also sees zero-byte files, which Spark's
+    file scans skip.
+    """
+    prefix = _qualified(spark, folder)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    if fs.exists(p):
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            path = st.getPath().toString()
+            rel = path[len(prefix):] if path.startswith(prefix) else path
+            rows.append((rel, int(st.getLen())))
+    return spark.createDataFrame(rows, "file string, size long")
+
+
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file, size, actual) for every file under ``folder``."""
+    """(file, size, actual) for every file under ``folder``.
+
+    Non-empty files are hashed on the executors; an empty file's digest is
+    the digest of no bytes.
+    """
     prefix = _qualified(spark, folder)
-    raw = (
+    listing = list_files(spark, folder)
+    digests = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        .select("path", "length", "content")
+        .select(F.expr(f"substring(path, {len(prefix) + 1})").alias("file"), F.sha2(F.col("content"), 256).alias("_d"))
+    )
+    return listing.join(digests, "file", "left").select(
+        "file", "size", F.when(F.col("size") == 0, F.lit(EMPTY_SHA256)).otherwise(F.col("_d")).alias("actual")
     )
-    rel = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
-    return raw.select(rel.alias("file"), F.col("length").alias("size"), F.sha2(F.col("content"), 256).alias("actual"))
 
 
 def verify_checksums(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
