@@ -65,3 +65,15 @@ def utc_minute(ts: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """TIMESTAMP instant to fractional unix seconds."""
     return F.unix_micros(ts) / F.lit(1_000_000.0)
+
+
+def hour_grid(keys, bounds, first: str = "_first", last: str = "_last"):
+    """Every key row paired with every hour from ``first`` to ``last``.
+
+    ``bounds`` is a one-row frame (an aggregate), broadcast to the keys; each
+    key row is then exploded over the hour range, so the grid is generated
+    in place rather than by a product of two shuffled sides.
+    """
+    return keys.crossJoin(F.broadcast(bounds)).select(
+        *keys.columns, F.explode(F.sequence(F.col(first).cast("long"), F.col(last).cast("long"))).alias("hour")
+    )

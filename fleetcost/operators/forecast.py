@@ -46,8 +46,7 @@ def hourly_demand_series(typed_usage: DataFrame) -> DataFrame:
         F.sum("allocated_gpu_hours").alias("_y")
     )
     series = sums.select("series_id").distinct()
-    hours = sums.agg(F.max("hour").alias("_last")).select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last").cast("long"))).alias("hour"))
-    grid = series.crossJoin(hours)
+    grid = TA.hour_grid(series, sums.agg(F.lit(0).alias("_first"), F.max("hour").alias("_last")))
     return grid.join(sums, ["series_id", "hour"], "left").select(
         "series_id", F.col("hour").cast("long").alias("hour"), F.coalesce(F.col("_y"), F.lit(0.0)).alias("y")
     )
@@ -244,8 +243,8 @@ def cost_anomalies(priced: DataFrame, grid_series: DataFrame, z_limit: float = 3
         F.col("gpu_type").alias("series_id"), "hour"
     ).agg(F.sum(F.col("allocated_gpu_hours") * F.col("price_per_gpu_hour")).alias("_c"))
     types = cost.select("series_id").distinct()
-    hours = grid_series.select("hour").distinct()
-    y = types.crossJoin(hours).join(cost, ["series_id", "hour"], "left").select(
+    bounds = grid_series.agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
+    y = TA.hour_grid(types, bounds).join(cost, ["series_id", "hour"], "left").select(
         "series_id", "hour", F.coalesce(F.col("_c"), F.lit(0.0)).alias("y")
     )
     y = y.withColumn("trend", F.when(F.count("y").over(_w(-(window - 1), 0)) == window,

@@ -91,7 +91,7 @@ def predict_runtime(instances: DataFrame, tasks: DataFrame, jobs: DataFrame,
         # The baseline matches groups by plain equality: a run with a NULL
         # role or type gets the overall median.
         base = _level_medians(train, ["task_name", "gpu_type"], "_b", 1)
-        out = out.join(base, ["task_name", "gpu_type"], "left").crossJoin(overall)
+        out = out.join(base, ["task_name", "gpu_type"], "left").crossJoin(F.broadcast(overall))
         return out.select(
             "*",
             F.coalesce(*[F.col(n) for n in names], F.col("_all")).alias("_model"),
@@ -105,7 +105,7 @@ def predict_runtime(instances: DataFrame, tasks: DataFrame, jobs: DataFrame,
     valid_cut = cutoff - 7 * TA.SECONDS_PER_DAY
     inner = fit_predict(train.where(F.col("start_time") < valid_cut), train.where(F.col("start_time") >= valid_cut))
     choice = inner.agg((mad(inner, "_model") <= mad(inner, "_baseline")).alias("_use_model"))
-    test = fit_predict(train, ex.where(F.col("start_time") >= cutoff)).crossJoin(choice)
+    test = fit_predict(train, ex.where(F.col("start_time") >= cutoff)).crossJoin(F.broadcast(choice))
     pred = F.when(F.coalesce(F.col("_use_model"), F.lit(True)), F.col("_model")).otherwise(F.col("_baseline"))
     return test.select("inst_name", "actual_hours", pred.alias("predicted_hours"))
 
@@ -114,7 +114,7 @@ def runtime_score(pred: DataFrame, baseline: DataFrame) -> DataFrame:
     """Median absolute log error of a prediction set and of a baseline set."""
     def mad(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.median(F.abs(F.log(F.col("predicted_hours") / F.col("actual_hours")))).alias(name))
-    return mad(pred, "model_mad").crossJoin(mad(baseline, "baseline_mad"))
+    return mad(pred, "model_mad").crossJoin(F.broadcast(mad(baseline, "baseline_mad")))
 
 
 FEATURES = ["lag_1", "lag_24", "lag_168", "roll_mean_24", "roll_std_24", "hour_of_day", "day_of_week"]
@@ -133,7 +133,7 @@ def demand_forecast_gbt(features: DataFrame, seasonal: DataFrame, test_hours: in
     from pyspark.ml.regression import GBTRegressor
 
     last = features.agg(F.max("hour").alias("_last"))
-    f = features.crossJoin(last).withColumn("_test", F.col("hour") > F.col("_last") - test_hours)
+    f = features.crossJoin(F.broadcast(last)).withColumn("_test", F.col("hour") > F.col("_last") - test_hours)
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in FEATURES])
     train = f.where(~F.col("_test") & complete)
     test = f.where(F.col("_test"))

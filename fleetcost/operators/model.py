@@ -151,8 +151,8 @@ def fleet_utilization(base: DataFrame, machines: DataFrame) -> DataFrame:
     """
     used = typed_hourly_used(base)
     fleet = fleet_gpus(machines).where(F.col("gpus") > 0).select("gpu_type", "gpus")
-    hours = hour_range(used).select(F.explode(F.sequence("first_hour", "last_hour")).alias("hour"))
-    grid = fleet.crossJoin(hours)
+    bounds = hour_range(used).select(F.col("first_hour").alias("_first"), F.col("last_hour").alias("_last"))
+    grid = TA.hour_grid(fleet, bounds)
     j = grid.join(used, ["hour", "gpu_type"], "left")
     u = F.coalesce(F.col("used_gpu_hours"), F.lit(0.0))
     return j.select(

@@ -43,7 +43,7 @@ def resolved_parameters(assumptions: DataFrame, types: DataFrame) -> DataFrame:
     own = a.where(F.col("gpu_type").isNotNull())
     glob = a.where(F.col("gpu_type").isNull()).drop("gpu_type")
     t = types.select("gpu_type").distinct()
-    cand = t.crossJoin(glob.select("parameter")).unionByName(
+    cand = t.crossJoin(F.broadcast(glob.select("parameter"))).unionByName(
         own.join(t, "gpu_type").select("gpu_type", "parameter")
     ).distinct()
     o = own.select("gpu_type", "parameter", F.col("value").alias("_ov"), F.col("unit").alias("_ou"), F.col("swept").alias("_os"))
@@ -233,11 +233,8 @@ def _dense_group_hours(priced: DataFrame, keys: list[str]) -> DataFrame:
     sums = priced.groupBy(*keys, "hour").agg(
         F.sum("allocated_gpu_hours").alias("_a"), F.sum("used_gpu_hours").alias("_u")
     )
-    hours = priced.agg(F.max("hour").alias("_last")).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last").cast("long"))).alias("hour")
-    )
     groups = sums.select(*keys).distinct()
-    grid = groups.crossJoin(hours)
+    grid = TA.hour_grid(groups, priced.agg(F.lit(0).alias("_first"), F.max("hour").alias("_last")))
     return grid.join(sums, [*keys, "hour"], "left").select(
         *keys, "hour", F.coalesce(F.col("_a"), F.lit(0.0)).alias("alloc"), F.coalesce(F.col("_u"), F.lit(0.0)).alias("used")
     )

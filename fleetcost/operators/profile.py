@@ -122,7 +122,7 @@ def utilization_distribution(sensors: DataFrame) -> DataFrame:
     )
     hist = sensors.where(F.col("gpu_wrk_util").isNotNull()).groupBy("gpu_wrk_util").agg(F.count(F.lit(1)).alias("f"))
     q = hist.agg(F.percentile(F.col("gpu_wrk_util"), [0.5, 0.9], F.col("f")).alias("_q"))
-    return stats.crossJoin(q).select(
+    return stats.crossJoin(F.broadcast(q)).select(
         "n", M.pct(F.col("_zero"), F.col("n")).alias("zero_pct"), "mean",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), "max",
     )
@@ -136,7 +136,7 @@ def sensor_coverage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
     """Distinct complete worker keys in sensors over those in instances."""
     i = _complete_keys(instances).distinct().agg(F.count(F.lit(1)).alias("instance_keys"))
     s = _complete_keys(sensors).distinct().agg(F.count(F.lit(1)).alias("sensor_keys"))
-    return i.crossJoin(s).withColumn("coverage_pct", M.pct(F.col("sensor_keys"), F.col("instance_keys")))
+    return i.crossJoin(F.broadcast(s)).withColumn("coverage_pct", M.pct(F.col("sensor_keys"), F.col("instance_keys")))
 
 
 def join_fanout_check(sensors: DataFrame, instances: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def join_fanout_check(sensors: DataFrame, instances: DataFrame) -> DataFrame:
     i5 = instances.groupBy(*five).agg(F.count(F.lit(1)).alias("i"))
     j5 = s5.join(i5, five).agg(F.sum(F.col("s") * F.col("i")).alias("joined_5key"))
     n = sensors.agg(F.count(F.lit(1)).alias("sensor_rows"))
-    return n.crossJoin(j3).crossJoin(j5).select(
+    return n.crossJoin(F.broadcast(j3)).crossJoin(F.broadcast(j5)).select(
         "sensor_rows",
         F.coalesce(F.col("joined_3key"), F.lit(0)).cast("long").alias("joined_3key"),
         F.coalesce(F.col("joined_5key"), F.lit(0)).cast("long").alias("joined_5key"),
@@ -173,7 +173,7 @@ def instance_key_quality(instances: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_distinct_keys"), F.count_if(F.col("c") > 1).cast("long").alias("n_repeated_keys")
     )
     distinct_rows = instances.distinct().agg(F.count(F.lit(1)).alias("_d"))
-    return base.crossJoin(keys).crossJoin(distinct_rows).select(
+    return base.crossJoin(F.broadcast(keys)).crossJoin(F.broadcast(distinct_rows)).select(
         "n_rows", "n_null_key", "n_distinct_keys", "n_repeated_keys",
         (F.col("n_rows") - F.col("_d")).alias("n_exact_duplicates"), "n_distinct_inst_name",
     )
@@ -201,7 +201,7 @@ def distinct_workers_approx(instances: DataFrame, sensors: DataFrame, rsd: float
     key = F.xxhash64(*[F.col(c) for c in WORKER_KEY])
     i = _complete_keys(instances).agg(F.approx_count_distinct(key, rsd).alias("instance_keys_approx"))
     s = _complete_keys(sensors).agg(F.approx_count_distinct(key, rsd).alias("sensor_keys_approx"))
-    return i.crossJoin(s).withColumn(
+    return i.crossJoin(F.broadcast(s)).withColumn(
         "coverage_pct_approx", M.pct(F.col("sensor_keys_approx"), F.col("instance_keys_approx"))
     )
 

@@ -65,7 +65,7 @@ def gate_physical_cap(base: DataFrame, instances: DataFrame, machines: DataFrame
         raise ValueError(f"unknown policy {policy!r}")
     gpus = fleet_gpus(machines).agg(F.sum("gpus").alias("_gpus"))
     window = P.observation_window(instances)
-    r = alloc.crossJoin(gpus).crossJoin(window)
+    r = alloc.crossJoin(F.broadcast(gpus)).crossJoin(F.broadcast(window))
     observed = F.try_divide(F.col("allocated_gpu_hours"), F.col("_gpus") * F.col("span_days") * 24.0)
     return gate_row(r, "gate_physical_cap", observed, threshold, "fail")
 
