@@ -27,7 +27,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file, size) of every file under ``folder`` from the file system listing.
 
     Only metadata is listed; this also sees zero-byte files, which Spark's
-    file scans skip.
+    file scans skip. Hidden names (starting with '.' or '_', such as commit
+    markers and checksum side files) are skipped, as Spark's scans do.
     """
     prefix = _qualified(spark, folder)
     jvm = spark.sparkContext._jvm
@@ -40,7 +41,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             st = it.next()
             path = st.getPath().toString()
             rel = path[len(prefix):] if path.startswith(prefix) else path
-            rows.append((rel, int(st.getLen())))
+            if not any(part.startswith((".", "_")) for part in rel.split("/")):
+                rows.append((rel, int(st.getLen())))
     return spark.createDataFrame(rows, "file string, size long")
 
 

@@ -12,7 +12,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="fleetcost-tests-")
     s = (
         SparkSession.builder.master("local[8]")
         .appName("fleetcost-tests")
@@ -21,7 +20,6 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
