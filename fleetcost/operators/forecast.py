@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
+from fleetcost.operators.cost import PRICED_CTE
 from fleetcost.operators.hourly import TYPED_PIECES_CTE
 
 MODELS = ["naive", "seasonal_naive", "moving_average"]
@@ -315,3 +316,94 @@ SELECT series_id, model, count(f)::BIGINT AS n,
        sum(abs(y - f)) FILTER (WHERE f IS NOT NULL) / nullif(sum(abs(y)) FILTER (WHERE f IS NOT NULL), 0) AS wape
 FROM bt GROUP BY series_id, model
 """
+
+FORECAST_FEATURES_SQL = HOURLY_DEMAND_SERIES_BODY + """
+SELECT a.series_id, a.hour, a.y, l1.y AS lag_1, l24.y AS lag_24, l168.y AS lag_168,
+       CASE WHEN count(a.y) OVER w = 24 THEN avg(a.y) OVER w END AS roll_mean_24,
+       CASE WHEN count(a.y) OVER w = 24 THEN stddev_samp(a.y) OVER w END AS roll_std_24,
+       CAST(a.hour % 24 AS INTEGER) AS hour_of_day,
+       CAST((a.hour // 24) % 7 + 1 AS INTEGER) AS day_of_week
+FROM series a
+LEFT JOIN series l1 ON l1.series_id = a.series_id AND l1.hour = a.hour - 1
+LEFT JOIN series l24 ON l24.series_id = a.series_id AND l24.hour = a.hour - 24
+LEFT JOIN series l168 ON l168.series_id = a.series_id AND l168.hour = a.hour - 168
+WINDOW w AS (PARTITION BY a.series_id ORDER BY a.hour RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)
+"""
+
+# Seasonal naive point plus residual quantiles of the prior week, as ``fq``.
+QUANTILES_BODY = HOURLY_DEMAND_SERIES_BODY + """,
+sn AS (SELECT a.series_id, a.hour, a.y, b.y AS f, a.y - b.y AS r FROM series a
+       LEFT JOIN series b ON b.series_id = a.series_id AND b.hour = a.hour - 168),
+qw AS (SELECT series_id, hour, y, f, count(r) OVER w AS nr,
+              quantile_cont(r, 0.5) OVER w AS q50, quantile_cont(r, 0.9) OVER w AS q90
+       FROM sn WINDOW w AS (PARTITION BY series_id ORDER BY hour RANGE BETWEEN 168 PRECEDING AND 1 PRECEDING)),
+fq AS (SELECT series_id, hour, y, f, CASE WHEN nr = 168 THEN f + q50 END AS p50,
+              CASE WHEN nr = 168 THEN f + q90 END AS p90 FROM qw)
+"""
+
+FORECAST_QUANTILES_SQL = QUANTILES_BODY + "SELECT * FROM fq"
+
+SCORE_PINBALL_SQL = QUANTILES_BODY + """
+SELECT series_id, 0.5::DOUBLE AS q, count(p50)::BIGINT AS n,
+       avg(greatest(0.5 * (y - p50), -0.5 * (y - p50))) AS pinball FROM fq GROUP BY series_id
+UNION ALL
+SELECT series_id, 0.9::DOUBLE, count(p90)::BIGINT,
+       avg(greatest(0.9 * (y - p90), -0.1 * (y - p90))) FROM fq GROUP BY series_id
+"""
+
+SCORE_COVERAGE_SQL = QUANTILES_BODY + """
+SELECT series_id, count(*)::BIGINT AS n, avg(CASE WHEN y <= p90 THEN 1.0 ELSE 0.0 END)::DOUBLE AS coverage
+FROM fq WHERE p90 IS NOT NULL GROUP BY series_id
+"""
+
+
+def _select_model_sql(scores: str) -> str:
+    """Adoption rule over a relation (series_id, model, wape), as ``sel``."""
+    return f"""
+base_w AS (SELECT series_id, max(wape) FILTER (WHERE model = 'seasonal_naive') AS s FROM {scores} GROUP BY series_id),
+ch AS (SELECT x.series_id, x.model, x.wape,
+              row_number() OVER (PARTITION BY x.series_id ORDER BY x.wape, x.model) AS rn
+       FROM {scores} x JOIN base_w b ON b.series_id = x.series_id
+       WHERE x.model <> 'seasonal_naive' AND x.wape IS NOT NULL AND b.s IS NOT NULL AND x.wape <= 0.95 * b.s),
+sel AS (SELECT b.series_id, coalesce(c.model, 'seasonal_naive') AS adopted_model, b.s AS baseline_wape,
+               CASE WHEN c.model IS NULL THEN b.s ELSE c.wape END AS adopted_wape
+        FROM base_w b LEFT JOIN ch c ON c.series_id = b.series_id AND c.rn = 1)
+"""
+
+
+SELECT_MODEL_SQL = "WITH sw AS (" + SCORE_WAPE_SQL + ")," + _select_model_sql("sw") + "SELECT * FROM sel"
+
+DEMAND_FORECAST_BACKTEST_SQL = "WITH bt AS (" + ROLLING_BACKTEST_SQL + """),
+sc AS (SELECT series_id, model, count(DISTINCT origin)::BIGINT AS folds,
+              sum(abs(y - f)) FILTER (WHERE f IS NOT NULL)
+                / nullif(sum(abs(y)) FILTER (WHERE f IS NOT NULL), 0) AS wape
+       FROM bt GROUP BY series_id, model),""" + _select_model_sql("sc") + """
+SELECT sc.series_id, sc.model, sc.folds, sc.wape, sc.model = sel.adopted_model AS adopted
+FROM sc JOIN sel ON sel.series_id = sc.series_id
+"""
+
+FORECAST_DRIFT_SQL = "WITH sw AS (" + SCORE_WAPE_SQL + "), fs AS (" + FORECAST_SEASONAL_NAIVE_SQL + """),
+r AS (SELECT series_id, hour, count(f) OVER w AS nf, sum(abs(y - f)) OVER w AS num,
+             sum(CASE WHEN f IS NOT NULL THEN abs(y) END) OVER w AS den
+      FROM fs WINDOW w AS (PARTITION BY series_id ORDER BY hour RANGE BETWEEN 167 PRECEDING AND CURRENT ROW))
+SELECT r.series_id, r.hour, r.num / nullif(r.den, 0) AS rolling_wape, b.wape AS backtest_wape,
+       (r.num / nullif(r.den, 0)) / nullif(b.wape, 0) AS drift_ratio
+FROM r LEFT JOIN (SELECT series_id, wape FROM sw WHERE model = 'seasonal_naive') b ON b.series_id = r.series_id
+WHERE r.nf = 168
+"""
+
+COST_ANOMALIES_SQL = PRICED_CTE + """,
+c AS (SELECT gpu_type AS series_id, hour, sum(allocated_gpu_hours * price_per_gpu_hour) AS cst
+      FROM priced WHERE price_per_gpu_hour IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT s.series_id, h.hour FROM (SELECT DISTINCT series_id FROM c) s,
+      (SELECT unnest(range(0, (SELECT max(hour) FROM priced) + 1)) AS hour) h),
+yy AS (SELECT g.series_id, g.hour, coalesce(c.cst, 0.0) AS y FROM g
+       LEFT JOIN c ON c.series_id = g.series_id AND c.hour = g.hour),
+t AS (SELECT *, CASE WHEN count(y) OVER w = 168 THEN avg(y) OVER w END AS trend
+      FROM yy WINDOW w AS (PARTITION BY series_id ORDER BY hour RANGE BETWEEN 167 PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, y - trend AS d FROM t WHERE trend IS NOT NULL),
+rs AS (SELECT *, d - avg(d) OVER (PARTITION BY series_id, hour % 168) AS residual FROM d),
+zz AS (SELECT *, (residual - avg(residual) OVER (PARTITION BY series_id))
+                  / nullif(stddev_samp(residual) OVER (PARTITION BY series_id), 0) AS z FROM rs)
+SELECT series_id, hour, y, trend, residual, z, coalesce(abs(z) > 3, false) AS anomaly FROM zz
+"""

@@ -362,3 +362,22 @@ SELECT coalesce(a.gpu_type, c.gpu_type) AS gpu_type, coalesce(a.joined_rows, 0):
        a.excluded_gpu_hours / nullif(a.total_gpu_hours, 0) > 0.5 AS over_half
 FROM a FULL OUTER JOIN c ON a.gpu_type = c.gpu_type
 """
+
+SENSOR_CROSSCHECK_SQL = PIECES_CTE + """,
+sensor AS (SELECT machine, hour, sum(ov * coalesce(gpu_wrk_util, 0)) / 360000.0 AS sensor_used_gpu_hours
+           FROM pieces WHERE ov > 0 AND machine IS NOT NULL GROUP BY machine, hour),
+mm AS (SELECT machine, start_time, end_time, machine_gpu FROM machine_metrics
+       WHERE machine IS NOT NULL AND machine_gpu IS NOT NULL AND end_time > start_time),
+mh AS (SELECT *, unnest(range(CAST(floor(start_time / 3600) AS BIGINT), CAST(ceil(end_time / 3600) AS BIGINT))) AS hour
+       FROM mm),
+mo AS (SELECT machine, hour, machine_gpu, greatest(start_time, hour * 3600.0) AS a,
+              least(end_time, (hour + 1) * 3600.0) AS b FROM mh),
+cov AS (SELECT *, max(b) OVER (PARTITION BY machine, hour ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  AS pe FROM mo WHERE b > a),
+mach AS (SELECT machine, hour, sum(machine_gpu * (b - a)) / sum(b - a) AS machine_gpu_pct,
+                sum(greatest(b - greatest(a, coalesce(pe, a)), 0)) AS covered FROM cov GROUP BY machine, hour)
+SELECT coalesce(s.machine, m.machine) AS machine, coalesce(s.hour, m.hour) AS hour, s.sensor_used_gpu_hours,
+       m.machine_gpu_pct, m.machine_gpu_pct / 100 * m.covered / 3600 AS machine_used_gpu_hours,
+       s.sensor_used_gpu_hours - m.machine_gpu_pct / 100 * m.covered / 3600 AS diff
+FROM sensor s FULL OUTER JOIN mach m ON s.machine = m.machine AND s.hour = m.hour
+"""

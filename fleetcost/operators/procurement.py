@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
+from fleetcost.operators.cost import PRICE_POINTS_BODY
+from fleetcost.operators.model import EXCLUSION_REPORT_SQL, FLEET_SQL, FLEET_UTILIZATION_SQL
 
 HOURS_PER_YEAR = 8760
 HOURS_PER_MONTH = 730
@@ -225,16 +227,19 @@ def _od_with_currency(points_detail: DataFrame, region: str = "kr-1", plan: str
 
 
 def _dense_group_hours(priced: DataFrame, keys: list[str]) -> DataFrame:
-    """Hourly allocation and use per group over the common hour grid, 0-filled.
+    """Hourly allocation and use per typed group over the common hour grid.
 
-    The grid runs from hour 0 to the last hour of any piece. Groups times
-    hours is bounded by types x classes x trace hours.
+    The grid runs from hour 0 to the last hour of any piece, typed or not,
+    and is 0-filled. Groups times hours is bounded by types x classes x
+    trace hours.
     """
+    bounds = priced.agg(F.lit(0).alias("_first"), F.max("hour").alias("_last"))
+    priced = priced.where(F.col("gpu_type").isNotNull())
     sums = priced.groupBy(*keys, "hour").agg(
         F.sum("allocated_gpu_hours").alias("_a"), F.sum("used_gpu_hours").alias("_u")
     )
     groups = sums.select(*keys).distinct()
-    grid = TA.hour_grid(groups, priced.agg(F.lit(0).alias("_first"), F.max("hour").alias("_last")))
+    grid = TA.hour_grid(groups, bounds)
     return grid.join(sums, [*keys, "hour"], "left").select(
         *keys, "hour", F.coalesce(F.col("_a"), F.lit(0.0)).alias("alloc"), F.coalesce(F.col("_u"), F.lit(0.0)).alias("used")
     )
@@ -246,7 +251,7 @@ def breakeven_by_workload(priced: DataFrame, assumptions: DataFrame, od_price: D
     Each class gets its own fleet, sized by the ceiling of its P90 hourly
     allocation; TCO uses that fleet and the class's own utilization.
     """
-    dense = _dense_group_hours(priced.where(F.col("gpu_type").isNotNull()), ["gpu_type", "workload_class"])
+    dense = _dense_group_hours(priced, ["gpu_type", "workload_class"])
     g = dense.groupBy("gpu_type", "workload_class").agg(
         F.ceil(F.percentile("alloc", 0.9)).cast("long").alias("n"),
         F.sum("used").alias("_used"), F.count(F.lit(1)).alias("_hours"),
@@ -277,16 +282,17 @@ def procurement_mix(priced: DataFrame, points: DataFrame, tco: DataFrame, quanti
                     as_of: _dt.datetime = TRACE_END, region: str = "kr-1") -> DataFrame:
     """Cheapest mix of committed, on-demand and spot GPUs per type.
 
-    Demand is the hourly P90 of allocated GPU-hours per type over the grid
-    (a rolling one-week P90 would hide the cost of peaks). A commitment
-    (owned fleet, 1-year or 3-year reservation) covers a base of ``b`` GPUs
-    in every hour; the excess above it is bought on demand, and the share of
-    it from spot-tolerant work is bought on spot when spot is cheaper.
+    The mix is sized for P90 demand: each type's hourly allocated GPU-hours
+    over the grid, clipped at their P90 level (the peak the fleet must
+    serve). A commitment (owned fleet, 1-year or 3-year reservation) covers
+    a base of ``b`` GPUs in every hour; the excess above it is bought on
+    demand, and the share of it from spot-tolerant work is bought on spot
+    when spot is cheaper.
     Candidates are every whole base from 0 to the peak for each commitment,
     scored against the hourly demand; ties go to the smaller base, then the
     commitment name.
     """
-    dense = _dense_group_hours(priced.where(F.col("gpu_type").isNotNull()), ["gpu_type"])
+    dense = _dense_group_hours(priced, ["gpu_type"])
     flex = priced.where(F.col("gpu_type").isNotNull()).groupBy("gpu_type").agg(
         M.safe_div(F.sum(F.when(~F.col("workload_class").isin(SPOT_SENSITIVE), F.col("allocated_gpu_hours")).otherwise(0.0)),
                    F.sum("allocated_gpu_hours")).alias("flex_share")
@@ -335,3 +341,73 @@ def procurement_mix(priced: DataFrame, points: DataFrame, tco: DataFrame, quanti
         "gpu_type", "p90_gpus", "commitment", "base_gpus", "committed_cost_krw", "on_demand_gpu_hours",
         "on_demand_cost_krw", "spot_gpu_hours", "spot_cost_krw", "total_cost_krw",
     )
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+def _param_sql(name: str, type_col: str) -> str:
+    """A parameter's value for a type: its own row, else the fleet-wide row."""
+    return (f"coalesce((SELECT max(value) FROM tco_assumptions a WHERE a.parameter = '{name}' "
+            f"AND a.gpu_type = {type_col}), (SELECT max(value) FROM tco_assumptions a "
+            f"WHERE a.parameter = '{name}' AND a.gpu_type IS NULL)) AS {name}")
+
+
+_PARAMS_SQL = ", ".join(_param_sql(p, "u.gpu_type") for p in PARAMETERS)
+
+# Per type with GPUs: fleet, utilization over the fleet grid, cost terms.
+TCO_BODY = "WITH fu AS (" + FLEET_UTILIZATION_SQL + "), " + FLEET_SQL + f""",
+u AS (SELECT gpu_type, max(gpus) AS gpus, sum(used_gpu_hours) / (max(gpus) * count(*)) AS utilization
+      FROM fu GROUP BY gpu_type),
+pr AS (SELECT u.gpu_type, f.nodes, u.gpus, u.utilization, {_PARAMS_SQL}
+       FROM u JOIN fleet f ON f.gpu_type = u.gpu_type),
+tm AS (SELECT *, nodes * capex_krw AS e,
+              (gpus * gpu_tdp_kw * (idle_power_ratio + (1 - idle_power_ratio) * utilization)
+               + nodes * node_overhead_kw) * 8760 * electricity_price_krw_per_kwh AS pw FROM pr),
+tco AS (SELECT gpu_type, nodes::BIGINT AS nodes, gpus, utilization,
+               e * (1 - residual_value_ratio) / years AS capex_krw, pw AS power_krw, pw * (pue - 1) AS cooling_krw,
+               e * maintenance_rate_annual AS maintenance_krw, gpus / gpus_per_engineer * engineer_cost_annual_krw AS labor_krw,
+               12 * rack_space_krw_per_month * ceil(nodes / nodes_per_rack) AS space_krw,
+               e * network_capex_ratio / years AS network_krw, e AS upfront,
+               gpus * gpu_tdp_kw * (1 - idle_power_ratio) * 8760 * electricity_price_krw_per_kwh * pue AS variable
+        FROM tm),
+tco2 AS (SELECT *, capex_krw + power_krw + cooling_krw + maintenance_krw + labor_krw + space_krw + network_krw
+                   AS annual_tco_krw FROM tco),
+""" + PRICE_POINTS_BODY + """,
+od AS (SELECT gpu_type, arg_max(krw_per_gpu_hour, valid_from) AS p FROM points
+       WHERE plan = 'on_demand' AND region = 'kr-1' AND valid_from <= TIMESTAMPTZ '2026-05-10 00:00:00+00'
+       GROUP BY gpu_type),
+be AS (SELECT t.*, od.p, t.annual_tco_krw / (od.p * 8760 * t.gpus) AS breakeven_utilization,
+              od.p * 8760 * t.gpus AS c
+       FROM tco2 t JOIN od ON od.gpu_type = t.gpu_type)
+"""
+
+ONPREM_TCO_SQL = TCO_BODY + """
+SELECT gpu_type, nodes, gpus, utilization, capex_krw, power_krw, cooling_krw, maintenance_krw, labor_krw,
+       space_krw, network_krw, annual_tco_krw FROM tco2
+"""
+
+BREAKEVEN_UTILIZATION_SQL = TCO_BODY + """
+SELECT gpu_type, gpus, utilization AS fleet_utilization, annual_tco_krw, p AS on_demand_krw_per_gpu_hour,
+       breakeven_utilization,
+       CASE WHEN c > variable THEN (annual_tco_krw - variable * utilization) / (c - variable) END
+         AS breakeven_self_consistent,
+       CASE WHEN utilization > breakeven_utilization THEN 'own' ELSE 'rent' END AS verdict
+FROM be
+"""
+
+BREAKEVEN_MONTHS_SQL = TCO_BODY + """,
+m AS (SELECT gpu_type, upfront AS upfront_krw, (annual_tco_krw - capex_krw) / 12 AS monthly_own_krw,
+             p * 730 * gpus * utilization AS monthly_cloud_krw FROM be)
+SELECT gpu_type, upfront_krw, monthly_own_krw, monthly_cloud_krw,
+       (SELECT CAST(min(k) AS INTEGER) FROM range(1, 121) r(k)
+        WHERE upfront_krw + k * monthly_own_krw < k * monthly_cloud_krw) AS breakeven_month
+FROM m
+"""
+
+RENT_OR_OWN_VERDICT_SQL = TCO_BODY + ", ex AS (" + EXCLUSION_REPORT_SQL + """)
+SELECT be.gpu_type, CAST(be.gpus AS BIGINT) AS gpus, be.utilization AS fleet_utilization, be.annual_tco_krw,
+       be.p AS on_demand_krw_per_gpu_hour, be.breakeven_utilization,
+       CASE WHEN be.utilization > be.breakeven_utilization THEN 'own' ELSE 'rent' END AS verdict,
+       ex.excluded_share
+FROM be LEFT JOIN ex ON ex.gpu_type = be.gpu_type
+"""

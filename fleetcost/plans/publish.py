@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators import cost as C
+from fleetcost.operators.hourly import HOURLY_USAGE_SQL
 from fleetcost.operators import forecast as FC
 from fleetcost.operators import hourly as H
 from fleetcost.operators import model as MD
@@ -49,8 +50,9 @@ def _key_text(df: DataFrame, key: str | None) -> DataFrame:
     if key is None:
         return df.withColumn("row_key", F.lit(""))
     c = F.col(key)
+    # format_string renders a NULL argument as text, so NULL is tested first.
     text = F.format_string("%.1f", c) if dict(df.dtypes)[key] == "double" else c.cast("string")
-    return df.withColumn("row_key", F.coalesce(text, F.lit("<NULL>")))
+    return df.withColumn("row_key", F.when(c.isNull(), F.lit("<NULL>")).otherwise(text))
 
 
 def _long(section: str, df: DataFrame, key: str | None) -> DataFrame:
@@ -215,3 +217,54 @@ def demand_forecast_backtest(spark: SparkSession, folder: str, out: str | None =
     out = _out(spark, "demand_forecast_backtest", out)
     series = _stage(FC.hourly_demand_series(TraceContext(spark, folder).typed_usage()), os.path.join(out, "_series"))
     return _stage(FC.backtest_summary(FC.rolling_backtest(series)), os.path.join(out, "scores"))
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+
+# The whole trace span (days 0 to 68) backfilled.
+HOURLY_USAGE_BACKFILL_SQL = "WITH h AS (" + HOURLY_USAGE_SQL + """)
+SELECT TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_hours(hour) AS hour,
+       CAST(DATE '2026-03-02' + CAST(floor(hour / 24) AS INTEGER) AS DATE) AS day,
+       job_name, task_name, worker_name, allocated_gpu_hours, used_gpu_hours
+FROM h WHERE hour >= 0 AND hour < 69 * 24
+"""
+
+# (section, its SQL, key column or None, whether the key is DOUBLE, metric columns)
+_PROFILE_SECTIONS = [
+    ("table_sizes", P.TABLE_SIZES_SQL, "tbl", False, ["n"]),
+    ("observation_window", P.OBSERVATION_WINDOW_SQL, None, False, ["min_start", "max_end", "span_days"]),
+    ("end_time_null_rates", P.END_TIME_NULL_RATES_SQL, "tbl", False, ["n", "n_null", "pct"]),
+    ("duration_anomalies", P.DURATION_ANOMALIES_SQL, None, False, ["n_complete", "n_negative", "n_zero_length"]),
+    ("gpu_request_distribution", P.GPU_REQUEST_DISTRIBUTION_SQL, "plan_gpu", True, ["n", "pct"]),
+    ("gpu_request_range", P.GPU_REQUEST_RANGE_SQL, None, False, ["n_null", "n_multi_gpu", "n_total"]),
+    ("role_distribution", P.ROLE_DISTRIBUTION_SQL, "task_name", False, ["n", "pct"]),
+    ("tag_fill_rates", P.TAG_FILL_RATES_SQL, None, False, ["n_total", "workload_filled_pct", "gpu_spec_filled_pct"]),
+    ("workload_tag_distribution", P.WORKLOAD_TAG_DISTRIBUTION_SQL, "workload", False, ["n", "pct_of_filled"]),
+    ("cluster_composition", P.CLUSTER_COMPOSITION_SQL, "gpu_type", False, ["machines", "total_gpus", "gpus_per_machine"]),
+    ("utilization_distribution", P.UTILIZATION_DISTRIBUTION_SQL, None, False, ["n", "zero_pct", "mean", "p50", "p90", "max"]),
+    ("sensor_coverage", P.SENSOR_COVERAGE_SQL, None, False, ["instance_keys", "sensor_keys", "coverage_pct"]),
+    ("join_fanout_check", P.JOIN_FANOUT_CHECK_SQL, None, False, ["sensor_rows", "joined_3key", "joined_5key"]),
+    ("waste_extend_censored", U.WASTE_EXTEND_CENSORED_SQL, None, False,
+     ["n", "allocated_gpu_hours", "used_gpu_hours", "waste_ratio", "censored_pct"]),
+    ("gpu_waste_summary", U.GPU_WASTE_SUMMARY_SQL, None, False, ["n", "allocated_gpu_hours", "used_gpu_hours", "waste_ratio"]),
+    ("waste_by_role", U.WASTE_BY_ROLE_SQL, "task_name", False, ["n", "allocated_gpu_hours", "waste_ratio"]),
+    ("waste_by_gpu_type", U.WASTE_BY_GPU_TYPE_SQL, "gpu_type", False, ["n", "allocated_gpu_hours", "waste_ratio"]),
+    ("waste_by_status", U.WASTE_BY_STATUS_SQL, "status", False, ["n", "allocated_gpu_hours", "pct_of_allocated", "waste_ratio"]),
+    ("overuse_rate", U.OVERUSE_RATE_SQL, None, False, ["n", "n_exceed", "exceed_pct"]),
+]
+
+
+def _profile_section_sql(section, sql, key, key_is_double, metrics) -> str:
+    if key is None:
+        key_sql = "''"
+    elif key_is_double:
+        key_sql = f"coalesce(printf('%.1f', {key}), '<NULL>')"
+    else:
+        key_sql = f"coalesce(CAST({key} AS VARCHAR), '<NULL>')"
+    cols = ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in metrics)
+    return (f"SELECT '{section}' AS section, row_key, metric, value FROM "
+            f"(SELECT {key_sql} AS row_key, {cols} FROM ({sql})) "
+            f"UNPIVOT INCLUDE NULLS (value FOR metric IN ({', '.join(metrics)}))")
+
+
+PROFILE_RAW_TRACE_SQL = "\nUNION ALL\n".join(_profile_section_sql(*sec) for sec in _PROFILE_SECTIONS)

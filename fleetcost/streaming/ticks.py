@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
+from fleetcost.operators.cost import PRICE_POINTS_BODY
 from fleetcost.sources.schemas import USAGE_TICK_SCHEMA
 
 LATENESS = "6 hours"
@@ -257,3 +258,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+# -- Expected results in DuckDB SQL over the tables, for tests ---------------
+# Each stream's final result equals a batch query over the whole tick table.
+
+# Each tick once, priced at the on-demand point in force at its time, as ``pt``.
+PRICED_TICKS_BODY = "WITH " + PRICE_POINTS_BODY + """,
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY ts) AS rn FROM usage_ticks) WHERE rn = 1),
+od AS (SELECT * FROM points WHERE plan = 'on_demand'),
+pt AS (SELECT t.tick_id, t.ts, t.team, t."user", t.job_name, t.gpu_type, t.region, t.gpu_seconds,
+              od.usd_per_gpu_hour
+       FROM t ASOF LEFT JOIN od ON upper(trim(t.gpu_type)) = od.gpu_type AND t.region = od.region
+                               AND t.ts >= od.valid_from)
+"""
+
+STREAM_TICKS_TO_BRONZE_SQL = """
+SELECT tick_id, ts, team, "user", job_name, gpu_type, region, gpu_seconds,
+       CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+FROM (SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY ts) AS rn FROM usage_ticks) WHERE rn = 1
+"""
+
+STREAM_BURN_RATE_SQL = PRICED_TICKS_BODY + """
+SELECT team, to_timestamp(floor(epoch(ts) / 60) * 60) AS window_start, sum(gpu_seconds) AS gpu_seconds,
+       sum(gpu_seconds / 3600.0 * usd_per_gpu_hour) AS spend_usd
+FROM pt GROUP BY 1, 2
+"""
+
+STREAM_BUDGET_ALERTS_SQL = PRICED_TICKS_BODY + """,
+x AS (SELECT pt.team, pt.tick_id, pt.ts, CAST(pt.ts AT TIME ZONE 'UTC' AS DATE) AS day,
+             coalesce(pt.gpu_seconds / 3600.0 * pt.usd_per_gpu_hour, 0.0) AS s, b.daily_budget
+      FROM pt JOIN team_budgets b ON b.team = pt.team),
+r AS (SELECT *, sum(s) OVER (PARTITION BY team, day ORDER BY ts, tick_id ROWS UNBOUNDED PRECEDING) AS run,
+             sum(s) OVER (PARTITION BY team, day) AS total FROM x)
+SELECT team, day, daily_budget, max(total) AS spend_usd, min(ts) FILTER (WHERE run > daily_budget) AS first_exceeded_at
+FROM r GROUP BY team, day, daily_budget HAVING max(total) > daily_budget
+"""

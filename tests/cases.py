@@ -4,15 +4,19 @@ from fleetcost.operators import cost as C
 from fleetcost.operators import forecast as FC
 from fleetcost.operators import hourly as H
 from fleetcost.operators import model as MD
+from fleetcost.operators import procurement as PR
 from fleetcost.operators import profile as P
 from fleetcost.operators import quality as Q
 from fleetcost.operators import usage as U
 from fleetcost.plans import cost as cost_jobs
 from fleetcost.plans import forecast as forecast_jobs
+from fleetcost.plans import procurement as procurement_jobs
 from fleetcost.plans import profile as profile_jobs
 from fleetcost.plans import publish as publish_jobs
 from fleetcost.plans import quality as quality_jobs
+from fleetcost.plans import streams as stream_jobs
 from fleetcost.plans import waste as waste_jobs
+from fleetcost.streaming import ticks as S
 
 CASES = {
     "table_sizes": (profile_jobs.table_sizes, P.TABLE_SIZES_SQL),
@@ -68,4 +72,22 @@ CASES = {
     "forecast_moving_average": (forecast_jobs.forecast_moving_average, FC.FORECAST_MOVING_AVERAGE_SQL),
     "rolling_backtest": (forecast_jobs.rolling_backtest, FC.ROLLING_BACKTEST_SQL),
     "score_wape": (forecast_jobs.score_wape, FC.SCORE_WAPE_SQL),
+    "forecast_features": (forecast_jobs.forecast_features, FC.FORECAST_FEATURES_SQL),
+    "forecast_quantiles": (forecast_jobs.forecast_quantiles, FC.FORECAST_QUANTILES_SQL),
+    "score_pinball": (forecast_jobs.score_pinball, FC.SCORE_PINBALL_SQL),
+    "score_coverage": (forecast_jobs.score_coverage, FC.SCORE_COVERAGE_SQL),
+    "select_model": (forecast_jobs.select_model, FC.SELECT_MODEL_SQL),
+    "demand_forecast_backtest": (publish_jobs.demand_forecast_backtest, FC.DEMAND_FORECAST_BACKTEST_SQL),
+    "forecast_drift": (forecast_jobs.forecast_drift, FC.FORECAST_DRIFT_SQL),
+    "cost_anomalies": (forecast_jobs.cost_anomalies, FC.COST_ANOMALIES_SQL),
+    "onprem_tco": (procurement_jobs.onprem_tco, PR.ONPREM_TCO_SQL),
+    "breakeven_utilization": (procurement_jobs.breakeven_utilization, PR.BREAKEVEN_UTILIZATION_SQL),
+    "breakeven_months": (procurement_jobs.breakeven_months, PR.BREAKEVEN_MONTHS_SQL),
+    "rent_or_own_verdict": (procurement_jobs.rent_or_own_verdict, PR.RENT_OR_OWN_VERDICT_SQL),
+    "sensor_crosscheck": (cost_jobs.sensor_crosscheck, MD.SENSOR_CROSSCHECK_SQL),
+    "hourly_usage_backfill": (publish_jobs.hourly_usage_backfill, publish_jobs.HOURLY_USAGE_BACKFILL_SQL),
+    "profile_raw_trace": (publish_jobs.profile_raw_trace, publish_jobs.PROFILE_RAW_TRACE_SQL),
+    "stream_ticks_to_bronze": (stream_jobs.stream_ticks_to_bronze, S.STREAM_TICKS_TO_BRONZE_SQL),
+    "stream_burn_rate": (stream_jobs.stream_burn_rate, S.STREAM_BURN_RATE_SQL),
+    "stream_budget_alerts": (stream_jobs.stream_budget_alerts, S.STREAM_BUDGET_ALERTS_SQL),
 }
