@@ -95,26 +95,36 @@ def price_grid(points: DataFrame, region: str | None, plan: str, last_hour: int
     )
 
 
-def attach_price(typed_usage: DataFrame, points: DataFrame, region: str = "kr-1",
-                 plan: str = "on_demand") -> DataFrame:
-    """Price each hourly piece by its own GPU type at the price in force.
+def price_usage(usage: DataFrame, points: DataFrame, region: str = "kr-1", plan: str = "on_demand") -> DataFrame:
+    """Add ``price_per_gpu_hour`` to hourly usage rows of any grain.
 
-    ``typed_usage`` is the output of ``hourly.typed_hourly_usage``. Pieces
-    with no applicable price are kept with a NULL price.
+    ``usage`` needs ``gpu_type`` and ``hour``; the price is the point of that
+    region and plan for the trimmed, upper-cased type in force at the hour's
+    start, NULL when none applies. The price depends on (type, hour) only,
+    so callers aggregate usage to their own grain before pricing it.
     """
     grid = price_grid(points, region, plan).select(
         F.col("gpu_type").alias("_price_type"), F.col("hour").alias("_price_hour"), "usd_per_gpu_hour"
     )
-    u = typed_usage.withColumn("_clean_type", M.clean_gpu_type(F.col("gpu_type")))
+    u = usage.withColumn("_clean_type", M.clean_gpu_type(F.col("gpu_type")))
     joined = u.join(
         grid,
         (u["_clean_type"] == grid["_price_type"]) & (u["hour"] == grid["_price_hour"]),
         "left",
     )
-    return joined.select(
+    return joined.select(*usage.columns, F.col("usd_per_gpu_hour").alias("price_per_gpu_hour"))
+
+
+def attach_price(typed_usage: DataFrame, points: DataFrame, region: str = "kr-1",
+                 plan: str = "on_demand") -> DataFrame:
+    """Price each hourly piece by its own GPU type at the price in force.
+
+    ``typed_usage`` is the output of ``hourly.typed_hourly_usage``. Pieces
+    with no applicable price are kept with a NULL price.
+    """
+    return price_usage(typed_usage, points, region, plan).select(
         F.col("hour").cast("long").alias("hour"), "job_name", "task_name", "worker_name", "gpu_type",
-        "workload_class", "allocated_gpu_hours", "used_gpu_hours",
-        F.col("usd_per_gpu_hour").alias("price_per_gpu_hour"),
+        "workload_class", "allocated_gpu_hours", "used_gpu_hours", "price_per_gpu_hour",
     )
 
 

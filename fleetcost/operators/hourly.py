@@ -59,17 +59,28 @@ def hourly_usage(base: DataFrame) -> DataFrame:
     )
 
 
-def typed_hourly_usage(base: DataFrame) -> DataFrame:
-    """Hourly pieces summed per (hour, worker key, gpu_type, workload_class)."""
+def usage_by(base: DataFrame, keys: list[str]) -> DataFrame:
+    """Hourly GPU-hours summed per (hour, *keys).
+
+    ``keys`` may name the worker key columns, the task's ``gpu_type`` and
+    its ``workload_class``. Jobs that need only a coarse grain (a type and
+    an hour) aggregate straight from the pieces, so the partial aggregate
+    shrinks the rows before the shuffle to one per grain value per task.
+    """
     pieces = hourly_pieces(base, ["gpu_type", "inst_num"]).withColumn(
         "workload_class", M.workload_class(F.col("task_name"), F.col("inst_num"))
     )
-    return pieces.groupBy(*PIECE_KEY, "gpu_type", "workload_class").agg(
+    return pieces.groupBy("hour", *keys).agg(
         F.sum("allocated_gpu_hours").alias("allocated_gpu_hours"),
         F.sum("used_gpu_hours").alias("used_gpu_hours"),
     )
 
 
+def typed_hourly_usage(base: DataFrame) -> DataFrame:
+    """Hourly pieces summed per (hour, worker key, gpu_type, workload_class)."""
+    return usage_by(base, ["job_name", "task_name", "worker_name", "gpu_type", "workload_class"])
+
+
 # -- Expected results in DuckDB SQL over the tables, for tests ---------------
 
 # Closed rows split into the clock hours they overlap (ov = overlap seconds).

@@ -226,16 +226,16 @@ def _od_with_currency(points_detail: DataFrame, region: str = "kr-1", plan: str
     )
 
 
-def _dense_group_hours(priced: DataFrame, keys: list[str]) -> DataFrame:
+def _dense_group_hours(usage: DataFrame, keys: list[str]) -> DataFrame:
     """Hourly allocation and use per typed group over the common hour grid.
 
     The grid runs from hour 0 to the last hour of any piece, typed or not,
     and is 0-filled. Groups times hours is bounded by types x classes x
     trace hours.
     """
-    bounds = priced.agg(F.lit(0).alias("_first"), F.max("hour").alias("_last"))
-    priced = priced.where(F.col("gpu_type").isNotNull())
-    sums = priced.groupBy(*keys, "hour").agg(
+    bounds = usage.agg(F.lit(0).alias("_first"), F.max("hour").alias("_last"))
+    typed = usage.where(F.col("gpu_type").isNotNull())
+    sums = typed.groupBy(*keys, "hour").agg(
         F.sum("allocated_gpu_hours").alias("_a"), F.sum("used_gpu_hours").alias("_u")
     )
     groups = sums.select(*keys).distinct()
@@ -245,13 +245,15 @@ def _dense_group_hours(priced: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def breakeven_by_workload(priced: DataFrame, assumptions: DataFrame, od_price: DataFrame) -> DataFrame:
+def breakeven_by_workload(usage: DataFrame, assumptions: DataFrame, od_price: DataFrame) -> DataFrame:
     """Break-even utilization per (GPU type, workload class).
 
+    ``usage`` is hourly usage with gpu_type and workload_class (any finer
+    grain is summed).
     Each class gets its own fleet, sized by the ceiling of its P90 hourly
     allocation; TCO uses that fleet and the class's own utilization.
     """
-    dense = _dense_group_hours(priced, ["gpu_type", "workload_class"])
+    dense = _dense_group_hours(usage, ["gpu_type", "workload_class"])
     g = dense.groupBy("gpu_type", "workload_class").agg(
         F.ceil(F.percentile("alloc", 0.9)).cast("long").alias("n"),
         F.sum("used").alias("_used"), F.count(F.lit(1)).alias("_hours"),
@@ -278,7 +280,7 @@ SPOT_SENSITIVE = ["distributed_training", "interactive"]
 COMMITMENTS = ["owned", "reserved_1y", "reserved_3y"]
 
 
-def procurement_mix(priced: DataFrame, points: DataFrame, tco: DataFrame, quantile: float = 0.9,
+def procurement_mix(usage: DataFrame, points: DataFrame, tco: DataFrame, quantile: float = 0.9,
                     as_of: _dt.datetime = TRACE_END, region: str = "kr-1") -> DataFrame:
     """Cheapest mix of committed, on-demand and spot GPUs per type.
 
@@ -292,8 +294,8 @@ def procurement_mix(priced: DataFrame, points: DataFrame, tco: DataFrame, quanti
     scored against the hourly demand; ties go to the smaller base, then the
     commitment name.
     """
-    dense = _dense_group_hours(priced, ["gpu_type"])
-    flex = priced.where(F.col("gpu_type").isNotNull()).groupBy("gpu_type").agg(
+    dense = _dense_group_hours(usage, ["gpu_type"])
+    flex = usage.where(F.col("gpu_type").isNotNull()).groupBy("gpu_type").agg(
         M.safe_div(F.sum(F.when(~F.col("workload_class").isin(SPOT_SENSITIVE), F.col("allocated_gpu_hours")).otherwise(0.0)),
                    F.sum("allocated_gpu_hours")).alias("flex_share")
     )

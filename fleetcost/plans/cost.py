@@ -24,6 +24,10 @@ class TraceContext:
     def typed_usage(self) -> DataFrame:
         return H.typed_hourly_usage(self.base())
 
+    def usage(self, *keys: str) -> DataFrame:
+        """Hourly usage summed to (hour, *keys)."""
+        return H.usage_by(self.base(), list(keys))
+
     def points(self) -> DataFrame:
         return C.price_points(self.t.price_quotes, self.t.tco_assumptions)
 
@@ -33,6 +37,10 @@ class TraceContext:
     def priced(self) -> DataFrame:
         return C.attach_price(self.typed_usage(), self.points())
 
+    def priced_by(self, *keys: str) -> DataFrame:
+        """Usage summed to (hour, *keys) and priced; ``keys`` include gpu_type."""
+        return C.price_usage(self.usage(*keys), self.points())
+
     def fleet(self) -> DataFrame:
         return MD.fleet_gpus(self.t.machine_specs)
 
@@ -49,15 +57,15 @@ def attach_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def waste_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return C.waste_cost(TraceContext(spark, folder).priced())
+    return C.waste_cost(TraceContext(spark, folder).priced_by("gpu_type"))
 
 
 def effective_unit_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return C.effective_unit_cost(TraceContext(spark, folder).priced())
+    return C.effective_unit_cost(TraceContext(spark, folder).priced_by("gpu_type"))
 
 
 def job_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return C.job_cost(TraceContext(spark, folder).priced())
+    return C.job_cost(TraceContext(spark, folder).priced_by("job_name", "gpu_type"))
 
 
 def spot_price_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +98,7 @@ def fleet_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 def waste_rollup(spark: SparkSession, folder: str) -> DataFrame:
     ctx = TraceContext(spark, folder)
-    return MD.waste_rollup(ctx.typed_usage(), ctx.t.gpu_jobs)
+    return MD.waste_rollup(ctx.usage("job_name", "workload_class", "gpu_type"), ctx.t.gpu_jobs)
 
 
 def exclusion_report(spark: SparkSession, folder: str) -> DataFrame:

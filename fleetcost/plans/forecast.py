@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcost.operators import cost as C
 from fleetcost.operators import forecast as FC
 from fleetcost.operators import learn as L
 from fleetcost.plans.cost import TraceContext
@@ -11,7 +12,7 @@ from fleetcost.sources.tables import Tables
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
-    return FC.hourly_demand_series(TraceContext(spark, folder).typed_usage())
+    return FC.hourly_demand_series(TraceContext(spark, folder).usage("gpu_type"))
 
 
 def hourly_demand_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +66,8 @@ def forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     ctx = TraceContext(spark, folder)
-    return FC.cost_anomalies(ctx.priced(), FC.hourly_demand_series(ctx.typed_usage()))
+    usage = ctx.usage("gpu_type")
+    return FC.cost_anomalies(C.price_usage(usage, ctx.points()), FC.hourly_demand_series(usage))
 
 
 def predict_runtime(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,9 +50,10 @@ def rent_or_own_verdict(spark: SparkSession, folder: str) -> DataFrame:
 
 def breakeven_by_workload(spark: SparkSession, folder: str) -> DataFrame:
     ctx = TraceContext(spark, folder)
-    return PR.breakeven_by_workload(ctx.priced(), ctx.t.tco_assumptions, PR.on_demand_price(ctx.points()))
+    usage = ctx.usage("gpu_type", "workload_class")
+    return PR.breakeven_by_workload(usage, ctx.t.tco_assumptions, PR.on_demand_price(ctx.points()))
 
 
 def procurement_mix(spark: SparkSession, folder: str) -> DataFrame:
     ctx = TraceContext(spark, folder)
-    return PR.procurement_mix(ctx.priced(), ctx.points(), _tco(ctx))
+    return PR.procurement_mix(ctx.usage("gpu_type", "workload_class"), ctx.points(), _tco(ctx))

@@ -209,9 +209,11 @@ def run_budget_alerts(spark: SparkSession, source: str, points: DataFrame, budge
                       checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Stream ticks and append at most one alert per (team, day).
 
-    Each batch stores its priced ticks, recomputes the day totals of the
-    (team, day) pairs it touched from all stored ticks of those days, and
-    appends alerts for pairs over budget that no earlier batch alerted.
+    Each batch stores its priced ticks by day, recomputes the day totals of
+    the (team, day) pairs it touched from the stored ticks of those days
+    only (partition pruning keeps each batch's read proportional to the
+    days it touched, not to the stream's history), and appends alerts for
+    pairs over budget that no earlier batch alerted.
     """
     lookup = tick_price_lookup(points)
     t = price_ticks(dedup_ticks(read_ticks(spark, source, max_files_per_trigger)), lookup)
@@ -220,11 +222,19 @@ def run_budget_alerts(spark: SparkSession, source: str, points: DataFrame, budge
     alerts_dir = os.path.join(out, "alerts")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        cols = df.select("tick_id", "ts", "team", "gpu_seconds", "usd_per_gpu_hour")
-        cols.write.mode("overwrite").parquet(os.path.join(ticks_dir, f"batch_id={batch_id}"))
-        stored = spark.read.parquet(ticks_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = cols.select("team", TA.utc_date(F.col("ts")).alias("day")).distinct()
-        day_ticks = stored.withColumn("day", TA.utc_date(F.col("ts"))).join(touched, ["team", "day"], "left_semi").drop("day")
+        cols = df.select("tick_id", "ts", "team", "gpu_seconds", "usd_per_gpu_hour",
+                         TA.utc_date(F.col("ts")).alias("day"))
+        (cols.write.mode("overwrite").partitionBy("day")
+         .parquet(os.path.join(ticks_dir, f"batch_id={batch_id}")))
+        # A batch touches a few days; only those day partitions are read back.
+        days = [r["day"] for r in cols.select("day").distinct().collect()]
+        if not days:
+            return
+        stored = spark.read.parquet(ticks_dir).where(
+            (F.col("batch_id") <= batch_id) & F.col("day").isin(days)
+        )
+        touched = cols.select("team", "day").distinct()
+        day_ticks = stored.join(touched, ["team", "day"], "left_semi").drop("day", "batch_id")
         alerts = first_crossings(day_ticks, b)
         if _exists(spark, alerts_dir):
             sent = spark.read.parquet(alerts_dir).where(F.col("batch_id") < batch_id).select("team", "day")
@@ -244,8 +254,8 @@ def read_alerts(spark: SparkSession, out: str, budgets: DataFrame) -> DataFrame:
     alerted pair from every stored tick, which equals the batch result.
     """
     sent = spark.read.parquet(os.path.join(out, "alerts")).select("team", "day").distinct()
-    stored = spark.read.parquet(os.path.join(out, "ticks")).drop("batch_id")
-    ticks = stored.withColumn("day", TA.utc_date(F.col("ts"))).join(sent, ["team", "day"], "left_semi").drop("day")
+    stored = spark.read.parquet(os.path.join(out, "ticks"))
+    ticks = stored.join(sent, ["team", "day"], "left_semi").drop("day", "batch_id")
     return first_crossings(ticks, budgets)
 
 
