@@ -7,8 +7,9 @@ All waste figures are ratios of sums over those rows, never means of ratios:
 Scale notes: the sensor-to-instance join is on (job, task, worker), which is
 spread evenly; the task join is on (job, task), where one long sweep job can
 hold a large share of the rows. The task side is joined after the first join
-has cut the rows down to sensor-covered runs, and adaptive execution splits a
-skewed partition of the big side. Aggregates are partial (map-side) first.
+has cut the rows down to sensor-covered runs, and hot task keys are salted
+(see :func:`usage_base`); adaptive execution can still split any other
+skewed partition. Aggregates are partial (map-side) first.
 """
 
 from __future__ import annotations
@@ -22,12 +23,43 @@ WORKER_KEY = ["job_name", "task_name", "worker_name"]
 TASK_KEY = ["job_name", "task_name"]
 
 
-def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame) -> DataFrame:
+# A (job, task) key with more instance rows than this is spread over salts.
+HOT_KEY_ROWS = 2_000_000
+# Rows per salt of a hot key, and the most salts one key gets.
+ROWS_PER_SALT = 500_000
+MAX_SALTS = 256
+
+
+def hot_task_keys(instances: DataFrame, hot_rows: int = HOT_KEY_ROWS, rows_per_salt: int = ROWS_PER_SALT,
+                  max_salts: int = MAX_SALTS) -> DataFrame:
+    """(job_name, task_name, salts) for task keys holding more than ``hot_rows`` runs.
+
+    A partial aggregate over two key columns of the instance scan. At most
+    rows / hot_rows keys can qualify, so the result is bounded and safe to
+    broadcast.
+    """
+    counts = instances.where(F.col("job_name").isNotNull() & F.col("task_name").isNotNull()).groupBy(*TASK_KEY).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    return counts.where(F.col("_rows") > hot_rows).select(
+        *TASK_KEY, F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(max_salts)).cast("int").alias("_salts")
+    )
+
+
+def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_rows: int = HOT_KEY_ROWS,
+               rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Sensor x instance x task rows with a positive request and a known start.
 
     No deduplication: repeated rows, retries and repeated task keys each give
     their own rows. NULL keys never match. Times are the instance's; status,
     gpu_type and the request are the task's.
+
+    The task join is on (job, task), where one long sweep job can hold a
+    large share of all runs. Keys with more than ``hot_rows`` runs are
+    spread over salts: each of their runs gets a salt from a hash of its
+    worker name (deterministic, so a recomputed task lands its rows in the
+    same place), and their task rows are repeated once per salt. Other keys
+    get salt 0, so the join is unchanged for them.
     """
     s = sensors.select(*WORKER_KEY, "gpu_wrk_util", "cpu_usage")
     i = instances.where(F.col("start_time").isNotNull()).select(
@@ -36,7 +68,15 @@ def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame) -> Da
     t = tasks.where(F.col("plan_gpu") > 0).select(
         *TASK_KEY, "plan_gpu", "plan_cpu", "gpu_type", "status", "inst_num"
     )
-    joined = s.join(i, WORKER_KEY, "inner").join(t, TASK_KEY, "inner")
+    hot = F.broadcast(hot_task_keys(instances, hot_rows, rows_per_salt))
+    runs = s.join(i, WORKER_KEY, "inner").join(hot, TASK_KEY, "left")
+    runs = runs.withColumn(
+        "_salt", F.coalesce(F.pmod(F.xxhash64("worker_name"), F.col("_salts")).cast("int"), F.lit(0))
+    ).drop("_salts")
+    salted_tasks = t.join(hot, TASK_KEY, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    joined = runs.join(salted_tasks, [*TASK_KEY, "_salt"], "inner")
     return joined.select(
         "job_name", "task_name", "worker_name", "machine",
         "gpu_wrk_util", "cpu_usage", "plan_gpu", "plan_cpu", "gpu_type", "status",

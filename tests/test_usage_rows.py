@@ -82,3 +82,13 @@ def test_hourly_totals_equal_summary(spark, sf001):
 def test_workload_classes(spark, task, inst, expected):
     t = frame(spark, "gpu_tasks", [("j", task, inst, "Running", 0.0, None, 1.0, 1.0, 100.0, "T4")])
     assert U.classify_workload(t).collect()[0]["workload_class"] == expected
+
+
+def test_salted_hot_keys_give_the_same_rows(spark, sf001):
+    from fleetcost.sources.tables import Tables
+    t = Tables(spark, sf001)
+    plain = U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks)
+    # Thresholds low enough that the busiest task keys are salted.
+    salted = U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks, hot_rows=20, rows_per_salt=7)
+    assert U.hot_task_keys(t.gpu_instances, 20, 7).count() > 0
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
