@@ -46,8 +46,19 @@ def hot_task_keys(instances: DataFrame, hot_rows: int = HOT_KEY_ROWS, rows_per_s
     )
 
 
+# Salting is planned only for instance tables at least this large (planned
+# size from file metadata); below it adaptive execution's skew split is
+# enough and the extra hot-key pass would cost more than it saves.
+SALT_FROM_BYTES = 1 << 30
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a frame (file sizes for a scan); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-               rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+               rows_per_salt: int = ROWS_PER_SALT, salt: bool | None = None) -> DataFrame:
     """Sensor x instance x task rows with a positive request and a known start.
 
     No deduplication: repeated rows, retries and repeated task keys each give
@@ -59,7 +70,9 @@ def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_r
     spread over salts: each of their runs gets a salt from a hash of its
     worker name (deterministic, so a recomputed task lands its rows in the
     same place), and their task rows are repeated once per salt. Other keys
-    get salt 0, so the join is unchanged for them.
+    get salt 0, so the join is unchanged for them. ``salt`` forces this on
+    or off; by default it is used when the instance table is planned at
+    ``SALT_FROM_BYTES`` or more.
     """
     s = sensors.select(*WORKER_KEY, "gpu_wrk_util", "cpu_usage")
     i = instances.where(F.col("start_time").isNotNull()).select(
@@ -68,6 +81,10 @@ def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_r
     t = tasks.where(F.col("plan_gpu") > 0).select(
         *TASK_KEY, "plan_gpu", "plan_cpu", "gpu_type", "status", "inst_num"
     )
+    if salt is None:
+        salt = planned_bytes(instances) >= SALT_FROM_BYTES
+    if not salt:
+        return _usage_columns(s.join(i, WORKER_KEY, "inner").join(t, TASK_KEY, "inner"))
     hot = F.broadcast(hot_task_keys(instances, hot_rows, rows_per_salt))
     runs = s.join(i, WORKER_KEY, "inner").join(hot, TASK_KEY, "left")
     runs = runs.withColumn(
@@ -76,7 +93,10 @@ def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_r
     salted_tasks = t.join(hot, TASK_KEY, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
     ).drop("_salts")
-    joined = runs.join(salted_tasks, [*TASK_KEY, "_salt"], "inner")
+    return _usage_columns(runs.join(salted_tasks, [*TASK_KEY, "_salt"], "inner"))
+
+
+def _usage_columns(joined: DataFrame) -> DataFrame:
     return joined.select(
         "job_name", "task_name", "worker_name", "machine",
         "gpu_wrk_util", "cpu_usage", "plan_gpu", "plan_cpu", "gpu_type", "status",

@@ -87,8 +87,8 @@ def test_workload_classes(spark, task, inst, expected):
 def test_salted_hot_keys_give_the_same_rows(spark, sf001):
     from fleetcost.sources.tables import Tables
     t = Tables(spark, sf001)
-    plain = U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks)
+    plain = U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks, salt=False)
     # Thresholds low enough that the busiest task keys are salted.
-    salted = U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks, hot_rows=20, rows_per_salt=7)
+    salted = U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks, hot_rows=20, rows_per_salt=7, salt=True)
     assert U.hot_task_keys(t.gpu_instances, 20, 7).count() > 0
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
