@@ -10,6 +10,7 @@ Parquet. One stage per table and one task per file split; no shuffle.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,23 +93,28 @@ def csv_name(table: str) -> str:
 
 
 def ingest_tables(spark: SparkSession, raw_dir: str, bronze_dir: str, force: bool = False,
-                  tables=TRACE_TABLES) -> list[str]:
+                  tables=TRACE_TABLES, parallel: int = 4) -> list[str]:
     """Convert each raw CSV to a Bronze table; returns the tables written.
 
-    A missing source is an error even when its output exists. A complete
-    output (one with a ``_SUCCESS`` marker) is skipped unless ``force``.
+    A missing source is an error even when its output exists (all sources
+    are checked before anything is written). A complete output (one with a
+    ``_SUCCESS`` marker) is skipped unless ``force``. Tables are independent,
+    so up to ``parallel`` conversions run as concurrent Spark jobs sharing
+    the executors; a small table never waits behind a large one.
     """
-    written = []
+    todo = []
     for table in tables:
         src = os.path.join(raw_dir, csv_name(table))
         if not path_exists(spark, src):
             raise FileNotFoundError(f"missing source file {src}")
         dst = os.path.join(bronze_dir, table)
-        if not force and path_exists(spark, os.path.join(dst, "_SUCCESS")):
-            continue
-        write_bronze(read_trace_csv(spark, table, src), dst)
-        written.append(table)
-    return written
+        if force or not path_exists(spark, os.path.join(dst, "_SUCCESS")):
+            todo.append((table, src, dst))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_bronze, read_trace_csv(spark, t, src), dst) for t, src, dst in todo]
+        for f in futures:
+            f.result()
+    return [t for t, _, _ in todo]
 
 
 def bronze_stats(spark: SparkSession, raw_dir: str, bronze_dir: str, tables=TRACE_TABLES) -> DataFrame:
