@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators.cost import PRICE_POINTS_BODY
+from fleetcost.operators.hourly import TYPED_PIECES_CTE
 from fleetcost.operators.model import EXCLUSION_REPORT_SQL, FLEET_SQL, FLEET_UTILIZATION_SQL
 
 HOURS_PER_YEAR = 8760
@@ -413,3 +414,34 @@ SELECT be.gpu_type, CAST(be.gpus AS BIGINT) AS gpus, be.utilization AS fleet_uti
        ex.excluded_share
 FROM be LEFT JOIN ex ON ex.gpu_type = be.gpu_type
 """
+
+_GROUP_PARAMS_SQL = ", ".join(_param_sql(p, "s.gpu_type") for p in PARAMETERS)
+
+BREAKEVEN_BY_WORKLOAD_SQL = TYPED_PIECES_CTE + """,
+g0 AS (SELECT gpu_type, workload_class, hour, sum(allocated_gpu_hours) AS a, sum(used_gpu_hours) AS u
+       FROM typed WHERE gpu_type IS NOT NULL GROUP BY 1, 2, 3),
+grid_hours AS (SELECT unnest(range(0, (SELECT max(hour) FROM typed) + 1)) AS hour),
+grp AS (SELECT DISTINCT gpu_type, workload_class FROM g0),
+dense AS (SELECT g.gpu_type, g.workload_class, h.hour, coalesce(x.a, 0.0) AS a, coalesce(x.u, 0.0) AS u
+          FROM grp g CROSS JOIN grid_hours h
+          LEFT JOIN g0 x ON x.gpu_type = g.gpu_type AND x.workload_class = g.workload_class AND x.hour = h.hour),
+sized AS (SELECT gpu_type, workload_class, CAST(ceil(quantile_cont(a, 0.9)) AS BIGINT) AS n,
+                 sum(u) AS used, count(*) AS n_hours FROM dense GROUP BY 1, 2),
+pp AS (SELECT s.*, """ + _GROUP_PARAMS_SQL + """ FROM sized s WHERE s.n > 0),
+calc AS (SELECT *, ceil(n / gpus_per_node) AS nodes, used / (n * n_hours) AS util FROM pp WHERE capex_krw IS NOT NULL),
+tm AS (SELECT *, nodes * capex_krw AS e,
+              (n * gpu_tdp_kw * (idle_power_ratio + (1 - idle_power_ratio) * util) + nodes * node_overhead_kw)
+                * 8760 * electricity_price_krw_per_kwh AS pw FROM calc),
+tco AS (SELECT *, e * (1 - residual_value_ratio) / years + pw + pw * (pue - 1) + e * maintenance_rate_annual
+                  + n / gpus_per_engineer * engineer_cost_annual_krw
+                  + 12 * rack_space_krw_per_month * ceil(nodes / nodes_per_rack) + e * network_capex_ratio / years
+                  AS annual_tco_krw FROM tm),
+""" + PRICE_POINTS_BODY + """,
+od AS (SELECT gpu_type, arg_max(krw_per_gpu_hour, valid_from) AS p FROM points
+       WHERE plan = 'on_demand' AND region = 'kr-1' AND valid_from <= TIMESTAMPTZ '2026-05-10 00:00:00+00'
+       GROUP BY gpu_type)
+SELECT t.gpu_type, t.workload_class, t.n AS gpus, t.util AS utilization, t.annual_tco_krw,
+       t.annual_tco_krw / (od.p * 8760 * t.n) AS breakeven_utilization,
+       CASE WHEN t.util > t.annual_tco_krw / (od.p * 8760 * t.n) THEN 'own' ELSE 'rent' END AS verdict
+FROM tco t JOIN od ON od.gpu_type = t.gpu_type
+"""
