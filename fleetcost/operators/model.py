@@ -15,7 +15,7 @@ from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators import hourly as H
 from fleetcost.operators.hourly import PIECES_CTE, TYPED_PIECES_CTE
-from fleetcost.operators.usage import CLOSED_CTE, TASK_KEY, USAGE_BASE_SQL, WORKER_KEY, closed_usage, job_users
+from fleetcost.operators.usage import CLOSED_CTE, TASK_KEY, USAGE_BASE_SQL, WORKLOAD_CLASS_SQL_EXPR, WORKER_KEY, closed_usage, job_users
 from fleetcost.sources.schemas import PERCENT_COLUMNS
 
 
@@ -84,6 +84,28 @@ def dim_gpu_type(machines: DataFrame, tasks: DataFrame, mapping: DataFrame, quot
     )
 
 
+def dim_workload(tasks: DataFrame) -> DataFrame:
+    """Workload-class dimension: each class with the roles that fall in it.
+
+    One row per class seen in the tasks: the sorted distinct roles (NULL
+    roles left out), the task rows and planned instances it holds, and
+    whether it must avoid interruptible capacity (gang-scheduled distributed
+    training loses every worker on one interruption; interactive work cannot
+    be retried).
+    """
+    c = tasks.select(
+        M.workload_class(F.col("task_name"), F.col("inst_num")).alias("workload_class"), "task_name", "inst_num"
+    )
+    g = c.groupBy("workload_class").agg(
+        F.array_sort(F.collect_set("task_name")).alias("roles"),
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum("inst_num").alias("planned_instances"),
+    )
+    return g.withColumn(
+        "interruption_sensitive", F.col("workload_class").isin("distributed_training", "interactive")
+    )
+
+
 def dim_machine(machines: DataFrame, instances: DataFrame) -> DataFrame:
     """Each machine named in the inventory or the runs, once."""
     spec = machines.where(F.col("machine").isNotNull()).groupBy("machine").agg(
@@ -381,3 +403,11 @@ SELECT coalesce(s.machine, m.machine) AS machine, coalesce(s.hour, m.hour) AS ho
        s.sensor_used_gpu_hours - m.machine_gpu_pct / 100 * m.covered / 3600 AS diff
 FROM sensor s FULL OUTER JOIN mach m ON s.machine = m.machine AND s.hour = m.hour
 """
+
+DIM_WORKLOAD_SQL = f"""
+SELECT workload_class, list_sort(list_distinct(list(task_name) FILTER (WHERE task_name IS NOT NULL))) AS roles,
+       count(*)::BIGINT AS tasks, sum(inst_num) AS planned_instances,
+       workload_class IN ('distributed_training', 'interactive') AS interruption_sensitive
+FROM (SELECT {WORKLOAD_CLASS_SQL_EXPR} AS workload_class, task_name, inst_num FROM gpu_tasks)
+GROUP BY workload_class
+"""

@@ -89,6 +89,34 @@ def gate_orphan_tasks(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     return gate_row(orphans.agg(F.count(F.lit(1)).alias("_n")), "gate_orphan_tasks", F.col("_n"), 0.0, "fail")
 
 
+def gate_not_null(df: DataFrame, table: str, column: str, threshold: float = 0.0) -> DataFrame:
+    """Data-contract check: percent of rows where ``column`` is NULL (fails above threshold)."""
+    r = df.agg(F.try_divide(F.lit(100.0) * F.count_if(F.col(column).isNull()), F.count(F.lit(1))).alias("_pct"))
+    return gate_row(r, f"not_null:{table}.{column}", F.coalesce(F.col("_pct"), F.lit(0.0)), threshold, "fail")
+
+
+def gate_unique_key(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Data-contract check: rows beyond the first per key (fails on any).
+
+    Counted as rows minus distinct keys: a partial aggregate per key, so a
+    repeated key never gathers its rows in one place.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    r = per_key.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("_extra"))
+    return gate_row(r, f"unique:{table}({','.join(keys)})", F.col("_extra"), 0.0, "fail")
+
+
+def contract_gates(tables: dict[str, DataFrame], contract: dict[str, dict]) -> list[DataFrame]:
+    """Gates for a data contract ``{table: {"not_null": [...], "unique": [[...], ...]}}``."""
+    gates = []
+    for table, rules in contract.items():
+        for col in rules.get("not_null", []):
+            gates.append(gate_not_null(tables[table], table, col))
+        for keys in rules.get("unique", []):
+            gates.append(gate_unique_key(tables[table], table, list(keys)))
+    return gates
+
+
 def union_gates(gates: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, gates)
 

@@ -77,6 +77,10 @@ def dim_gpu_type(spark: SparkSession, folder: str) -> DataFrame:
     return MD.dim_gpu_type(t.machine_specs, t.gpu_tasks, t.gpu_mapping, t.price_quotes)
 
 
+def dim_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.dim_workload(Tables(spark, folder).gpu_tasks)
+
+
 def dim_machine(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return MD.dim_machine(t.machine_specs, t.gpu_instances)

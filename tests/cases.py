@@ -53,6 +53,7 @@ CASES = {
     "spot_price_hourly": (cost_jobs.spot_price_hourly, C.SPOT_PRICE_HOURLY_SQL),
     "cost_showback_report": (publish_jobs.cost_showback_report, C.COST_SHOWBACK_SQL),
     "dim_machine": (cost_jobs.dim_machine, MD.DIM_MACHINE_SQL),
+    "dim_workload": (cost_jobs.dim_workload, MD.DIM_WORKLOAD_SQL),
     "dim_gpu_type": (cost_jobs.dim_gpu_type, MD.DIM_GPU_TYPE_SQL),
     "map_gpu_generation": (cost_jobs.map_gpu_generation, MD.MAP_GPU_GENERATION_SQL),
     "fleet_utilization": (cost_jobs.fleet_utilization, MD.FLEET_UTILIZATION_SQL),
