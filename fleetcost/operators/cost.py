@@ -241,7 +241,11 @@ points AS (SELECT gpu_type, region, plan, valid_from,
            FROM w WHERE rn = 1)
 """
 
-PRICE_POINTS_SQL = "WITH " + PRICE_POINTS_BODY + "SELECT * FROM points"
+PRICE_POINTS_SQL = "WITH " + PRICE_POINTS_BODY + """
+SELECT gpu_type, region, plan, valid_from AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to,
+       usd_per_gpu_hour, krw_per_gpu_hour, collected_at AT TIME ZONE 'UTC' AS collected_at, source
+FROM points
+"""
 
 PRICED_CTE = TYPED_PIECES_CTE + "," + PRICE_POINTS_BODY + f""",
 od AS (SELECT * FROM points WHERE region = 'kr-1' AND plan = 'on_demand'),

@@ -231,7 +231,7 @@ def demand_forecast_backtest(spark: SparkSession, folder: str, out: str | None =
 
 # The whole trace span (days 0 to 68) backfilled.
 HOURLY_USAGE_BACKFILL_SQL = "WITH h AS (" + HOURLY_USAGE_SQL + """)
-SELECT TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_hours(hour) AS hour,
+SELECT TIMESTAMP '2026-03-02 00:00:00' + to_hours(hour) AS hour,
        CAST(DATE '2026-03-02' + CAST(floor(hour / 24) AS INTEGER) AS DATE) AS day,
        job_name, task_name, worker_name, allocated_gpu_hours, used_gpu_hours
 FROM h WHERE hour >= 0 AND hour < 69 * 24

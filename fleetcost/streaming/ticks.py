@@ -284,13 +284,13 @@ pt AS (SELECT t.tick_id, t.ts, t.team, t."user", t.job_name, t.gpu_type, t.regio
 """
 
 STREAM_TICKS_TO_BRONZE_SQL = """
-SELECT tick_id, ts, team, "user", job_name, gpu_type, region, gpu_seconds,
+SELECT tick_id, ts AT TIME ZONE 'UTC' AS ts, team, "user", job_name, gpu_type, region, gpu_seconds,
        CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
 FROM (SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY ts) AS rn FROM usage_ticks) WHERE rn = 1
 """
 
 STREAM_BURN_RATE_SQL = PRICED_TICKS_BODY + """
-SELECT team, to_timestamp(floor(epoch(ts) / 60) * 60) AS window_start, sum(gpu_seconds) AS gpu_seconds,
+SELECT team, to_timestamp(floor(epoch(ts) / 60) * 60) AT TIME ZONE 'UTC' AS window_start, sum(gpu_seconds) AS gpu_seconds,
        sum(gpu_seconds / 3600.0 * usd_per_gpu_hour) AS spend_usd
 FROM pt GROUP BY 1, 2
 """
@@ -301,6 +301,7 @@ x AS (SELECT pt.team, pt.tick_id, pt.ts, CAST(pt.ts AT TIME ZONE 'UTC' AS DATE)
       FROM pt JOIN team_budgets b ON b.team = pt.team),
 r AS (SELECT *, sum(s) OVER (PARTITION BY team, day ORDER BY ts, tick_id ROWS UNBOUNDED PRECEDING) AS run,
              sum(s) OVER (PARTITION BY team, day) AS total FROM x)
-SELECT team, day, daily_budget, max(total) AS spend_usd, min(ts) FILTER (WHERE run > daily_budget) AS first_exceeded_at
+SELECT team, day, daily_budget, max(total) AS spend_usd,
+       min(ts) FILTER (WHERE run > daily_budget) AT TIME ZONE 'UTC' AS first_exceeded_at
 FROM r GROUP BY team, day, daily_budget HAVING max(total) > daily_budget
 """
