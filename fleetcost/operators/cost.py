@@ -229,6 +229,7 @@ TRACE_ORIGIN_SQL = "TIMESTAMPTZ '2026-03-02 00:00:00+00'"
 PRICE_POINTS_BODY = """
 fx AS (SELECT max(value) AS usd_krw FROM tco_assumptions WHERE parameter = 'usd_krw' AND gpu_type IS NULL),
 q AS (SELECT upper(trim(p.gpu_type)) AS gpu_type, p.region, p.plan, p.valid_from, p.collected_at, p.source, p.price,
+             p.currency,
              CASE WHEN p.currency = 'KRW' THEN p.price / p.gpus_per_instance / fx.usd_krw
                   ELSE p.price / p.gpus_per_instance END AS usd,
              fx.usd_krw
@@ -237,7 +238,7 @@ w AS (SELECT *, row_number() OVER (PARTITION BY gpu_type, region, plan, valid_fr
                                    ORDER BY collected_at DESC, price ASC) AS rn FROM q),
 points AS (SELECT gpu_type, region, plan, valid_from,
                   lead(valid_from) OVER (PARTITION BY gpu_type, region, plan ORDER BY valid_from) AS valid_to,
-                  usd AS usd_per_gpu_hour, usd * usd_krw AS krw_per_gpu_hour, collected_at, source
+                  usd AS usd_per_gpu_hour, usd * usd_krw AS krw_per_gpu_hour, collected_at, source, currency
            FROM w WHERE rn = 1)
 """
 

@@ -445,3 +445,46 @@ SELECT t.gpu_type, t.workload_class, t.n AS gpus, t.util AS utilization, t.annua
        CASE WHEN t.util > t.annual_tco_krw / (od.p * 8760 * t.n) THEN 'own' ELSE 'rent' END AS verdict
 FROM tco t JOIN od ON od.gpu_type = t.gpu_type
 """
+
+
+def _scaled_sql(name: str) -> str:
+    """A parameter's scenario value: scaled when it is the swept one, clamped."""
+    v = f"({name} * f.factor)"
+    if name == "pue":
+        v = f"greatest({v}, 1.0)"
+    else:
+        v = f"CASE WHEN sw.unit = 'ratio' THEN least({v}, 1.0) ELSE {v} END"
+    return f"CASE WHEN sw.parameter = '{name}' THEN {v} ELSE {name} END AS {name}"
+
+
+SENSITIVITY_SWEEP_SQL = TCO_BODY + """,
+resolved AS (SELECT t.gpu_type, a.parameter,
+                    coalesce(ow.unit, gl.unit) AS unit,
+                    coalesce(ow.sensitivity OR ow.confidence = 'low', gl.sensitivity OR gl.confidence = 'low') AS swept
+             FROM be t CROSS JOIN (SELECT DISTINCT parameter FROM tco_assumptions) a
+             LEFT JOIN (SELECT DISTINCT * FROM tco_assumptions) ow ON ow.parameter = a.parameter AND ow.gpu_type = t.gpu_type
+             LEFT JOIN (SELECT DISTINCT * FROM tco_assumptions) gl ON gl.parameter = a.parameter AND gl.gpu_type IS NULL
+             WHERE ow.parameter IS NOT NULL OR gl.parameter IS NOT NULL),
+sw AS (SELECT gpu_type, parameter, unit FROM resolved WHERE swept),
+f AS (SELECT unnest([0.7, 0.85, 1.0, 1.15, 1.3]) AS factor),
+odc AS (SELECT gpu_type, arg_max(usd_per_gpu_hour, valid_from) AS usd, arg_max(krw_per_gpu_hour, valid_from) AS krw,
+               arg_max(currency, valid_from) AS currency FROM points
+        WHERE plan = 'on_demand' AND region = 'kr-1' AND valid_from <= TIMESTAMPTZ '2026-05-10 00:00:00+00'
+        GROUP BY gpu_type),
+sc AS (SELECT pr.gpu_type, pr.nodes, pr.gpus, pr.utilization, sw.parameter AS swept, f.factor, """ + ", ".join(
+    _scaled_sql(p) for p in PARAMETERS) + """
+       FROM pr JOIN sw ON sw.gpu_type = pr.gpu_type CROSS JOIN f),
+sc2 AS (SELECT sc.*, nodes * capex_krw AS e,
+               (gpus * gpu_tdp_kw * (idle_power_ratio + (1 - idle_power_ratio) * utilization) + nodes * node_overhead_kw)
+                 * 8760 * electricity_price_krw_per_kwh AS pw,
+               CASE WHEN odc.currency = 'KRW' THEN odc.krw ELSE odc.usd * sc.usd_krw END AS p
+        FROM sc JOIN odc ON odc.gpu_type = sc.gpu_type),
+sc3 AS (SELECT *, (e * (1 - residual_value_ratio) / years + pw + pw * (pue - 1) + e * maintenance_rate_annual
+                   + gpus / gpus_per_engineer * engineer_cost_annual_krw
+                   + 12 * rack_space_krw_per_month * ceil(nodes / nodes_per_rack) + e * network_capex_ratio / years)
+                  / (p * 8760 * gpus) AS bev FROM sc2)
+SELECT gpu_type, swept AS parameter, max(bev) FILTER (WHERE factor = 1.0) AS base_breakeven,
+       min(bev) AS min_breakeven, max(bev) AS max_breakeven,
+       count(DISTINCT utilization > bev) > 1 AS verdict_flips
+FROM sc3 GROUP BY gpu_type, swept
+"""

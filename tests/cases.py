@@ -86,6 +86,7 @@ CASES = {
     "breakeven_months": (procurement_jobs.breakeven_months, PR.BREAKEVEN_MONTHS_SQL),
     "rent_or_own_verdict": (procurement_jobs.rent_or_own_verdict, PR.RENT_OR_OWN_VERDICT_SQL),
     "breakeven_by_workload": (procurement_jobs.breakeven_by_workload, PR.BREAKEVEN_BY_WORKLOAD_SQL),
+    "sensitivity_sweep": (procurement_jobs.sensitivity_sweep, PR.SENSITIVITY_SWEEP_SQL),
     "sensor_crosscheck": (cost_jobs.sensor_crosscheck, MD.SENSOR_CROSSCHECK_SQL),
     "hourly_usage_backfill": (publish_jobs.hourly_usage_backfill, publish_jobs.HOURLY_USAGE_BACKFILL_SQL),
     "profile_raw_trace": (publish_jobs.profile_raw_trace, publish_jobs.PROFILE_RAW_TRACE_SQL),
