@@ -18,9 +18,6 @@ from fleetcost.functions import timeaxis as TA
 from fleetcost.operators.cost import PRICED_CTE
 from fleetcost.operators.hourly import TYPED_PIECES_CTE
 
-MODELS = ["naive", "seasonal_naive", "moving_average"]
-
-
 def _w(lo: int, hi: int):
     return Window.partitionBy("series_id").orderBy("hour").rangeBetween(lo, hi)
 

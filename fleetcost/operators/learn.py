@@ -61,7 +61,7 @@ def predict_runtime(instances: DataFrame, tasks: DataFrame, jobs: DataFrame,
     The model is a back-off of run-time medians from the finest group with
     enough training support (role, type, submitter, request, width) to the
     coarsest. A median minimises absolute error in log space too, which is
-    what predictions are judged by. The baseline (median per role and type,
+    what predictions are scored by. The baseline (median per role and type,
     else overall) is also scored on the last week of training, and whichever
     of the two does better there makes the predictions.
     """
@@ -110,13 +110,6 @@ def predict_runtime(instances: DataFrame, tasks: DataFrame, jobs: DataFrame,
     return test.select("inst_name", "actual_hours", pred.alias("predicted_hours"))
 
 
-def runtime_score(pred: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Median absolute log error of a prediction set and of a baseline set."""
-    def mad(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.median(F.abs(F.log(F.col("predicted_hours") / F.col("actual_hours")))).alias(name))
-    return mad(pred, "model_mad").crossJoin(F.broadcast(mad(baseline, "baseline_mad")))
-
-
 FEATURES = ["lag_1", "lag_24", "lag_168", "roll_mean_24", "roll_std_24", "hour_of_day", "day_of_week"]
 
 

@@ -21,9 +21,6 @@ from fleetcost.operators.model import FLEET_SQL, fleet_gpus
 from fleetcost.operators.usage import GPU_WASTE_SUMMARY_SQL, OVERUSE_RATE_SQL
 from fleetcost.operators.profile import SENSOR_COVERAGE_SQL
 
-GATE_COLUMNS = ["check", "observed", "threshold", "severity", "passed"]
-
-
 def gate_row(one_row: DataFrame, check: str, observed: Column, threshold: float | None, severity: str) -> DataFrame:
     obs = observed.cast("double")
     if threshold is None:
@@ -90,13 +87,13 @@ def gate_orphan_tasks(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def gate_not_null(df: DataFrame, table: str, column: str, threshold: float = 0.0) -> DataFrame:
-    """Data-contract check: percent of rows where ``column`` is NULL (fails above threshold)."""
+    """Data rule: percent of rows where ``column`` is NULL (fails above threshold)."""
     r = df.agg(F.try_divide(F.lit(100.0) * F.count_if(F.col(column).isNull()), F.count(F.lit(1))).alias("_pct"))
     return gate_row(r, f"not_null:{table}.{column}", F.coalesce(F.col("_pct"), F.lit(0.0)), threshold, "fail")
 
 
 def gate_unique_key(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Data-contract check: rows beyond the first per key (fails on any).
+    """Data rule: rows beyond the first per key (fails on any).
 
     Counted as rows minus distinct keys: a partial aggregate per key, so a
     repeated key never gathers its rows in one place.
@@ -106,13 +103,13 @@ def gate_unique_key(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     return gate_row(r, f"unique:{table}({','.join(keys)})", F.col("_extra"), 0.0, "fail")
 
 
-def contract_gates(tables: dict[str, DataFrame], contract: dict[str, dict]) -> list[DataFrame]:
-    """Gates for a data contract ``{table: {"not_null": [...], "unique": [[...], ...]}}``."""
+def rule_gates(tables: dict[str, DataFrame], rules: dict[str, dict]) -> list[DataFrame]:
+    """Gates for data rules ``{table: {"not_null": [...], "unique": [[...], ...]}}``."""
     gates = []
-    for table, rules in contract.items():
-        for col in rules.get("not_null", []):
+    for table, rule in rules.items():
+        for col in rule.get("not_null", []):
             gates.append(gate_not_null(tables[table], table, col))
-        for keys in rules.get("unique", []):
+        for keys in rule.get("unique", []):
             gates.append(gate_unique_key(tables[table], table, list(keys)))
     return gates
 

@@ -182,20 +182,20 @@ def hourly_usage_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate_run(spark: SparkSession, folder: str, out: str | None = None,
                      as_of: _dt.datetime = PQ.DEFAULT_AS_OF, raise_on_failure: bool = False,
-                     contract: dict | None = None) -> DataFrame:
+                     rules: dict | None = None) -> DataFrame:
     """Evaluate every gate, record the results, and publish only if clean.
 
     The gate rows are always written first. When a fail-severity gate
     trips, no trace table is published; with ``raise_on_failure`` the run
     then ends in :class:`GateFailure`. Otherwise the checked trace tables are
-    published under ``out/published``. An optional data ``contract`` adds
-    not-null and unique-key gates (see ``quality.contract_gates``).
+    published under ``out/published``. Optional data ``rules`` add not-null
+    and unique-key gates (see ``quality.rule_gates``).
     """
     out = _out(spark, "quality_gate_run", out)
     checks = PQ.all_gates(spark, folder, as_of)
-    if contract:
+    if rules:
         t = Tables(spark, folder)
-        checks = Q.union_gates([checks, *Q.contract_gates({n: t[n] for n in contract}, contract)])
+        checks = Q.union_gates([checks, *Q.rule_gates({n: t[n] for n in rules}, rules)])
     gates = _stage(checks, os.path.join(out, "gates"))
     tripped = gates.where((F.col("severity") == "fail") & ~F.col("passed")).select("check").collect()
     if tripped:

@@ -149,14 +149,14 @@ def test_gate_boundary_passes(spark):
     assert gate_row(none, "g", F.col("x"), 35.0, "warn").collect()[0]["passed"] is False
 
 
-def test_contract_gates(spark, sf001, scratch):
+def test_rule_gates(spark, sf001, scratch):
     # Promised: price quotes always carry these columns; the mapping's first column is unique.
-    contract = {
+    rules = {
         "price_quotes": {"not_null": ["gpu_type", "collected_at"]},
         "gpu_mapping": {"unique": [["gpu_type"]]},
         "gpu_instances": {"not_null": ["end_time"], "unique": [["inst_name"]]},
     }
-    g = {r["check"]: r for r in publish.quality_gate_run(spark, sf001, out=scratch, contract=contract).collect()}
+    g = {r["check"]: r for r in publish.quality_gate_run(spark, sf001, out=scratch, rules=rules).collect()}
     assert g["not_null:price_quotes.gpu_type"]["passed"] and g["unique:gpu_mapping(gpu_type)"]["passed"]
     assert not g["not_null:gpu_instances.end_time"]["passed"]
     inst = spark.read.parquet(os.path.join(sf001, "gpu_instances.parquet"))

@@ -8,7 +8,7 @@ from fleetcost.operators import usage as U
 from tests.rows import frame, usage_tables
 
 
-def test_contract_example_split(spark):
+def test_documented_example_split(spark):
     s, i, t = usage_tables(spark, [("j", "worker", "w", 1800.0, 9000.0, 50.0, 25.0, 2.0, "T4")])
     rows = {r["hour"]: r for r in H.hourly_usage(U.usage_base(s, i, t)).collect()}
     assert sorted(rows) == [0, 1, 2]
