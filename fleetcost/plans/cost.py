@@ -49,63 +49,79 @@ class TraceContext:
 
 
 def price_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned price points: one USD and KRW price per GPU-hour per
+    (type, region, plan, valid_from), with the end of its validity."""
     return TraceContext(spark, folder).points()
 
 
 def attach_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly usage pieces per worker, priced at the on-demand kr-1 price of their own GPU type in force at the hour."""
     return TraceContext(spark, folder).priced()
 
 
 def waste_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Money spent on allocated but unused GPU-hours per GPU type, with the hours no price covers."""
     return C.waste_cost(TraceContext(spark, folder).priced_by("gpu_type"))
 
 
 def effective_unit_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What one used GPU-hour really cost per GPU type: allocation cost over
+    used hours, for types with at least 10 used hours."""
     return C.effective_unit_cost(TraceContext(spark, folder).priced_by("gpu_type"))
 
 
 def job_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Job cost fact: allocated and used GPU-hours, cost, waste cost and priced share per job."""
     return C.job_cost(TraceContext(spark, folder).priced_by("job_name", "gpu_type"))
 
 
 def spot_price_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly spot price per (type, region), carried forward between quotes: the price series to forecast."""
     return C.spot_price_hourly(TraceContext(spark, folder).points())
 
 
 def dim_gpu_type(spark: SparkSession, folder: str) -> DataFrame:
+    """GPU type dimension: fleet size, current equivalent part and price availability for every type seen."""
     t = Tables(spark, folder)
     return MD.dim_gpu_type(t.machine_specs, t.gpu_tasks, t.gpu_mapping, t.price_quotes)
 
 
 def dim_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Workload-class dimension: roles per class, task rows, planned instances and interruption sensitivity."""
     return MD.dim_workload(Tables(spark, folder).gpu_tasks)
 
 
 def dim_machine(spark: SparkSession, folder: str) -> DataFrame:
+    """Machine dimension: each machine once, with capacities and whether inventory and trace agree on it."""
     t = Tables(spark, folder)
     return MD.dim_machine(t.machine_specs, t.gpu_instances)
 
 
 def map_gpu_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed GPU-hours per trace type restated in a current part by its performance factor."""
     ctx = TraceContext(spark, folder)
     return MD.map_gpu_generation(ctx.base(), ctx.t.gpu_mapping)
 
 
 def sensor_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and hour, GPU use from worker sensors beside the machine's own GPU reading."""
     ctx = TraceContext(spark, folder)
     return MD.sensor_crosscheck(ctx.base(), ctx.t.machine_metrics)
 
 
 def fleet_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Used GPU-hours over owned GPU capacity per hour and GPU type, idle hours included."""
     return TraceContext(spark, folder).fleet_util()
 
 
 def waste_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Waste per user, workload class, GPU type, day and in total, in one grouping-sets pass."""
     ctx = TraceContext(spark, folder)
     return MD.waste_rollup(ctx.usage("job_name", "workload_class", "gpu_type"), ctx.t.gpu_jobs)
 
 
 def exclusion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per GPU type, the allocation the censored-run exclusion removes and the sensor coverage of its workers."""
     ctx = TraceContext(spark, folder)
     t = ctx.t
     return MD.exclusion_report(ctx.base(), t.gpu_instances, t.gpu_tasks, t.gpu_sensors)

@@ -19,23 +19,28 @@ def _breakeven(ctx: TraceContext) -> DataFrame:
 
 
 def onprem_tco(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual cost of owning each GPU type's fleet at its measured utilization, term by term."""
     return _tco(TraceContext(spark, folder))
 
 
 def breakeven_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilization above which owning a GPU type beats renting it on demand, and the verdict."""
     return _breakeven(TraceContext(spark, folder)).drop("_upfront", "capex_krw")
 
 
 def breakeven_months(spark: SparkSession, folder: str) -> DataFrame:
+    """First month when owning a GPU type has cost less in total than renting the same use."""
     return PR.breakeven_months(_breakeven(TraceContext(spark, folder)))
 
 
 def sensitivity_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Range of break-even utilization when each uncertain assumption is scaled, and whether the verdict flips."""
     ctx = TraceContext(spark, folder)
     return PR.sensitivity_sweep(ctx.fleet_util(), ctx.fleet(), ctx.t.tco_assumptions, ctx.points_detail())
 
 
 def rent_or_own_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Per GPU type: break-even, measured utilization, verdict, and the excluded share behind it."""
     ctx = TraceContext(spark, folder)
     be = _breakeven(ctx)
     t = ctx.t
@@ -49,11 +54,13 @@ def rent_or_own_verdict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def breakeven_by_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Break-even per GPU type and workload class, each class sized by its P90 hourly allocation."""
     ctx = TraceContext(spark, folder)
     usage = ctx.usage("gpu_type", "workload_class")
     return PR.breakeven_by_workload(usage, ctx.t.tco_assumptions, PR.on_demand_price(ctx.points()))
 
 
 def procurement_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheapest mix of committed, on-demand and spot GPUs per type for P90 demand."""
     ctx = TraceContext(spark, folder)
     return PR.procurement_mix(ctx.usage("gpu_type", "workload_class"), ctx.points(), _tco(ctx))

@@ -18,6 +18,7 @@ from fleetcost.streaming import ticks as S
 
 
 def stream_ticks_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the usage ticks into a day-partitioned Bronze table, each tick once."""
     root = job_dir(spark, "stream_ticks_to_bronze", fresh=True)
     out = os.path.join(root, "ticks")
     S.land_ticks(spark, table_path(folder, "usage_ticks"), out, os.path.join(root, "_checkpoint"))
@@ -30,6 +31,7 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_burn_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream per-team, per-minute spend from the usage ticks, each tick counted once."""
     root = job_dir(spark, "stream_burn_rate", fresh=True)
     S.run_burn_rate(spark, table_path(folder, "usage_ticks"), _points(spark, folder), root,
                     os.path.join(root, "_checkpoint"))
@@ -37,6 +39,7 @@ def stream_burn_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ticks and raise one alert per team and day when spend passes the budget."""
     root = job_dir(spark, "stream_budget_alerts", fresh=True)
     budgets = Tables(spark, folder).team_budgets
     S.run_budget_alerts(spark, table_path(folder, "usage_ticks"), _points(spark, folder),
