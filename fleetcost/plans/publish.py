@@ -129,7 +129,15 @@ def silver_trace_refresh(spark: SparkSession, folder: str, out: str | None = Non
 # -- backfill ------------------------------------------------------------------
 
 def hourly_fact(base: DataFrame, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
-    """Hourly usage rows whose hour starts on a day in [first_day, last_day]."""
+    """Hourly usage rows whose hour starts on a day in [first_day, last_day].
+
+    Runs are selected by overlap with the range (not by their start), before
+    the hour split, so runs outside the range are never exploded and the
+    time filter reaches the instance scan.
+    """
+    lo = ((first_day - TA.TRACE_ORIGIN_DATE).days) * TA.SECONDS_PER_DAY
+    hi = ((last_day - TA.TRACE_ORIGIN_DATE).days + 1) * TA.SECONDS_PER_DAY
+    base = base.where((F.col("end_time") > F.lit(float(lo))) & (F.col("start_time") < F.lit(float(hi))))
     h = H.hourly_usage(base)
     day = TA.hour_day(F.col("hour"))
     return h.where((day >= F.lit(first_day)) & (day <= F.lit(last_day))).select(
