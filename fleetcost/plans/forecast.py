@@ -93,3 +93,10 @@ def demand_forecast_gbt(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree forecast of the last two weeks of hourly demand, beside the seasonal naive forecast."""
     s = _series(spark, folder)
     return L.demand_forecast_gbt(FC.forecast_features(s), FC.forecast_seasonal_naive(s))
+
+
+def spot_price_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling-origin backtest of the three baselines on the hourly spot-price
+    series per (type, region), scored by WAPE with the adopted model marked."""
+    prices = C.spot_price_hourly(TraceContext(spark, folder).points())
+    return FC.backtest_summary(FC.rolling_backtest(prices))

@@ -86,3 +86,15 @@ def test_pinball_and_coverage(spark):
     assert pin[0.9]["pinball"] == pytest.approx((0.1 * 2 + 0.0) / 2)
     cov = FC.score_coverage(q).collect()[0]
     assert cov["n"] == 2 and cov["coverage"] == 1.0
+
+
+def test_spot_price_backtest_adopts_one_model_per_series(spark, sf001):
+    from fleetcost.plans import forecast as jobs
+    rows = jobs.spot_price_backtest(spark, sf001).collect()
+    assert rows
+    per_series = {}
+    for r in rows:
+        per_series.setdefault(r["series_id"], []).append(r)
+    for series, models in per_series.items():
+        assert sorted(m["model"] for m in models) == ["moving_average", "naive", "seasonal_naive"]
+        assert sum(m["adopted"] for m in models) == 1
