@@ -68,8 +68,8 @@ def role_distribution(tasks: DataFrame, k: int = 12) -> DataFrame:
 
 def gpu_request_range(tasks: DataFrame) -> DataFrame:
     return tasks.agg(
-        M.count_where(F.col("plan_gpu").isNull()).alias("n_null"),
-        M.count_where(F.col("plan_gpu") > 100).alias("n_multi_gpu"),
+        F.count_if(F.col("plan_gpu").isNull()).cast("long").alias("n_null"),
+        F.count_if(F.col("plan_gpu") > 100).cast("long").alias("n_multi_gpu"),
         F.count(F.lit(1)).alias("n_total"),
     )
 

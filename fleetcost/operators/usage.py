@@ -205,7 +205,7 @@ def overuse_rate(base: DataFrame) -> DataFrame:
     """Share of all joined rows whose reading exceeds the task's request."""
     return base.agg(
         F.count(F.lit(1)).alias("n"),
-        M.count_where(F.col("gpu_wrk_util") > F.col("plan_gpu")).alias("n_exceed"),
+        F.count_if(F.col("gpu_wrk_util") > F.col("plan_gpu")).cast("long").alias("n_exceed"),
     ).withColumn("exceed_pct", M.pct(F.col("n_exceed"), F.col("n")))
 
 

@@ -92,3 +92,18 @@ def test_salted_hot_keys_give_the_same_rows(spark, sf001):
     salted = U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks, hot_rows=20, rows_per_salt=7, salt=True)
     assert U.hot_task_keys(t.gpu_instances, 20, 7).count() > 0
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_empty_inputs(spark):
+    from fleetcost.operators import profile as P
+    empty_tasks = frame(spark, "gpu_tasks", [])
+    r = P.gpu_request_range(empty_tasks).collect()[0]
+    assert (r["n_null"], r["n_multi_gpu"], r["n_total"]) == (0, 0, 0)
+    d = P.duration_anomalies(frame(spark, "gpu_instances", [])).collect()[0]
+    assert (d["n_complete"], d["n_negative"], d["n_zero_length"]) == (0, None, None)
+    s, i, t = usage_tables(spark, [])
+    base = U.usage_base(s, i, t)
+    w = U.gpu_waste_summary(base).collect()[0]
+    assert w["n"] == 0 and w["allocated_gpu_hours"] is None and w["waste_ratio"] is None
+    o = U.overuse_rate(base).collect()[0]
+    assert (o["n"], o["n_exceed"], o["exceed_pct"]) == (0, 0, None)
