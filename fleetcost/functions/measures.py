@@ -23,6 +23,17 @@ def pct(num: Column, den: Column) -> Column:
     return safe_div(F.lit(100.0) * num.cast("double"), den.cast("double"))
 
 
+def with_total(df, col: str, name: str):
+    """Attach the grand total of ``col`` to every row of ``df``.
+
+    The total is a one-row tree aggregate broadcast back to the rows, so the
+    rows stay where they are (an unpartitioned window would pull them all
+    into one task).
+    """
+    total = df.agg(F.sum(col).alias(name))
+    return df.crossJoin(F.broadcast(total))
+
+
 def count_where(cond: Column) -> Column:
     """Conditional count that stays NULL on empty input, as a sum of CASE."""
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")

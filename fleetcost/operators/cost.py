@@ -177,7 +177,8 @@ def cost_showback(priced: DataFrame, jobs: DataFrame) -> DataFrame:
     """Cost and waste cost per (user, workload class), with share and rank.
 
     Users come from the job table (smallest non-NULL user per job). The
-    grand total and the dense rank run over the grouped rows only.
+    grand total is a broadcast one-row aggregate; the dense rank runs over
+    the grouped rows only.
     """
     rows = priced.join(job_users(jobs), "job_name", "left")
     g = rows.groupBy("user", "workload_class").agg(
@@ -186,11 +187,13 @@ def cost_showback(priced: DataFrame, jobs: DataFrame) -> DataFrame:
         F.sum(_priced(F.col("allocated_gpu_hours") * F.col("price_per_gpu_hour"))).alias("cost"),
         F.sum(_priced((F.col("allocated_gpu_hours") - F.col("used_gpu_hours")) * F.col("price_per_gpu_hour"))).alias("waste_cost"),
     )
-    total = F.sum("cost").over(Window.partitionBy())
+    g = M.with_total(g, "cost", "_total")
+    # Dense rank needs one global order; it runs over one row per
+    # (user, workload class), never over usage rows.
     rank = F.dense_rank().over(Window.partitionBy().orderBy(F.col("cost").desc_nulls_last()))
     return g.select(
         "user", "workload_class", "allocated_gpu_hours", "used_gpu_hours", "cost", "waste_cost",
-        M.safe_div(F.col("cost"), total).alias("share"), rank.cast("int").alias("cost_rank"),
+        M.safe_div(F.col("cost"), F.col("_total")).alias("share"), rank.cast("int").alias("cost_rank"),
     )
 
 

@@ -2,7 +2,7 @@
 
 Every operator here is a global or grouped aggregate with a partial
 (map-side) phase, so the shuffle carries one row per group per task. Grand
-totals for shares are computed over grouped rows only. Top-k cuts use a sort
+totals for shares are one-row aggregates broadcast back to the grouped rows. Top-k cuts use a sort
 with a limit, which Spark plans as a per-partition top-k and a final merge.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
@@ -52,9 +52,8 @@ def duration_anomalies(instances: DataFrame) -> DataFrame:
 
 def _top_groups(df: DataFrame, key: str, k: int) -> DataFrame:
     """The k largest groups of ``key`` with their share of all rows."""
-    g = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    ranked = g.withColumn("pct", F.lit(100.0) * F.col("n") / total)
+    g = M.with_total(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")), "n", "_total")
+    ranked = g.withColumn("pct", F.lit(100.0) * F.col("n") / F.col("_total"))
     return ranked.orderBy(F.col("n").desc(), F.col(key).asc_nulls_last()).limit(k).select(key, "n", "pct")
 
 
@@ -88,8 +87,8 @@ def tag_fill_rates(group_tags: DataFrame) -> DataFrame:
 
 def workload_tag_distribution(group_tags: DataFrame) -> DataFrame:
     g = group_tags.where(F.col("workload").isNotNull()).groupBy("workload").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return g.select("workload", "n", (F.lit(100.0) * F.col("n") / total).alias("pct_of_filled"))
+    g = M.with_total(g, "n", "_total")
+    return g.select("workload", "n", (F.lit(100.0) * F.col("n") / F.col("_total")).alias("pct_of_filled"))
 
 
 def round_half_away(x: Column) -> Column:

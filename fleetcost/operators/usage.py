@@ -179,14 +179,13 @@ def waste_by_gpu_type(base: DataFrame) -> DataFrame:
 def waste_by_status(base: DataFrame) -> DataFrame:
     """Allocation, its share of the total and waste per task status.
 
-    The share uses a grand total over the already-grouped rows, so the
-    unpartitioned window sees one row per status, never raw rows.
+    The share's grand total is a one-row aggregate of the grouped rows,
+    broadcast back to them.
     """
-    g = _grouped_waste(base, F.col("status"), "status")
-    total = F.sum("allocated_gpu_hours").over(Window.partitionBy())
+    g = M.with_total(_grouped_waste(base, F.col("status"), "status"), "allocated_gpu_hours", "_total")
     return g.select(
         "status", "n", "allocated_gpu_hours",
-        M.safe_div(F.lit(100.0) * F.col("allocated_gpu_hours"), total).alias("pct_of_allocated"),
+        M.safe_div(F.lit(100.0) * F.col("allocated_gpu_hours"), F.col("_total")).alias("pct_of_allocated"),
         "waste_ratio",
     )
 
