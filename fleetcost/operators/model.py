@@ -21,9 +21,17 @@ from fleetcost.sources.schemas import PERCENT_COLUMNS
 
 # -- Silver ------------------------------------------------------------------
 
-def stamp_lineage(df: DataFrame, source: str, ingested_at: Column) -> DataFrame:
-    """Add the source table name and the run's ingestion time to every row."""
-    return df.withColumns({"source_table": F.lit(source), "ingested_at": ingested_at})
+def stamp_lineage(df: DataFrame, source: str, ingested_at: Column, with_file: bool = False) -> DataFrame:
+    """Add the source table name and the run's ingestion time to every row.
+
+    With ``with_file`` the path of the file each row was read from is added
+    too (``df`` must then be a file scan, whose hidden ``_metadata`` column
+    carries the path).
+    """
+    cols = {"source_table": F.lit(source), "ingested_at": ingested_at}
+    if with_file:
+        cols["source_file"] = F.col("_metadata.file_path")
+    return df.withColumns(cols)
 
 
 def normalize_trace(df: DataFrame) -> DataFrame:

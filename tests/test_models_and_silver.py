@@ -102,3 +102,11 @@ def test_procurement_mix_matches_brute_force(spark, sf001):
         assert got["p90_gpus"] == p90
         assert got["total_cost_krw"] == pytest.approx(best[0], rel=1e-9)
         assert (got["base_gpus"], got["commitment"]) == (best[1], best[2])
+
+
+def test_lineage_with_source_file(spark, sf001):
+    from fleetcost.operators.model import stamp_lineage
+    df = spark.read.parquet(os.path.join(sf001, "machine_specs.parquet"))
+    out = stamp_lineage(df, "machine_specs", F.current_timestamp(), with_file=True)
+    files = {r["source_file"] for r in out.select("source_file").distinct().collect()}
+    assert len(files) == 1 and next(iter(files)).endswith("machine_specs.parquet")
