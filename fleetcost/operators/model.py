@@ -15,7 +15,10 @@ from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators import hourly as H
 from fleetcost.operators.hourly import PIECES_CTE, TYPED_PIECES_CTE
-from fleetcost.operators.usage import CLOSED_CTE, TASK_KEY, USAGE_BASE_SQL, WORKLOAD_CLASS_SQL_EXPR, WORKER_KEY, closed_usage, job_users
+from fleetcost.operators.usage import (
+    CLOSED_CTE, HOT_KEY_ROWS, ROWS_PER_SALT, TASK_KEY, USAGE_BASE_SQL, WORKER_KEY, WORKLOAD_CLASS_SQL_EXPR,
+    closed_usage, job_users, task_join,
+)
 from fleetcost.sources.schemas import PERCENT_COLUMNS
 
 
@@ -218,9 +221,15 @@ def waste_rollup(typed_usage: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def exclusion_report(base: DataFrame, instances: DataFrame, tasks: DataFrame, sensors: DataFrame) -> DataFrame:
+def exclusion_report(base: DataFrame, instances: DataFrame, tasks: DataFrame, sensors: DataFrame,
+                     salt: bool | None = None, hot_rows: int = HOT_KEY_ROWS,
+                     rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Per GPU type: allocation removed by the censored exclusion, and sensor
-    coverage of the workers, flagging types that lose over half."""
+    coverage of the workers, flagging types that lose over half.
+
+    Worker keys meet their task's type on (job, task), where a sweep job is a
+    hot key; that join is salted like the usage join (see ``task_join``).
+    """
     horizon = instances.agg(F.max("end_time").alias("_horizon"))
     seconds = F.coalesce(F.col("end_time"), F.col("_horizon")) - F.col("start_time")
     ext = base.crossJoin(F.broadcast(horizon)).withColumn("seconds", seconds).where(F.col("seconds") >= 0)
@@ -234,7 +243,9 @@ def exclusion_report(base: DataFrame, instances: DataFrame, tasks: DataFrame, se
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in WORKER_KEY])
     ikeys = instances.where(complete).select(*WORKER_KEY).distinct()
     task_types = tasks.select(*TASK_KEY, M.label_null(F.col("gpu_type")).alias("gpu_type")).distinct()
-    typed_keys = ikeys.join(task_types, TASK_KEY).select(*WORKER_KEY, "gpu_type")
+    typed_keys = task_join(ikeys, task_types, instances, salt, hot_rows, rows_per_salt).select(
+        *WORKER_KEY, "gpu_type"
+    )
     skeys = sensors.where(complete).select(*WORKER_KEY).distinct().withColumn("_s", F.lit(1))
     cov = typed_keys.join(skeys, WORKER_KEY, "left").groupBy("gpu_type").agg(
         F.count(F.lit(1)).alias("instance_keys"), F.count("_s").alias("covered_keys")

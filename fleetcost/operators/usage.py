@@ -81,19 +81,32 @@ def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_r
     t = tasks.where(F.col("plan_gpu") > 0).select(
         *TASK_KEY, "plan_gpu", "plan_cpu", "gpu_type", "status", "inst_num"
     )
+    runs = s.join(i, WORKER_KEY, "inner")
+    return _usage_columns(task_join(runs, t, instances, salt, hot_rows, rows_per_salt))
+
+
+def task_join(runs: DataFrame, task_side: DataFrame, instances: DataFrame, salt: bool | None = None,
+              hot_rows: int = HOT_KEY_ROWS, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Inner join of worker-keyed rows to task-keyed rows on (job, task).
+
+    With ``salt`` (by default: when ``instances`` is planned at
+    ``SALT_FROM_BYTES`` or more) task keys holding more than ``hot_rows``
+    runs are spread over salts: each worker row takes a salt from a hash of
+    its worker name, and the task rows of a hot key are repeated once per
+    salt. Other keys keep salt 0 and join as usual.
+    """
     if salt is None:
         salt = planned_bytes(instances) >= SALT_FROM_BYTES
     if not salt:
-        return _usage_columns(s.join(i, WORKER_KEY, "inner").join(t, TASK_KEY, "inner"))
+        return runs.join(task_side, TASK_KEY, "inner")
     hot = F.broadcast(hot_task_keys(instances, hot_rows, rows_per_salt))
-    runs = s.join(i, WORKER_KEY, "inner").join(hot, TASK_KEY, "left")
-    runs = runs.withColumn(
+    left = runs.join(hot, TASK_KEY, "left").withColumn(
         "_salt", F.coalesce(F.pmod(F.xxhash64("worker_name"), F.col("_salts")).cast("int"), F.lit(0))
     ).drop("_salts")
-    salted_tasks = t.join(hot, TASK_KEY, "left").withColumn(
+    right = task_side.join(hot, TASK_KEY, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
     ).drop("_salts")
-    return _usage_columns(runs.join(salted_tasks, [*TASK_KEY, "_salt"], "inner"))
+    return left.join(right, [*TASK_KEY, "_salt"], "inner").drop("_salt")
 
 
 def _usage_columns(joined: DataFrame) -> DataFrame:

@@ -107,3 +107,17 @@ def test_empty_inputs(spark):
     assert w["n"] == 0 and w["allocated_gpu_hours"] is None and w["waste_ratio"] is None
     o = U.overuse_rate(base).collect()[0]
     assert (o["n"], o["n_exceed"], o["exceed_pct"]) == (0, 0, None)
+
+
+def test_salted_exclusion_report_is_unchanged(spark, sf001):
+    from fleetcost.operators import model as MD
+    from fleetcost.operators import usage as UU
+    from fleetcost.sources.tables import Tables
+    t = Tables(spark, sf001)
+    base = UU.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks, salt=False)
+    plain = MD.exclusion_report(base, t.gpu_instances, t.gpu_tasks, t.gpu_sensors, salt=False)
+    # Thresholds low enough that the busiest task keys are salted.
+    assert UU.hot_task_keys(t.gpu_instances, 20, 7).count() > 0
+    salted = MD.exclusion_report(base, t.gpu_instances, t.gpu_tasks, t.gpu_sensors, salt=True,
+                                 hot_rows=20, rows_per_salt=7)
+    assert sorted(plain.collect()) == sorted(salted.collect())
