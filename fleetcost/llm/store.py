@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.sources.workspace import job_dir
 
-#: Bits of a membership filter: 4 MB, whatever the number of keys.
-FILTER_BITS = 1 << 25
-_BLOCK_BITS = 8 * 4096  # of bitmap_construct_agg
+#: log2 of the bits of a membership filter: 16 MB, whatever the number of keys.
+_BITS = 27
+_BLOCK = 8 * 4096  # bits that bitmap_construct_agg puts in one binary
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,27 +24,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """A bitmap over hashed BIGINT keys, of fixed size, to thin out rows before a join.
+    """A bitmap over 64-bit hashes, of fixed size, to thin out rows before a join.
 
     ``might_contain`` is true for every key in the frame and for a share of the
-    others that grows with their number, so an exact join has to follow.
+    others that grows with their number, so an exact comparison has to follow.
     """
-    bit = slot(F.col(column))
-    blocks = (
-        keys.groupBy((bit / _BLOCK_BITS).cast("int").alias("block"))
-        .agg(F.bitmap_construct_agg(bit % _BLOCK_BITS).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros((FILTER_BITS // _BLOCK_BITS, 4096), np.uint8)
-    for block, part in blocks:
-        bits[block] = np.frombuffer(part, np.uint8)
-    return bits.reshape(-1)
-
-
-def slot(key):
-    return F.shiftrightunsigned(key * F.lit(-7046029254386353131), 39)
+    bit: Column = F.shiftrightunsigned(column, 64 - _BITS)
+    placed = keys.select((bit / _BLOCK).cast("int").alias("block"), (bit % _BLOCK).alias("bit"))
+    blocks = placed.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros((1 << _BITS) // _BLOCK * 4096, np.uint8)
+    for block, part in blocks.toLocalIterator():
+        bits[block * 4096 : (block + 1) * 4096] = np.frombuffer(part, np.uint8)
+    return bits
 
 
 def might_contain(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = (keys.astype(np.int64).view(np.uint64) * np.uint64(11400714819323198485)) >> np.uint64(39)
+    at = keys.view(np.uint64) >> np.uint64(64 - _BITS)
     return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
