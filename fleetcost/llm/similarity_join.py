@@ -62,6 +62,20 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return _label(sets, components(links))
 
 
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Of each group that ``link_similar`` finds, the document with the smallest id.
+
+    Documents without shingles and those without an id all stay. Rows that repeat
+    both id and text count as one document. All columns are kept.
+    """
+    groups = link_similar(documents, words, percent)
+    first = groups.where("n_shingles = 0 or doc_id is null or doc_id = component_id")
+    first = first.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = documents.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    return keyed.join(first, same).dropDuplicates(["_id", "_key"]).select([F.col(f"`{c}`") for c in documents.columns])
+
+
 def _overlap(percent: int, size: Column | str, other: Column | str) -> Column:
     """Common shingles that two sets of these sizes need at least."""
     return F.ceil((F.col(size) + F.col(other)) * percent / (100 + percent))

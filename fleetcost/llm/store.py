@@ -33,7 +33,7 @@ def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     placed = keys.select((bit / _BLOCK).cast("int").alias("block"), (bit % _BLOCK).alias("bit"))
     blocks = placed.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
     bits = np.zeros((1 << _BITS) // _BLOCK * 4096, np.uint8)
-    for block, part in blocks.toLocalIterator():
+    for block, part in blocks.collect():
         bits[block * 4096 : (block + 1) * 4096] = np.frombuffer(part, np.uint8)
     return bits
 
