@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetcost.llm.labels import held_out, labelled_sample
 from fleetcost.sources.tables import table_path
@@ -64,7 +65,7 @@ def score_quality(documents: DataFrame, model: Model) -> DataFrame:
             scores = _sigmoid(_features(np.array(measured, float).reshape(-1, 3)) @ model.curve)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, "score"])
 
-    return documents.mapInArrow(score, documents.schema.add("score", "double"))
+    return documents.mapInArrow(score, StructType([*documents.schema.fields, StructField("score", DoubleType())]))
 
 
 def _compressors(model: Model) -> list:
