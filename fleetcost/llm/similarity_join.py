@@ -200,8 +200,13 @@ def _sets_of(meeting: DataFrame, sets: DataFrame, texts: DataFrame, words: int)
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(chosen, "text_key"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
         for batch in batches:
-            batch = batch.filter(pa.array(might_contain(wanted.value, batch["text_key"].to_numpy())))
+            keys = batch["text_key"].to_numpy()
+            new, first = np.unique(keys, return_index=True)
+            first = first[might_contain(wanted.value, new) & ~np.isin(new, seen)]  # of copies one is enough
+            seen = np.union1d(seen, keys[first])
+            batch = batch.take(pa.array(np.sort(first)))
             for start, rows, row, grams in _shingles(batch["text"], words):
                 offsets = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
                 parts = np.bincount(row * _PARTS + (grams >> np.uint64(58)).astype(np.int64), minlength=rows * _PARTS)
@@ -213,7 +218,7 @@ def _sets_of(meeting: DataFrame, sets: DataFrame, texts: DataFrame, words: int)
                 yield pa.RecordBatch.from_arrays(columns, ["text_key", "grams", "parts"])
 
     found = texts.select("text_key", "text").mapInArrow(read, "text_key bigint, grams array<bigint>, parts array<int>")
-    return found.join(chosen, "text_key").dropDuplicates(["id"]).select("id", "grams", "parts")
+    return found.join(chosen, "text_key").dropDuplicates(["text_key"]).select("id", "grams", "parts")
 
 
 def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
