@@ -53,13 +53,12 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(described.where("block is not null")))
     prefixes = texts.select("text").mapInArrow(_prefixes(words, percent, frequencies), "gram bigint, id bigint, size int, place int")
     meeting = stored(_with_leader(prefixes), "shared-shingles")
-    grams = stored(_sets_of(meeting, sets, texts, words), "compared-sets")
+    verified = lambda pairs: stored(_verified(pairs, sets, texts, words, percent), "links")
 
     starred = meeting.where(_can_match(percent, "size", "place", "lead.size", "lead.place"))
-    links = stored(_verified(starred.select(F.col("id").alias("a"), F.col("lead.id").alias("b")), grams, percent), "links")
+    links = verified(starred.select(F.col("id").alias("a"), F.col("lead.id").alias("b")))
     rest = _across_components(meeting, components(links), percent)
-    links = links.unionByName(stored(_verified(rest, grams, percent), "links"))
-    return _label(sets, components(links))
+    return _label(sets, components(links.unionByName(verified(rest))))
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,9 +192,9 @@ def _with_leader(prefixes: DataFrame) -> DataFrame:
     return prefixes.withColumn("lead", lead).where("id <> lead.id")
 
 
-def _sets_of(meeting: DataFrame, sets: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Shingles of the sets that meet others, each from one of its documents."""
-    ids = meeting.select("id").union(meeting.select("lead.id")).distinct()
+def _sets_of(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Shingles of the sets in pairs, each from one of its documents."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     chosen = stored(sets.join(ids, "id").groupBy("id").agg(F.min("text_key").alias("text_key")), "compared-texts")
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(chosen, "text_key"))
 
@@ -221,10 +220,12 @@ def _sets_of(meeting: DataFrame, sets: DataFrame, texts: DataFrame, words: int)
     return found.join(chosen, "text_key").dropDuplicates(["text_key"]).select("id", "grams", "parts")
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs that are similar. Before shingles are compared, their numbers per hash
     range bound how many two sets can share."""
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = stored(pairs, "pairs")
+    grams = stored(_sets_of(pairs, sets, texts, words), "compared-sets")
     for side in "ab":
         pairs = pairs.join(grams.select([F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in grams.columns]), side)
     both = F.size("grams_a") + F.size("grams_b")
