@@ -30,7 +30,7 @@ from fleetcost.plans import quality as PQ
 from fleetcost.plans.cost import TraceContext
 from fleetcost.sources.bronze import write_parquet
 from fleetcost.sources.schemas import TRACE_TABLES
-from fleetcost.sources.tables import Tables
+from fleetcost.sources.tables import Tables, table_path
 from fleetcost.sources.workspace import job_dir
 
 
@@ -122,8 +122,8 @@ def silver_trace_refresh(spark: SparkSession, folder: str, out: str | None = Non
             df = MD.silver_instances(t[name], at)
         else:
             df = MD.stamp_lineage(MD.normalize_trace(t[name]), name, at)
-        write_parquet(df, os.path.join(out, name))
-    return spark.read.parquet(os.path.join(out, "gpu_instances"))
+        write_parquet(df, table_path(out, name))
+    return spark.read.parquet(table_path(out, "gpu_instances"))
 
 
 # -- backfill ------------------------------------------------------------------
@@ -213,7 +213,7 @@ def quality_gate_run(spark: SparkSession, folder: str, out: str | None = None,
         return gates
     t = Tables(spark, folder)
     for name in TRACE_TABLES:
-        write_parquet(t[name], os.path.join(out, "published", name))
+        write_parquet(t[name], table_path(os.path.join(out, "published"), name))
     return gates
 
 

@@ -16,24 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost.sources.schemas import TRACE_SCHEMAS, TRACE_TABLES
+from fleetcost.sources.tables import table_path
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
-def read_trace_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_trace_csv(spark: SparkSession, table: str, path: str, multi_line: bool = False) -> DataFrame:
     """Typed, strict (FAILFAST) read of one headerless trace CSV.
 
     Strictness only bites on columns that are parsed: an action that reads
     every column (such as :func:`write_bronze`) fails on a bad row, while a
     narrow projection may not look at it.
+
+    ``multi_line`` accepts line breaks inside quoted text. Each file is then
+    read by one task, so it is off unless the files need it.
     """
     return (
         spark.read.schema(TRACE_SCHEMAS[table])
         .option("header", "false").option("nullValue", "").option("emptyValue", "")
         .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
-        .option("enforceSchema", "true")
+        .option("enforceSchema", "true").option("multiLine", multi_line)
         .csv(path)
     )
 
@@ -93,7 +97,7 @@ def csv_name(table: str) -> str:
 
 
 def ingest_tables(spark: SparkSession, raw_dir: str, bronze_dir: str, force: bool = False,
-                  tables=TRACE_TABLES, parallel: int = 4) -> list[str]:
+                  tables=TRACE_TABLES, parallel: int = 4, multi_line: bool = False) -> list[str]:
     """Convert each raw CSV to a Bronze table; returns the tables written.
 
     A missing source is an error even when its output exists (all sources
@@ -107,11 +111,11 @@ def ingest_tables(spark: SparkSession, raw_dir: str, bronze_dir: str, force: boo
         src = os.path.join(raw_dir, csv_name(table))
         if not path_exists(spark, src):
             raise FileNotFoundError(f"missing source file {src}")
-        dst = os.path.join(bronze_dir, table)
+        dst = table_path(bronze_dir, table)
         if force or not path_exists(spark, os.path.join(dst, "_SUCCESS")):
             todo.append((table, src, dst))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(write_bronze, read_trace_csv(spark, t, src), dst) for t, src, dst in todo]
+        futures = [pool.submit(write_bronze, read_trace_csv(spark, t, src, multi_line), dst) for t, src, dst in todo]
         for f in futures:
             f.result()
     return [t for t, _, _ in todo]
@@ -122,11 +126,11 @@ def bronze_stats(spark: SparkSession, raw_dir: str, bronze_dir: str, tables=TRAC
     rows = []
     for table in tables:
         csv_mb = path_bytes(spark, os.path.join(raw_dir, csv_name(table))) / 1e6
-        pq_mb = path_bytes(spark, os.path.join(bronze_dir, table)) / 1e6
+        pq_mb = path_bytes(spark, table_path(bronze_dir, table)) / 1e6
         rows.append((table, csv_mb, pq_mb))
     sizes = spark.createDataFrame(rows, "table string, csv_mb double, parquet_mb double")
     counts = reduce_union([
-        spark.read.parquet(os.path.join(bronze_dir, t)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows")
+        spark.read.parquet(table_path(bronze_dir, t)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows")
         for t in tables
     ])
     return sizes.join(counts, "table").select(

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcost.operators.quality import GateFailure
-from fleetcost.plans import publish
+from fleetcost.plans import publish, waste
 from fleetcost.sources import bronze as B
 from fleetcost.sources import landing as L
 from fleetcost.sources.schemas import TRACE_SCHEMAS, TRACE_TABLES
+from fleetcost.sources.tables import read_bronze, table_path
 
 
 def write_csvs(spark, folder, src, tables=TRACE_TABLES):
@@ -27,7 +28,7 @@ def test_ingest_round_trip_skip_and_force(spark, odd, scratch):
     written = B.ingest_tables(spark, raw, bronze)
     assert written == list(TRACE_TABLES)
     for t in TRACE_TABLES:
-        got = spark.read.parquet(os.path.join(bronze, t))
+        got = spark.read.parquet(table_path(bronze, t))
         src = spark.read.parquet(os.path.join(odd, f"{t}.parquet")).select(*TRACE_SCHEMAS[t].fieldNames())
         assert got.schema == TRACE_SCHEMAS[t]
         assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
@@ -44,11 +45,36 @@ def test_quoted_fields_and_empty_values(spark, scratch):
     with open(os.path.join(raw, "machine_specs.csv"), "w") as f:
         f.write('m1,"V100, ""big""",96,512,8\nm2,,64,,\n')
     B.ingest_tables(spark, raw, os.path.join(scratch, "b"), tables=["machine_specs"])
-    rows = {r["machine"]: r for r in spark.read.parquet(os.path.join(scratch, "b", "machine_specs")).collect()}
+    rows = {r["machine"]: r for r in spark.read.parquet(table_path(os.path.join(scratch, "b"), "machine_specs")).collect()}
     assert rows["m1"]["gpu_type"] == 'V100, "big"' and rows["m1"]["cap_gpu"] == 8.0
     assert rows["m2"]["gpu_type"] is None and rows["m2"]["cap_mem"] is None
 
 
+def test_jobs_run_on_ingested_tables(spark, odd, scratch):
+    raw, bronze = os.path.join(scratch, "raw"), os.path.join(scratch, "bronze")
+    write_csvs(spark, raw, odd)
+    B.ingest_tables(spark, raw, bronze)
+    tables = read_bronze(spark, bronze)
+    assert {t: df.schema for t, df in tables.items()} == TRACE_SCHEMAS
+    got = waste.gpu_waste_summary(spark, bronze).collect()[0].asDict()
+    assert got == pytest.approx(waste.gpu_waste_summary(spark, odd).collect()[0].asDict())
+    profile, source = (
+        {(r["section"], r["row_key"], r["metric"]): r["value"] for r in publish.profile_raw_trace(spark, d).collect()}
+        for d in (bronze, odd)
+    )
+    assert profile == pytest.approx(source)
+
+
+def test_quoted_line_break(spark, scratch):
+    raw, bronze = os.path.join(scratch, "raw"), os.path.join(scratch, "b")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "machine_specs.csv"), "w") as f:
+        f.write('m1,"V100\nbig",96,512,8\nm2,T4,64,512,2\n')
+    B.ingest_tables(spark, raw, bronze, tables=["machine_specs"], multi_line=True)
+    rows = read_bronze(spark, bronze, ["machine_specs"])["machine_specs"].collect()
+    assert {r["gpu_type"] for r in rows} == {"V100\nbig", "T4"}
+
+
 @pytest.mark.parametrize("line", [
     "m1,V100,96,512,8,extra\n",      # too many fields
     "m1,V100,96\n",                  # too few fields
@@ -61,7 +87,7 @@ def test_malformed_row_fails(spark, scratch, line):
         f.write("m0,T4,64,512,2\n" + line)
     with pytest.raises(B.MalformedRowError):
         B.ingest_tables(spark, raw, os.path.join(scratch, "b"), tables=["machine_specs"])
-    assert not os.path.exists(os.path.join(scratch, "b", "machine_specs", "_SUCCESS"))
+    assert not os.path.exists(os.path.join(table_path(os.path.join(scratch, "b"), "machine_specs"), "_SUCCESS"))
 
 
 def test_missing_source_fails_even_with_output(spark, odd, scratch):
@@ -138,7 +164,7 @@ def test_gate_run_publishes_when_clean(spark, sf001, scratch):
     out = os.path.join(scratch, "gates")
     g = publish.quality_gate_run(spark, clean, out=out, raise_on_failure=True)
     assert g.where((F.col("severity") == "fail") & ~F.col("passed")).count() == 0
-    assert spark.read.parquet(os.path.join(out, "published", "gpu_tasks")).count() == tasks.count()
+    assert spark.read.parquet(table_path(os.path.join(out, "published"), "gpu_tasks")).count() == tasks.count()
 
 
 def test_gate_boundary_passes(spark):
