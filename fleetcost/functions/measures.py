@@ -80,6 +80,11 @@ def workload_class(task_name: Column, inst_num: Column) -> Column:
     )
 
 
+def strip_space(c: Column) -> Column:
+    """Text without any white space at its ends, tabs and line breaks included."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def clean_gpu_type(c: Column) -> Column:
-    """Price-side GPU type normalisation: trimmed and upper-cased."""
-    return F.upper(F.trim(c))
+    """Price-side GPU type normalisation: no white space around it, upper-cased."""
+    return F.upper(strip_space(c))

@@ -5,10 +5,11 @@ literals. Usage is priced per GPU type at the price in force at each hour,
 never by an average.
 
 As-of pricing is done on a price grid of (gpu_type, hour): each price point
-is expanded to the hours whose start falls inside its validity interval. The
-grid's size is bounded by GPU types times trace hours, not by the usage data,
-so the equi-join of usage pieces to it is a broadcast that adaptive execution
-picks from the grid's measured size.
+that a later one ends is expanded to the hours whose start falls inside its
+validity interval. The latest point of a type has no end and is joined on the
+type alone, so usage of any hour finds its price. Both sides grow with the
+quotes, not with the usage data; adaptive execution broadcasts them when their
+measured size allows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from fleetcost.functions import timeaxis as TA
 from fleetcost.operators.hourly import TYPED_PIECES_CTE
 from fleetcost.operators.usage import job_users
 
-TRACE_HOURS = 1656  # the trace spans 69 days
+SPOT_SERIES_HOURS = 1656  # the spot price series covers 69 days
 
 
 def assumption_value(assumptions: DataFrame, parameter: str, alias: str) -> DataFrame:
@@ -72,12 +73,13 @@ def price_points_detail(quotes: DataFrame, assumptions: DataFrame) -> DataFrame:
     )
 
 
-def price_grid(points: DataFrame, region: str | None, plan: str, last_hour: int = TRACE_HOURS - 1) -> DataFrame:
-    """Price in force at the start of each trace hour 0..last_hour.
+def price_grid(points: DataFrame, region: str | None, plan: str, last_hour: int | None = None) -> DataFrame:
+    """Price in force at the start of each trace hour from 0 on.
 
     Returns (gpu_type, region, hour, usd_per_gpu_hour, krw_per_gpu_hour).
     A point applies to the hours whose start lies in [valid_from, valid_to).
-    Hours before a series' first point have no row.
+    Hours before a series' first point have no row. With ``last_hour`` the grid
+    ends there; without it, the points that no later one ends are left out.
     """
     p = points.where(F.col("plan") == plan)
     if region is not None:
@@ -85,7 +87,9 @@ def price_grid(points: DataFrame, region: str | None, plan: str, last_hour: int
     vf = TA.epoch_seconds(F.col("valid_from")) - F.lit(TA.TRACE_ORIGIN_EPOCH)
     vt = TA.epoch_seconds(F.col("valid_to")) - F.lit(TA.TRACE_ORIGIN_EPOCH)
     lo = F.greatest(F.ceil(vf / TA.SECONDS_PER_HOUR), F.lit(0))
-    hi = F.least(F.coalesce(F.ceil(vt / TA.SECONDS_PER_HOUR) - 1, F.lit(last_hour)), F.lit(last_hour))
+    hi = F.ceil(vt / TA.SECONDS_PER_HOUR) - 1
+    if last_hour is not None:
+        hi = F.least(F.coalesce(hi, F.lit(last_hour)), F.lit(last_hour))
     return (
         p.where(lo <= hi)
         .select("gpu_type", "region", "usd_per_gpu_hour", "krw_per_gpu_hour",
@@ -106,13 +110,24 @@ def price_usage(usage: DataFrame, points: DataFrame, region: str = "kr-1", plan:
     grid = price_grid(points, region, plan).select(
         F.col("gpu_type").alias("_price_type"), F.col("hour").alias("_price_hour"), "usd_per_gpu_hour"
     )
+    latest = points.where((F.col("region") == region) & (F.col("plan") == plan) & F.col("valid_to").isNull()).select(
+        F.col("gpu_type").alias("_latest_type"), F.col("usd_per_gpu_hour").alias("_latest_price"),
+        (TA.epoch_seconds(F.col("valid_from")) - F.lit(TA.TRACE_ORIGIN_EPOCH)).alias("_latest_from"),
+    )
     u = usage.withColumn("_clean_type", M.clean_gpu_type(F.col("gpu_type")))
     joined = u.join(
         grid,
         (u["_clean_type"] == grid["_price_type"]) & (u["hour"] == grid["_price_hour"]),
         "left",
+    ).join(
+        latest,
+        (F.col("_clean_type") == F.col("_latest_type"))
+        & (F.col("hour") * TA.SECONDS_PER_HOUR >= F.col("_latest_from")),
+        "left",
+    )
+    return joined.select(
+        *usage.columns, F.coalesce("_latest_price", "usd_per_gpu_hour").alias("price_per_gpu_hour")
     )
-    return joined.select(*usage.columns, F.col("usd_per_gpu_hour").alias("price_per_gpu_hour"))
 
 
 def attach_price(typed_usage: DataFrame, points: DataFrame, region: str = "kr-1",
@@ -197,7 +212,7 @@ def cost_showback(priced: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def spot_price_hourly(points: DataFrame, last_hour: int = TRACE_HOURS - 1) -> DataFrame:
+def spot_price_hourly(points: DataFrame, last_hour: int = SPOT_SERIES_HOURS - 1) -> DataFrame:
     """Hourly spot price per (gpu_type, region), carried forward between quotes."""
     g = price_grid(points, None, "spot", last_hour)
     return g.select(

@@ -106,8 +106,8 @@ def rolling_backtest(series: DataFrame, horizon: int = 24, step: int = TA.HOURS_
                      first_origin: int = 2 * TA.HOURS_PER_WEEK) -> DataFrame:
     """Rolling-origin forecasts of the three baselines, each frozen at its origin.
 
-    Origins are first_origin, first_origin + step, ... while the whole
-    horizon lies inside the series. For the horizon hours: naive repeats y at
+    Origins are first_origin, first_origin + step, ... while origin + horizon
+    does not pass the last hour. For the horizon hours: naive repeats y at
     origin - 1, moving_average is the mean of the 24 hours before the origin,
     and seasonal_naive takes y one week (or the fewest whole weeks) earlier
     that still falls before the origin.
@@ -118,9 +118,9 @@ def rolling_backtest(series: DataFrame, horizon: int = 24, step: int = TA.HOURS_
         full_window_mean(24).alias("_ma"),
     )
     bounds = series.groupBy("series_id").agg(F.max("hour").alias("_last"))
-    origins = bounds.where(F.col("_last") - (horizon - 1) >= first_origin).select(
+    origins = bounds.where(F.col("_last") - horizon >= first_origin).select(
         "series_id",
-        F.explode(F.sequence(F.lit(first_origin).cast("long"), (F.col("_last") - (horizon - 1)).cast("long"), F.lit(step).cast("long"))).alias("origin"),
+        F.explode(F.sequence(F.lit(first_origin).cast("long"), (F.col("_last") - horizon).cast("long"), F.lit(step).cast("long"))).alias("origin"),
     )
     frozen = origins.join(
         per_hour.select("series_id", F.col("hour").alias("origin"), "_naive", "_ma"), ["series_id", "origin"], "left"
@@ -290,7 +290,7 @@ WINDOW w AS (PARTITION BY series_id ORDER BY hour RANGE BETWEEN 24 PRECEDING AND
 ROLLING_BACKTEST_SQL = HOURLY_DEMAND_SERIES_BODY + """,
 last AS (SELECT series_id, max(hour) AS last_hour FROM series GROUP BY series_id),
 origins AS (SELECT l.series_id, o.origin FROM last l,
-            LATERAL (SELECT unnest(range(336, l.last_hour - 23 + 1, 168)) AS origin) o),
+            LATERAL (SELECT unnest(range(336, l.last_hour - 24 + 1, 168)) AS origin) o),
 folds AS (SELECT o.series_id, o.origin, o.origin + k.k AS hour FROM origins o, (SELECT unnest(range(0, 24)) AS k) k),
 frozen AS (SELECT o.series_id, o.origin,
                   (SELECT y FROM series s WHERE s.series_id = o.series_id AND s.hour = o.origin - 1) AS naive,

@@ -80,7 +80,7 @@ def dim_gpu_type(machines: DataFrame, tasks: DataFrame, mapping: DataFrame, quot
     in_tasks = tasks.where(F.col("gpu_type").isNotNull()).select("gpu_type").distinct().withColumn("in_tasks", F.lit(True))
     priced = (
         quotes.where(F.col("price").isNotNull())
-        .select(F.upper(F.trim(F.col("gpu_type"))).alias("_pt")).distinct().withColumn("priced", F.lit(True))
+        .select(M.clean_gpu_type(F.col("gpu_type")).alias("_pt")).distinct().withColumn("priced", F.lit(True))
     )
     types = fleet.join(in_tasks, "gpu_type", "full")
     types = types.join(F.broadcast(mapping.select("gpu_type", "modern_equivalent", "perf_scaling_factor")), "gpu_type", "left")

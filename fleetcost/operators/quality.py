@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators import profile as P
 from fleetcost.operators import usage as U
-from fleetcost.operators.model import FLEET_SQL, fleet_gpus
 from fleetcost.operators.usage import GPU_WASTE_SUMMARY_SQL, OVERUSE_RATE_SQL
 from fleetcost.operators.profile import SENSOR_COVERAGE_SQL
 
@@ -60,7 +59,9 @@ def gate_physical_cap(base: DataFrame, instances: DataFrame, machines: DataFrame
         alloc = U.waste_extend_censored(base, instances)
     else:
         raise ValueError(f"unknown policy {policy!r}")
-    gpus = fleet_gpus(machines).agg(F.sum("gpus").alias("_gpus"))
+    # A machine counts once, also when it is listed under two GPU types.
+    per_machine = machines.where(F.col("machine").isNotNull()).groupBy("machine").agg(F.max("cap_gpu").alias("cap_gpu"))
+    gpus = per_machine.agg(F.sum("cap_gpu").alias("_gpus"))
     window = P.observation_window(instances)
     r = alloc.crossJoin(F.broadcast(gpus)).crossJoin(F.broadcast(window))
     observed = F.try_divide(F.col("allocated_gpu_hours"), F.col("_gpus") * F.col("span_days") * 24.0)
@@ -145,7 +146,8 @@ GATE_MISSING_SENSORS_SQL = _gate_sql("gate_missing_sensors", "100 - coverage_pct
 GATE_PHYSICAL_CAP_SQL = _gate_sql(
     "gate_physical_cap", "allocated / (gpus * span_days * 24)", "1.05", "fail",
     f"""SELECT (SELECT allocated_gpu_hours FROM ({GPU_WASTE_SUMMARY_SQL})) AS allocated,
-               (WITH {FLEET_SQL} SELECT sum(gpus) FROM fleet) AS gpus,
+               (SELECT sum(cap_gpu) FROM (SELECT max(cap_gpu) AS cap_gpu FROM machine_specs
+                                          WHERE machine IS NOT NULL GROUP BY machine)) AS gpus,
                (SELECT (max(end_time) - min(start_time)) / 86400.0 FROM gpu_instances) AS span_days""")
 
 GATE_TAG_FILL_SQL = _gate_sql(

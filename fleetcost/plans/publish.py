@@ -180,22 +180,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def hourly_usage_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the whole trace span into a new fact folder."""
-    last = TA.TRACE_ORIGIN_DATE + _dt.timedelta(days=68)
-    return backfill_hourly_usage(spark, folder, job_dir(spark, "hourly_usage_fact", fresh=True),
-                                 TA.TRACE_ORIGIN_DATE, last)
+    """Backfill every day on which a run was active into a new fact folder."""
+    span = Tables(spark, folder).gpu_instances.where("end_time > start_time").agg(
+        F.floor(F.min("start_time") / TA.SECONDS_PER_DAY).alias("first"), F.floor(F.max("end_time") / TA.SECONDS_PER_DAY).alias("last")
+    ).first()
+    first, last = (TA.TRACE_ORIGIN_DATE + _dt.timedelta(days=d or 0) for d in span)
+    return backfill_hourly_usage(spark, folder, job_dir(spark, "hourly_usage_fact", fresh=True), first, last)
 
 
 # -- gates ---------------------------------------------------------------------
 
 def quality_gate_run(spark: SparkSession, folder: str, out: str | None = None,
-                     as_of: _dt.datetime = PQ.DEFAULT_AS_OF, raise_on_failure: bool = False,
+                     as_of: _dt.datetime = PQ.DEFAULT_AS_OF, raise_on_failure: bool = True,
                      rules: dict | None = None) -> DataFrame:
     """Evaluate every gate, record the results, and publish only if clean.
 
     The gate rows are always written first. When a fail-severity gate
-    trips, no trace table is published; with ``raise_on_failure`` the run
-    then ends in :class:`GateFailure`. Otherwise the checked trace tables are
+    trips, no trace table is published and the run ends in
+    :class:`GateFailure`, or returns the gate rows without
+    ``raise_on_failure``. Otherwise the checked trace tables are
     published under ``out/published``. Optional data ``rules`` add not-null
     and unique-key gates (see ``quality.rule_gates``).
     """
@@ -237,12 +240,12 @@ def demand_forecast_backtest(spark: SparkSession, folder: str, out: str | None =
 
 # -- Expected results in DuckDB SQL over the tables, for tests ---------------
 
-# The whole trace span (days 0 to 68) backfilled.
+# Every day backfilled.
 HOURLY_USAGE_BACKFILL_SQL = "WITH h AS (" + HOURLY_USAGE_SQL + """)
 SELECT TIMESTAMP '2026-03-02 00:00:00' + to_hours(hour) AS hour,
        CAST(DATE '2026-03-02' + CAST(floor(hour / 24) AS INTEGER) AS DATE) AS day,
        job_name, task_name, worker_name, allocated_gpu_hours, used_gpu_hours
-FROM h WHERE hour >= 0 AND hour < 69 * 24
+FROM h
 """
 
 # (section, its SQL, key column or None, whether the key is DOUBLE, metric columns)

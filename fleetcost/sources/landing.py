@@ -1,17 +1,21 @@
 """Integrity check of a landing area against a manifest of SHA-256 digests.
 
-Files are hashed on the executors: the ``binaryFile`` source reads each
-file as one row and ``sha2`` digests it, so no file passes through the
-driver. A single file must fit in one row (under 2 GB).
+Files are hashed on the executors, each read in chunks, so no file passes
+through the driver and memory does not grow with a file's size. Hidden names
+(starting with '.' or '_') are checked like all others. The folder must be in a
+store that Arrow's file systems open (local or mounted, HDFS, S3, GCS).
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcost.functions.measures import strip_space
+
 
 def _qualified(spark: SparkSession, folder: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -20,15 +24,13 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/") + "/"
 
 
-EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
+CHUNK_BYTES = 8 << 20
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file, size) of every file under ``folder`` from the file system listing.
+    """(file, uri, size) of every file under ``folder``, whatever its name or size.
 
-    Only metadata is listed; this also sees zero-byte files, which Spark's
-    file scans skip. Hidden names (starting with '.' or '_', such as commit
-    markers and checksum side files) are skipped, as Spark's scans do.
+    Only the file system's listing is read.
     """
     prefix = _qualified(spark, folder)
     jvm = spark.sparkContext._jvm
@@ -41,26 +43,31 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             st = it.next()
             path = st.getPath().toString()
             rel = path[len(prefix):] if path.startswith(prefix) else path
-            if not any(part.startswith((".", "_")) for part in rel.split("/")):
-                rows.append((rel, int(st.getLen())))
-    return spark.createDataFrame(rows, "file string, size long")
+            rows.append((rel, st.getPath().toUri().toString(), int(st.getLen())))
+    return spark.createDataFrame(rows, "file string, uri string, size long")
 
 
-def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file, size, actual) for every file under ``folder``.
+def file_sha256(uri: str) -> str:
+    """Digest of one file, read in chunks through Arrow's file systems."""
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    store, path = FileSystem.from_uri(uri)
+    digest = hashlib.sha256()
+    with store.open_input_stream(path, compression=None) as f:
+        while chunk := f.read(CHUNK_BYTES):
+            digest.update(chunk)
+    return digest.hexdigest()
 
-    Non-empty files are hashed on the executors; an empty file's digest is
-    the digest of no bytes.
-    """
-    prefix = _qualified(spark, folder)
-    listing = list_files(spark, folder)
-    digests = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        .select(F.expr(f"substring(path, {len(prefix) + 1})").alias("file"), F.sha2(F.col("content"), 256).alias("_d"))
-    )
-    return listing.join(digests, "file", "left").select(
-        "file", "size", F.when(F.col("size") == 0, F.lit(EMPTY_SHA256)).otherwise(F.col("_d")).alias("actual")
-    )
+
+def _with_digest(batches):
+    for files in batches:
+        yield files.assign(actual=[file_sha256(uri) for uri in files["uri"]])[["file", "size", "actual"]]
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, size, actual) for every file under ``folder``, hashed on the executors."""
+    files = list_files(spark, folder).repartition(spark.sparkContext.defaultParallelism)
+    return files.mapInPandas(_with_digest, "file string, size long, actual string")
 
 
 def verify_checksums(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def verify_checksums(spark: SparkSession, folder: str, manifest: DataFrame) -> D
         F.when(F.col("size").isNull(), F.lit("missing"))
         .when(F.col("expected").isNull(), F.lit("unlisted"))
         .when(F.col("size") == 0, F.lit("empty"))
-        .when(F.lower(F.trim(F.col("expected"))) != F.col("actual"), F.lit("mismatch"))
+        .when(F.lower(strip_space(F.col("expected"))) != F.col("actual"), F.lit("mismatch"))
         .otherwise(F.lit("ok"))
     )
     return j.select("file", "expected", "actual", status.alias("status"))

@@ -1,5 +1,7 @@
 """Jobs paired with the SQL that states their expected result."""
 
+from functools import partial
+
 from fleetcost.operators import cost as C
 from fleetcost.operators import forecast as FC
 from fleetcost.operators import hourly as H
@@ -66,7 +68,7 @@ CASES = {
     "gate_tag_fill": (quality_jobs.gate_tag_fill, Q.GATE_TAG_FILL_SQL),
     "gate_price_freshness": (quality_jobs.gate_price_freshness, Q.GATE_PRICE_FRESHNESS_SQL),
     "gate_orphan_tasks": (quality_jobs.gate_orphan_tasks, Q.GATE_ORPHAN_TASKS_SQL),
-    "quality_gate_run": (publish_jobs.quality_gate_run, Q.QUALITY_GATE_RUN_SQL),
+    "quality_gate_run": (partial(publish_jobs.quality_gate_run, raise_on_failure=False), Q.QUALITY_GATE_RUN_SQL),
     "hourly_demand_series": (forecast_jobs.hourly_demand_series, FC.HOURLY_DEMAND_SERIES_SQL),
     "forecast_naive": (forecast_jobs.forecast_naive, FC.FORECAST_NAIVE_SQL),
     "forecast_seasonal_naive": (forecast_jobs.forecast_seasonal_naive, FC.FORECAST_SEASONAL_NAIVE_SQL),

@@ -6,10 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetcost.functions import timeaxis as TA
 from fleetcost.operators import cost as C
 from fleetcost.operators import procurement as PR
 from fleetcost.operators import profile as P
+from fleetcost.operators import quality as Q
+from fleetcost.operators import usage as U
 from fleetcost.sources.tables import Tables
+from tests.rows import frame, usage_tables
 
 
 def test_approx_quantiles_within_rank_bound(spark, sf001):
@@ -110,3 +114,22 @@ def test_token_cost(spark):
     got = {r["hour_start"].hour: r for r in C.token_cost(req, cost).collect()}
     assert got[0]["tokens"] == 1000 and got[0]["usd_per_1k_tokens"] == pytest.approx(2.0)
     assert got[1]["tokens"] == 0 and got[1]["usd_per_1k_tokens"] is None
+
+
+def test_usage_is_priced_at_any_hour_and_whatever_space_surrounds_the_type(spark):
+    at = lambda hour: TA.TRACE_ORIGIN_EPOCH + hour * 3600
+    points = spark.createDataFrame(
+        [("T4", "kr-1", "on_demand", at(2), at(5), 1.0), ("T4", "kr-1", "on_demand", at(5), None, 2.0)],
+        "gpu_type string, region string, plan string, f long, t long, usd_per_gpu_hour double",
+    ).select("*", F.timestamp_seconds("f").alias("valid_from"), F.timestamp_seconds("t").alias("valid_to"),
+             F.lit(0.0).alias("krw_per_gpu_hour"))
+    usage = spark.createDataFrame([("\tt4\n", h) for h in (1, 2, 4, 5, 1655, 1656, 90_000)], "gpu_type string, hour long")
+    got = {r["hour"]: r["price_per_gpu_hour"] for r in C.price_usage(usage, points).collect()}
+    assert got == {1: None, 2: 1.0, 4: 1.0, 5: 2.0, 1655: 2.0, 1656: 2.0, 90_000: 2.0}
+
+
+def test_machine_under_two_types_counts_once(spark):
+    sensors, instances, tasks = usage_tables(spark, [("j", "t", "w", 0.0, 86400.0, 800.0, 10.0, 1.0, "T4")])
+    machines = frame(spark, "machine_specs", [("m", "T4", 1.0, 1.0, 2.0), ("m", "V100", 1.0, 1.0, 8.0)])
+    gate = Q.gate_physical_cap(U.usage_base(sensors, instances, tasks), instances, machines).first()
+    assert gate["observed"] == pytest.approx(1.0) and gate["passed"]

@@ -98,3 +98,10 @@ def test_spot_price_backtest_adopts_one_model_per_series(spark, sf001):
     for series, models in per_series.items():
         assert sorted(m["model"] for m in models) == ["moving_average", "naive", "seasonal_naive"]
         assert sum(m["adopted"] for m in models) == 1
+
+
+def test_backtest_stops_where_the_horizon_passes_the_last_hour(spark):
+    def origins(last_hour):
+        rows = FC.rolling_backtest(series_frame(spark, range(last_hour + 1))).select("origin").distinct().collect()
+        return [r["origin"] for r in rows]
+    assert origins(359) == [] and origins(360) == [336]

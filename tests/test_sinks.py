@@ -101,12 +101,13 @@ def test_missing_source_fails_even_with_output(spark, odd, scratch):
 def test_checksum_statuses(spark, scratch):
     land = os.path.join(scratch, "land")
     os.makedirs(os.path.join(land, "sub"))
-    files = {"a.csv": b"1,2\n", "b.csv": b"3,4\n", "c.csv": b"5,6\n", "d.csv": b"7,8\n", "sub/e.csv": b"9\n"}
+    files = {"a.csv": b"1,2\n", "b.csv": b"3,4\n", "c.csv": b"5,6\n", "d.csv": b"7,8\n", "sub/e.csv": b"9\n",
+             "_f.csv": b"10\n", ".g.csv": b"11\n", "h i%20.csv": b"12\n"}
     for name, data in files.items():
         with open(os.path.join(land, name), "wb") as f:
             f.write(data)
     manifest = [(n, hashlib.sha256(d).hexdigest()) for n, d in files.items()]
-    manifest[4] = (manifest[4][0], "  " + manifest[4][1].upper() + " ")
+    manifest[4] = (manifest[4][0], "  " + manifest[4][1].upper() + "\t\n")
     with open(os.path.join(land, "a.csv"), "ab") as f:
         f.write(b"x")
     open(os.path.join(land, "b.csv"), "wb").close()
@@ -116,7 +117,7 @@ def test_checksum_statuses(spark, scratch):
     m = spark.createDataFrame(manifest, "file string, sha256 string")
     got = {r["file"]: r["status"] for r in L.verify_checksums(spark, land, m).collect()}
     assert got == {"a.csv": "mismatch", "b.csv": "empty", "c.csv": "missing", "d.csv": "ok",
-                   "sub/e.csv": "ok", "z.csv": "unlisted"}
+                   "sub/e.csv": "ok", "_f.csv": "ok", ".g.csv": "ok", "h i%20.csv": "ok", "z.csv": "unlisted"}
 
 
 def test_backfill_replaces_only_its_days_and_is_repeatable(spark, sf001, scratch):
@@ -145,7 +146,7 @@ def test_backfill_replaces_only_its_days_and_is_repeatable(spark, sf001, scratch
 def test_gate_run_blocks_publication(spark, sf001, scratch):
     out = os.path.join(scratch, "gates")
     with pytest.raises(GateFailure):
-        publish.quality_gate_run(spark, sf001, out=out, raise_on_failure=True)
+        publish.quality_gate_run(spark, sf001, out=out)
     gates = spark.read.parquet(os.path.join(out, "gates"))
     assert gates.count() == 7
     assert not os.path.exists(os.path.join(out, "published"))
@@ -162,7 +163,7 @@ def test_gate_run_publishes_when_clean(spark, sf001, scratch):
     tasks = spark.read.parquet(os.path.join(sf001, "gpu_tasks.parquet")).join(jobs.distinct(), "job_name", "left_semi")
     tasks.write.parquet(os.path.join(clean, "gpu_tasks.parquet"))
     out = os.path.join(scratch, "gates")
-    g = publish.quality_gate_run(spark, clean, out=out, raise_on_failure=True)
+    g = publish.quality_gate_run(spark, clean, out=out)
     assert g.where((F.col("severity") == "fail") & ~F.col("passed")).count() == 0
     assert spark.read.parquet(table_path(os.path.join(out, "published"), "gpu_tasks")).count() == tasks.count()
 
@@ -182,7 +183,7 @@ def test_rule_gates(spark, sf001, scratch):
         "gpu_mapping": {"unique": [["gpu_type"]]},
         "gpu_instances": {"not_null": ["end_time"], "unique": [["inst_name"]]},
     }
-    g = {r["check"]: r for r in publish.quality_gate_run(spark, sf001, out=scratch, rules=rules).collect()}
+    g = {r["check"]: r for r in publish.quality_gate_run(spark, sf001, out=scratch, rules=rules, raise_on_failure=False).collect()}
     assert g["not_null:price_quotes.gpu_type"]["passed"] and g["unique:gpu_mapping(gpu_type)"]["passed"]
     assert not g["not_null:gpu_instances.end_time"]["passed"]
     inst = spark.read.parquet(os.path.join(sf001, "gpu_instances.parquet"))
