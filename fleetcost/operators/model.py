@@ -163,26 +163,21 @@ def map_gpu_generation(base: DataFrame, mapping: DataFrame, misc: str = "separat
     )
 
 
-def typed_hourly_used(base: DataFrame) -> DataFrame:
-    """Used GPU-hours per (hour, task gpu_type)."""
-    return H.hourly_pieces(base, ["gpu_type"]).groupBy("hour", "gpu_type").agg(
-        F.sum("used_gpu_hours").alias("used_gpu_hours")
-    )
-
-
 def hour_range(hourly: DataFrame) -> DataFrame:
     """One row (first_hour, last_hour) of an hourly frame."""
     return hourly.agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
 
 
-def fleet_utilization(base: DataFrame, machines: DataFrame) -> DataFrame:
+def fleet_utilization(typed_usage: DataFrame, machines: DataFrame) -> DataFrame:
     """Used GPU-hours over owned GPU capacity per hour and GPU type.
 
     The grid is every hour between the first and last hour of use, times
     every type that owns GPUs; idle hours stay in the denominator. Grid and
     fleet are bounded by types x hours, independent of row counts.
+    ``typed_usage`` has one row per (hour, gpu_type); it is read twice, so pass
+    a stored frame.
     """
-    used = typed_hourly_used(base)
+    used = typed_usage.select("hour", "gpu_type", "used_gpu_hours")
     fleet = fleet_gpus(machines).where(F.col("gpus") > 0).select("gpu_type", "gpus")
     bounds = hour_range(used).select(F.col("first_hour").alias("_first"), F.col("last_hour").alias("_last"))
     grid = TA.hour_grid(fleet, bounds)
@@ -222,7 +217,7 @@ def waste_rollup(typed_usage: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def exclusion_report(base: DataFrame, instances: DataFrame, tasks: DataFrame, sensors: DataFrame,
-                     salt: bool | None = None, hot_rows: int = HOT_KEY_ROWS,
+                     salt: bool = True, hot_rows: int = HOT_KEY_ROWS,
                      rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Per GPU type: allocation removed by the censored exclusion, and sensor
     coverage of the workers, flagging types that lose over half.

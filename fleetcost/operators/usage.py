@@ -25,13 +25,11 @@ TASK_KEY = ["job_name", "task_name"]
 
 # A (job, task) key with more instance rows than this is spread over salts.
 HOT_KEY_ROWS = 2_000_000
-# Rows per salt of a hot key, and the most salts one key gets.
+# Rows per salt of a hot key.
 ROWS_PER_SALT = 500_000
-MAX_SALTS = 256
 
 
-def hot_task_keys(instances: DataFrame, hot_rows: int = HOT_KEY_ROWS, rows_per_salt: int = ROWS_PER_SALT,
-                  max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_task_keys(instances: DataFrame, hot_rows: int = HOT_KEY_ROWS, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """(job_name, task_name, salts) for task keys holding more than ``hot_rows`` runs.
 
     A partial aggregate over two key columns of the instance scan. At most
@@ -42,23 +40,12 @@ def hot_task_keys(instances: DataFrame, hot_rows: int = HOT_KEY_ROWS, rows_per_s
         F.count(F.lit(1)).alias("_rows")
     )
     return counts.where(F.col("_rows") > hot_rows).select(
-        *TASK_KEY, F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(max_salts)).cast("int").alias("_salts")
+        *TASK_KEY, F.ceil(F.col("_rows") / rows_per_salt).cast("int").alias("_salts")
     )
 
 
-# Salting is planned only for instance tables at least this large (planned
-# size from file metadata); below it adaptive execution's skew split is
-# enough and the extra hot-key pass would cost more than it saves.
-SALT_FROM_BYTES = 1 << 30
-
-
-def planned_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a frame (file sizes for a scan); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-               rows_per_salt: int = ROWS_PER_SALT, salt: bool | None = None) -> DataFrame:
+               rows_per_salt: int = ROWS_PER_SALT, salt: bool = True) -> DataFrame:
     """Sensor x instance x task rows with a positive request and a known start.
 
     No deduplication: repeated rows, retries and repeated task keys each give
@@ -70,9 +57,8 @@ def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_r
     spread over salts: each of their runs gets a salt from a hash of its
     worker name (deterministic, so a recomputed task lands its rows in the
     same place), and their task rows are repeated once per salt. Other keys
-    get salt 0, so the join is unchanged for them. ``salt`` forces this on
-    or off; by default it is used when the instance table is planned at
-    ``SALT_FROM_BYTES`` or more.
+    get salt 0, so the join is unchanged for them. ``salt=False`` joins
+    without looking for hot keys.
     """
     s = sensors.select(*WORKER_KEY, "gpu_wrk_util", "cpu_usage")
     i = instances.where(F.col("start_time").isNotNull()).select(
@@ -85,18 +71,15 @@ def usage_base(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, hot_r
     return _usage_columns(task_join(runs, t, instances, salt, hot_rows, rows_per_salt))
 
 
-def task_join(runs: DataFrame, task_side: DataFrame, instances: DataFrame, salt: bool | None = None,
+def task_join(runs: DataFrame, task_side: DataFrame, instances: DataFrame, salt: bool = True,
               hot_rows: int = HOT_KEY_ROWS, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Inner join of worker-keyed rows to task-keyed rows on (job, task).
 
-    With ``salt`` (by default: when ``instances`` is planned at
-    ``SALT_FROM_BYTES`` or more) task keys holding more than ``hot_rows``
-    runs are spread over salts: each worker row takes a salt from a hash of
+    With ``salt`` task keys holding more than ``hot_rows`` runs are spread
+    over salts: each worker row takes a salt from a hash of
     its worker name, and the task rows of a hot key are repeated once per
     salt. Other keys keep salt 0 and join as usual.
     """
-    if salt is None:
-        salt = planned_bytes(instances) >= SALT_FROM_BYTES
     if not salt:
         return runs.join(task_side, TASK_KEY, "inner")
     hot = F.broadcast(hot_task_keys(instances, hot_rows, rows_per_salt))

@@ -8,13 +8,16 @@ from fleetcost.operators import cost as C
 from fleetcost.operators import hourly as H
 from fleetcost.operators import model as MD
 from fleetcost.operators import usage as U
+from fleetcost.sources.bronze import write_parquet
 from fleetcost.sources.tables import Tables
+from fleetcost.sources.workspace import job_dir
 
 
 class TraceContext:
     """Frames shared by the cost jobs, built lazily from one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.t = Tables(spark, folder)
 
     def base(self) -> DataFrame:
@@ -28,6 +31,16 @@ class TraceContext:
         """Hourly usage summed to (hour, *keys)."""
         return H.usage_by(self.base(), list(keys))
 
+    def stored_usage(self, *keys: str) -> DataFrame:
+        """Like :meth:`usage`, written to the shared folder and read from there.
+
+        For jobs that use the sums more than once: the usage join and the hour
+        split then run once.
+        """
+        path = job_dir(self.spark, "hourly_sums", fresh=True)
+        write_parquet(self.usage(*keys), path)
+        return self.spark.read.parquet(path)
+
     def points(self) -> DataFrame:
         return C.price_points(self.t.price_quotes, self.t.tco_assumptions)
 
@@ -45,7 +58,7 @@ class TraceContext:
         return MD.fleet_gpus(self.t.machine_specs)
 
     def fleet_util(self) -> DataFrame:
-        return MD.fleet_utilization(self.base(), self.t.machine_specs)
+        return MD.fleet_utilization(self.stored_usage("gpu_type"), self.t.machine_specs)
 
 
 def price_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fleetcost.sources.tables import Tables
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
-    return FC.hourly_demand_series(TraceContext(spark, folder).usage("gpu_type"))
+    return FC.hourly_demand_series(TraceContext(spark, folder).stored_usage("gpu_type"))
 
 
 def hourly_demand_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
 def cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Hours whose GPU cost departs from trend and weekly pattern by more than three standard deviations."""
     ctx = TraceContext(spark, folder)
-    usage = ctx.usage("gpu_type")
+    usage = ctx.stored_usage("gpu_type")
     return FC.cost_anomalies(C.price_usage(usage, ctx.points()), FC.hourly_demand_series(usage))
 
 

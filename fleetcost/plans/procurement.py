@@ -56,11 +56,11 @@ def rent_or_own_verdict(spark: SparkSession, folder: str) -> DataFrame:
 def breakeven_by_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Break-even per GPU type and workload class, each class sized by its P90 hourly allocation."""
     ctx = TraceContext(spark, folder)
-    usage = ctx.usage("gpu_type", "workload_class")
+    usage = ctx.stored_usage("gpu_type", "workload_class")
     return PR.breakeven_by_workload(usage, ctx.t.tco_assumptions, PR.on_demand_price(ctx.points()))
 
 
 def procurement_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Cheapest mix of committed, on-demand and spot GPUs per type for P90 demand."""
     ctx = TraceContext(spark, folder)
-    return PR.procurement_mix(ctx.usage("gpu_type", "workload_class"), ctx.points(), _tco(ctx))
+    return PR.procurement_mix(ctx.stored_usage("gpu_type", "workload_class"), ctx.points(), _tco(ctx))

@@ -226,14 +226,14 @@ def cost_showback_report(spark: SparkSession, folder: str, out: str | None = Non
     """Write the showback table (cost per user and workload class)."""
     out = _out(spark, "cost_showback_report", out)
     ctx = TraceContext(spark, folder)
-    priced = ctx.priced_by("job_name", "workload_class", "gpu_type")
+    priced = C.price_usage(ctx.stored_usage("job_name", "workload_class", "gpu_type"), ctx.points())
     return _stage(C.cost_showback(priced, ctx.t.gpu_jobs), os.path.join(out, "showback"))
 
 
 def demand_forecast_backtest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Backtest the baselines per GPU type and write the scores table."""
     out = _out(spark, "demand_forecast_backtest", out)
-    usage = TraceContext(spark, folder).usage("gpu_type")
+    usage = TraceContext(spark, folder).stored_usage("gpu_type")
     series = _stage(FC.hourly_demand_series(usage), os.path.join(out, "_series"))
     return _stage(FC.backtest_summary(FC.rolling_backtest(series)), os.path.join(out, "scores"))
 

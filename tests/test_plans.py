@@ -2,6 +2,7 @@
 
 import pytest
 
+from fleetcost.operators import hourly
 from fleetcost.plans import cost, forecast, procurement, profile, quality, waste
 
 JOBS = [
@@ -31,3 +32,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(plan_gpu), GreaterThan(plan_gpu,0.0)" in plan or "GreaterThan(plan_gpu,0.0)" in plan
     # The sensor scan reads only the key and the reading it needs.
     assert "ReadSchema: struct<job_name:string,task_name:string,worker_name:string,gpu_wrk_util:double>" in plan
+
+
+@pytest.mark.parametrize("job", [
+    forecast.hourly_demand_series, cost.fleet_utilization, forecast.cost_anomalies, procurement.sensitivity_sweep,
+], ids=lambda j: j.__name__)
+def test_usage_is_split_into_hours_once(spark, sf001, job, monkeypatch):
+    splits = []
+    split = hourly.hourly_pieces
+    monkeypatch.setattr(hourly, "hourly_pieces", lambda *a, **k: splits.append(1) or split(*a, **k))
+    plan = physical_plan(job(spark, sf001))
+    # The one split was stored: what is left reads its sums, not the runs.
+    assert len(splits) == 1 and "gpu_sensors" not in plan and "hourly_sums" in plan
