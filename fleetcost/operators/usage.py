@@ -210,9 +210,15 @@ def job_users(jobs: DataFrame) -> DataFrame:
 
 
 def waste_by_user_top(base: DataFrame, jobs: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` users who left the most allocated GPU-hours unused."""
-    rows = closed_usage(base).join(job_users(jobs), "job_name", "left")
-    g = rows.groupBy("user").agg(*_waste_aggs())
+    """The ``k`` users who left the most allocated GPU-hours unused.
+
+    Hours are summed per job before users are joined, so a job with many runs
+    meets its user as one row.
+    """
+    per_job = closed_usage(base).groupBy("job_name").agg(*_waste_aggs())
+    g = per_job.join(job_users(jobs), "job_name", "left").groupBy("user").agg(
+        F.sum("allocated_gpu_hours").alias("allocated_gpu_hours"), F.sum("used_gpu_hours").alias("used_gpu_hours")
+    )
     g = g.select(
         "user", "allocated_gpu_hours",
         F.coalesce(F.col("used_gpu_hours"), F.lit(0.0)).alias("used_gpu_hours"),
