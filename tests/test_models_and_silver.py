@@ -27,10 +27,10 @@ def test_silver_refresh(spark, odd, scratch):
     assert r["start_ts"] == dt.datetime(2026, 3, 2) + dt.timedelta(seconds=r["start_time"])
     assert inst.where(F.col("end_time").isNull() != F.col("censored")).count() == 0
     for t in TRACE_TABLES:
-        silver = spark.read.parquet(os.path.join(scratch, t))
+        silver = Tables(spark, scratch)[t]
         assert silver.count() == raw[t].count()
         assert silver.where(F.col("source_table") != t).count() == 0
-    sensors = spark.read.parquet(os.path.join(scratch, "gpu_sensors"))
+    sensors = Tables(spark, scratch).gpu_sensors
     assert sensors.agg(F.sum("gpu_wrk_util")).collect()[0][0] == pytest.approx(
         raw.gpu_sensors.agg(F.sum("gpu_wrk_util")).collect()[0][0] / 100)
 
