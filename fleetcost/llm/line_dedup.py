@@ -1,10 +1,15 @@
 """Fuzzy deduplication of lines across documents, in DataFrame operations only.
 
-A line's shingles are the eight characters from each word's start on. Its MinHash
-signature is its dozen lowest shingle hashes; every three neighbours in it make a
-band, whatever their rank, so an extra low hash on one side does not misalign the
-rest. Lines that share a band are compared with the first of them by exact Jaccard
-similarity. Similar lines form components, of which one line stays.
+Two lines are similar by the Jaccard similarity of their shingles: eight characters
+from every position on, the seven before the line's start included, so that each
+character counts in eight of them.
+
+To find such lines, a signature is made of fewer shingles, which still cover the
+whole line: those from each word's start on and, in longer words, from every
+character after the eighth. It is the dozen lowest hashes of them; every three
+neighbours in it make a band, whatever their rank, so an extra low hash on one side
+does not misalign the rest. Lines that share a band are compared with the first of
+them. Similar lines form components, of which one line stays.
 """
 
 from __future__ import annotations
@@ -16,7 +21,9 @@ from fleetcost.llm.components import components
 from fleetcost.llm.store import stored
 from fleetcost.sources.tables import table_path
 
-_SHINGLES = r"(?:^|\s)(?=(\S.{0,7}))"
+_SHINGLES = r"(?s)(?=(.{1,8}))."
+_BEFORE = "\n" * 7  # no line holds these
+_SIGNING = r"(?s)(?=(\S.{0,7}))(?:(?<!\S)\S{1,8}+|\S)"
 _LOWEST, _BAND = 12, 3
 _BANDS = [f"band{k}" for k in range(_LOWEST - _BAND + 1)]
 _SLOTS = 20  # bits of a broadcast filter: a million keys at most
@@ -49,7 +56,7 @@ def drop_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """One row per distinct line with its bands. Lines with few shingles have one band of all."""
-    shingles = F.transform(F.regexp_extract_all("line", F.lit(_SHINGLES), 1), lambda s: F.xxhash64(s))
+    shingles = F.transform(F.regexp_extract_all("line", F.lit(_SIGNING), 1), lambda s: F.xxhash64(s))
     lowest = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _LOWEST)
     signed = lines.select("line_key", lowest.alias("lowest"))
     at = lambda k: F.get("lowest", F.lit(k))
@@ -67,14 +74,21 @@ def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     pairs = banded.select(F.col("line_key").alias("a"), first.alias("b")).where("a <> b").distinct()
     pairs = stored(pairs, "line-pairs")
     keys = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
-    shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(_SHINGLES), 1))
     compared = _thinned(lines, keys).select("line_key", "line").join(keys, "line_key").dropDuplicates(["line_key"])
-    compared = stored(compared.select("line_key", shingles.alias("shingles")), "compared-lines")
+    compared = stored(compared, "compared-lines")
     for side in "ab":
-        pairs = pairs.join(compared.select(F.col("line_key").alias(side), F.col("shingles").alias(f"{side}_shingles")), side)
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    every = F.size("a_shingles") + F.size("b_shingles") - common
-    return pairs.where(common * 100 >= every * percent).select("a", "b")
+        pairs = pairs.join(compared.select(F.col("line_key").alias(side), F.col("line").alias(f"{side}_line")), side)
+    return pairs.where(_alike("a_line", "b_line", percent)).select("a", "b")
+
+
+def _alike(line: str, other: str, percent: int) -> Column:
+    """Whether two lines are similar; the lambda has each one's shingles made once."""
+    sets = F.struct(*(
+        F.array_distinct(F.regexp_extract_all(F.concat(F.lit(_BEFORE), text), F.lit(_SHINGLES), 1)).alias(name)
+        for name, text in (("a", line), ("b", other))
+    ))
+    common = lambda s: F.size(F.array_intersect(s["a"], s["b"]))
+    return F.exists(F.array(sets), lambda s: common(s) * (100 + percent) >= (F.size(s["a"]) + F.size(s["b"])) * percent)
 
 
 def _thinned(lines: DataFrame, keys: DataFrame) -> DataFrame:

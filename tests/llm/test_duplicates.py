@@ -1,5 +1,6 @@
 """Line, passage and document deduplication against brute force."""
 
+import random
 import re
 from itertools import combinations
 
@@ -65,6 +66,20 @@ def test_similar_lines(documents, texts):
     assert all(r["text"] == texts[k] for k, r in found.items() if not r["n_removed"])
 
 
+def test_lines_that_only_begin_alike(spark):
+    """Addresses, identifiers and unspaced text, all made up for the test."""
+    rng = random.Random(5)
+    some = lambda letters, n: "".join(rng.choices(letters, k=n))
+    lines = [f"https://site.example/{some('abcdefghij0123456789', 30)}" for _ in range(40)]
+    lines += [f"2024-01-{some('0123456789', 12)}" for _ in range(20)] + ["Andththwhes.", "Andththwhwh."]
+    lines += ["人工智能技术发展" + some("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏", 60) for _ in range(20)]
+    copies = [lines[0] + "/", "“" + lines[-1]]
+    documents = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(copies))], "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in drop_similar_lines(documents).collect()}
+    assert found[1]["n_removed"] == 0 and found[1]["text"] == "\n".join(lines)
+    assert found[2]["n_removed"] == 1
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     for operator in (drop_similar_lines, remove_repeats, link_similar):
         assert operator(odd_documents).count() == 6
