@@ -35,6 +35,9 @@ _SKIPPED = frozenset("nav footer aside form head noscript template svg math butt
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that hold an article's own text. Elsewhere only a long run of text counts as that.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dd blockquote pre".split())
+_LONG_RUN = 60
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark what is not an article.
 _MARKS = frozenset(
@@ -86,21 +89,24 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Container:
     """An element of a page with the text in it, as ordered parts that the page shares."""
 
-    __slots__ = ("name", "path", "parent", "skipped", "article", "first", "last", "size")
+    __slots__ = ("name", "path", "parent", "skipped", "article", "first", "last", "size", "prose")
 
     def __init__(self, name: str, path: str, parent: _Container | None, skipped: bool, article: bool, first: int):
         self.name, self.path, self.parent, self.skipped, self.article = name, path, parent, skipped, article
-        self.first, self.last, self.size = first, first, 0
+        self.first, self.last, self.size, self.prose = first, first, 0, 0
 
 
 def _containers(html: str) -> tuple[list[_Container], list[str]]:
     """All containers of a page in order, and the parts of its readable text."""
     top = _Container("", "", None, False, False, 0)
     found, parts, open_, at = [top], [], top, 0
+    prose = link = False
     for tag in _TAG.finditer(html):
         if tag.start() > at and not open_.skipped:
-            parts.append(html[at : tag.start()])
-            open_.size += tag.start() - at
+            parts.append(text := html[at : tag.start()])
+            open_.size += len(text)
+            if not link and (prose or len(text) >= _LONG_RUN) and not text.isspace():
+                open_.prose += len(text)
         at = tag.end()
         if not (name := tag["name"]):
             continue
@@ -109,6 +115,10 @@ def _containers(html: str) -> tuple[list[_Container], list[str]]:
             parts.append(" ")
         if name in _VOID:
             continue
+        if name == "a":
+            link = not tag["end"]
+        elif name not in _INLINE:
+            prose = name in _PROSE and not tag["end"]
         if tag["end"]:
             node = open_
             while node is not top and node.name != name:
@@ -136,6 +146,7 @@ def _containers(html: str) -> tuple[list[_Container], list[str]]:
         open_.last, open_ = len(parts), open_.parent
     for node in reversed(found[1:]):
         node.parent.size += node.size
+        node.parent.prose += node.prose
     return found, parts
 
 
@@ -154,11 +165,17 @@ def _attributes(more: str) -> tuple[set[str], str]:
 
 
 def _best(page: tuple[list[_Container], list[str]]) -> _Container | None:
-    """The innermost container with most of the page's text."""
+    """The innermost container that leaves no article text of the page outside.
+
+    An article or main element with most of the text is taken whole.
+    """
     found, _ = page
     best = found[0]
     for node in found[1:]:
-        if node.parent is best and not node.skipped and node.size > 0.6 * best.size:
+        if node.name in ("article", "main") and not node.skipped and node.size > 0.6 * best.size:
+            return node
+    for node in found[1:]:
+        if node.parent is best and not node.skipped and node.size > 0.6 * best.size and node.prose == best.prose:
             best = node
     return best if best.size else None
 

@@ -47,3 +47,16 @@ def test_main_text(spark):
     assert found[0] == f"A & B Some bold text{' and more' * 20} next line last"
     assert (found[6], found[7], found[8]) == ("", "", "plain words")
     assert extract_main_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
+
+
+def test_text_around_an_inner_container(spark):
+    inner = "<div class=entry-content><p>" + "The long part. " * 30 + "</p></div>"
+    table = "<table><tr><td>" + "Cell text. " * 40 + "</td></tr></table>"
+    bodies = [
+        f"<article><h1>Title</h1><p>Opening words.</p>{inner}<p>Closing words.</p></article>",
+        f"<div class=post><h1>Title</h1><p>Opening words.</p>{inner}<p>Closing words.</p></div>",
+        f"<div><div class=post><h1>Title</h1><div><p>Opening words.</p></div>{table}<p>Closing words.</p></div></div><div><a>Home</a></div>",
+    ]
+    pages = [(k, f"https://site{k}.example/", f"<body><nav>Menu</nav>{body}<footer>Us</footer></body>") for k, body in enumerate(bodies)]
+    for row in extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect():
+        assert row["text"].startswith("Title Opening words. ") and row["text"].endswith(". Closing words.")
