@@ -39,13 +39,16 @@ _INLINE = frozenset(
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dd blockquote pre".split())
 _LONG_RUN = 60
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark what is not an article.
+#: Classes, ids and roles, or their first parts, that mark what is not an article.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer masthead topbar toolbar cookie cookies consent notice notices alert popup modal overlay newsletter "
     "subscribe subscription signup login share sharing social related recommended comment comments disqus replies respond widget "
     "pagination pager complementary contentinfo search".split()
 )
+#: Of these, what readers write. It can be longer than the article, so its length says nothing.
+_REPLIES = frozenset("comment comments disqus replies respond".split())
+_UNSEEN = "*"  # stands among the words of an element that is not displayed
 
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,15 +92,21 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Container:
     """An element of a page with the text in it, as ordered parts that the page shares."""
 
-    __slots__ = ("name", "path", "parent", "skipped", "article", "first", "last", "size", "prose")
+    __slots__ = ("name", "path", "parent", "skipped", "article", "first", "last", "size", "prose", "marked", "place")
 
     def __init__(self, name: str, path: str, parent: _Container | None, skipped: bool, article: bool, first: int):
         self.name, self.path, self.parent, self.skipped, self.article = name, path, parent, skipped, article
         self.first, self.last, self.size, self.prose = first, first, 0, 0
+        self.marked, self.place = 0, -1  # text lost to a mark; where the mark that may be wrong stands
 
 
-def _containers(html: str) -> tuple[list[_Container], list[str]]:
-    """All containers of a page in order, and the parts of its readable text."""
+def _containers(html: str, kept: frozenset[int] = frozenset()) -> tuple[list[_Container], list[str]]:
+    """All containers of a page in order, and the parts of its readable text.
+
+    A marked element with most of the page's text is no side matter, unless an
+    article stands outside it: the page is then read again with the marks at the
+    places ``kept`` left out of account.
+    """
     top = _Container("", "", None, False, False, 0)
     found, parts, open_, at = [top], [], top, 0
     prose = link = False
@@ -107,6 +116,8 @@ def _containers(html: str) -> tuple[list[_Container], list[str]]:
             open_.size += len(text)
             if not link and (prose or len(text) >= _LONG_RUN) and not text.isspace():
                 open_.prose += len(text)
+        elif open_.place >= 0:
+            open_.marked += tag.start() - at
         at = tag.end()
         if not (name := tag["name"]):
             continue
@@ -130,23 +141,34 @@ def _containers(html: str) -> tuple[list[_Container], list[str]]:
             continue
         more = tag["more"]
         words, label = _attributes(more) if more and not more.isspace() else ((), "")
-        skipped = open_.skipped or name in _SKIPPED or not _MARKS.isdisjoint(words) or (name == "header" and not open_.article)
+        skipped = open_.skipped or name in _SKIPPED or _UNSEEN in words or (name == "header" and not open_.article)
+        place = open_.place if open_.skipped and not (name in _SKIPPED or _UNSEEN in words) else -1
+        if not skipped and name not in ("article", "main") and tag.start() not in kept and not _MARKS.isdisjoint(words):
+            skipped, place = True, tag.start() if _REPLIES.isdisjoint(words) else -1
         if (name in _CONTAINERS or skipped) and not more.endswith("/"):
             if name == "body":
                 while open_ is not top and open_.name != "html":
                     open_ = open_.parent  # an unclosed head ends here
-                skipped = False
+                skipped, place = False, -1
             article = open_.article or name in ("article", "main")
             open_ = _Container(name, f"{open_.path}/{name}{label}", open_, skipped, article, len(parts))
+            open_.place = place
             found.append(open_)
     if at < len(html) and not open_.skipped:
         parts.append(html[at:])
         open_.size += len(html) - at
+    elif open_.place >= 0:
+        open_.marked += len(html) - at
     while open_:
         open_.last, open_ = len(parts), open_.parent
     for node in reversed(found[1:]):
         node.parent.size += node.size
         node.parent.prose += node.prose
+        node.parent.marked += node.marked
+    if top.marked > top.size and not any(n.size and not n.skipped and n.name in ("article", "main") for n in found):
+        for node in found[1:]:
+            if node.place >= 0 and 2 * node.marked > top.size + top.marked:
+                return _containers(html, kept | {node.place})
     return found, parts
 
 
@@ -156,11 +178,11 @@ def _attributes(more: str) -> tuple[set[str], str]:
     for name, value, hidden in _NAMED.findall(more):
         value, name = value.strip("\"'").lower(), (name or hidden).lower()
         if name in ("class", "id", "role"):
-            words.update(re.findall(r"[a-z]+", value))
+            words.update(re.findall(r"(?<!\S)[a-z]+", value))
             if name == "class" and value.strip():
                 label = "." + re.sub(r"\d+", "", value.split()[0])
         elif name == "hidden" or (name == "aria-hidden" and value == "true") or "display:none" in value.replace(" ", ""):
-            words.add("popup")
+            words.add(_UNSEEN)
     return words, label
 
 

@@ -60,3 +60,12 @@ def test_text_around_an_inner_container(spark):
     pages = [(k, f"https://site{k}.example/", f"<body><nav>Menu</nav>{body}<footer>Us</footer></body>") for k, body in enumerate(bodies)]
     for row in extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect():
         assert row["text"].startswith("Title Opening words. ") and row["text"].endswith(". Closing words.")
+
+
+def test_article_in_an_element_with_a_misleading_class(spark):
+    article = "<h1>Title</h1><p>" + "A sentence of it. " * 20 + "</p><div class='share-buttons'>Share</div>"
+    classes = ["content with-sidebar", "no-sidebar", "post share-enabled", "search-result widget"]
+    pages = [(k, f"https://site{k}.example/", f"<div class='{c}'>{article}</div><div class=menu>Menu</div>") for k, c in enumerate(classes)]
+    pages.append((9, "https://site9.example/", f"<article class='promo'>{article}</article><div class=comments>{'<p>Nice!' * 200}</div>"))
+    for row in extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect():
+        assert row["text"] == "Title " + " ".join(["A sentence of it."] * 20)
