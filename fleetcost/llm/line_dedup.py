@@ -9,7 +9,9 @@ whole line: those from each word's start on and, in longer words, from every
 character after the eighth. It is the dozen lowest hashes of them; every three
 neighbours in it make a band, whatever their rank, so an extra low hash on one side
 does not misalign the rest. Lines that share a band are compared with the first of
-them. Similar lines form components, of which one line stays.
+them, then with all others that this leaves in different components. So no link
+between components is missed, and groups of near copies are not paired throughout.
+Of each component one line stays.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ _BEFORE = "\n" * 7  # no line holds these
 _SIGNING = r"(?s)(?=(\S.{0,7}))(?:(?<!\S)\S{1,8}+|\S)"
 _LOWEST, _BAND = 12, 3
 _BANDS = [f"band{k}" for k in range(_LOWEST - _BAND + 1)]
+_WORDS = 32  # of 64 bits each in a line's bitmap
 _SLOTS = 20  # bits of a broadcast filter: a million keys at most
 
 
@@ -68,25 +71,58 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 
 def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Links between lines that share a band and are similar."""
+    """Links between lines that share a band and are similar, enough to join their components."""
     banded = distinct.select("line_key", F.explode(F.array(*_BANDS)).alias("band")).where("band is not null")
     first = F.min("line_key").over(Window.partitionBy("band"))
-    pairs = banded.select(F.col("line_key").alias("a"), first.alias("b")).where("a <> b").distinct()
-    pairs = stored(pairs, "line-pairs")
-    keys = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
+    meeting = stored(banded.withColumn("lead", first).where("line_key <> lead"), "shared-bands")
+    keys = meeting.select("line_key").union(meeting.select("lead")).distinct()
     compared = _thinned(lines, keys).select("line_key", "line").join(keys, "line_key").dropDuplicates(["line_key"])
     compared = stored(compared, "compared-lines")
-    for side in "ab":
-        pairs = pairs.join(compared.select(F.col("line_key").alias(side), F.col("line").alias(f"{side}_line")), side)
-    return pairs.where(_alike("a_line", "b_line", percent)).select("a", "b")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line-pairs")
+        for side in "ab":
+            pairs = pairs.join(compared.select(F.col("line_key").alias(side), F.col("line").alias(f"{side}_line")), side)
+        return stored(pairs.where(_alike("a_line", "b_line", percent)).select("a", "b"), "line-links")
+
+    links = verified(meeting.select(F.col("line_key").alias("a"), F.col("lead").alias("b")))
+    return links.unionByName(verified(_across_components(meeting, components(links), _outlines(compared), percent)))
+
+
+def _outlines(compared: DataFrame) -> DataFrame:
+    """Per line, the number of its shingles and a bitmap of their hashes."""
+    hashes = compared.select("line_key", F.explode(_shingles("line")).alias("shingle")).select("line_key", F.xxhash64("shingle").alias("h"))
+    bit = "shiftleft(1L, cast(shiftrightunsigned(h, 58) as int))"
+    words = [F.expr(f"bit_or(if((h & {_WORDS - 1}) = {k}, {bit}, 0L))").alias(f"bits{k}") for k in range(_WORDS)]
+    return hashes.groupBy("line_key").agg(F.count("*").alias("size"), *words)
+
+
+def _across_components(meeting: DataFrame, roots: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a band but not yet a component. One side of each is outside its leader's.
+
+    Each bit in which two bitmaps differ stands for a shingle that only one line
+    has, so pairs with too many such bits cannot be similar and are left out.
+    """
+    leaders = meeting.select(F.col("lead").alias("line_key"), "band", "lead").distinct()
+    entries = meeting.unionByName(leaders).join(roots.withColumnRenamed("id", "line_key"), "line_key", "left")
+    leading = roots.select(F.col("id").alias("lead"), F.col("root").alias("lead_root"))
+    entries = entries.join(leading, "lead", "left").withColumn("root", F.coalesce("root", "line_key"))
+    entries = entries.withColumn("lead_root", F.coalesce("lead_root", "lead")).drop("lead").join(outlines, "line_key")
+    entries = stored(entries, "open-bands")
+    side = lambda rows, name: rows.select("band", *(F.col(c).alias(f"{name}_{c}") for c in rows.columns if c != "band"))
+    pairs = side(entries.where("root <> lead_root"), "a").join(side(entries, "b"), "band").where("a_root <> b_root")
+    differing = F.expr(" + ".join(f"bit_count(a_bits{k} ^ b_bits{k})" for k in range(_WORDS)))
+    pairs = pairs.where(differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
+    return pairs.select(F.col("a_line_key").alias("a"), F.col("b_line_key").alias("b"))
+
+
+def _shingles(line: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(_BEFORE), line), F.lit(_SHINGLES), 1))
 
 
 def _alike(line: str, other: str, percent: int) -> Column:
     """Whether two lines are similar; the lambda has each one's shingles made once."""
-    sets = F.struct(*(
-        F.array_distinct(F.regexp_extract_all(F.concat(F.lit(_BEFORE), text), F.lit(_SHINGLES), 1)).alias(name)
-        for name, text in (("a", line), ("b", other))
-    ))
+    sets = F.struct(_shingles(line).alias("a"), _shingles(other).alias("b"))
     common = lambda s: F.size(F.array_intersect(s["a"], s["b"]))
     return F.exists(F.array(sets), lambda s: common(s) * (100 + percent) >= (F.size(s["a"]) + F.size(s["b"])) * percent)
 

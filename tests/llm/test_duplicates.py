@@ -80,6 +80,16 @@ def test_lines_that_only_begin_alike(spark):
     assert found[2]["n_removed"] == 1
 
 
+def test_near_copies_among_lines_of_one_template(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghiklmnoprstu", k=6))
+    template = " ".join(word() for _ in range(30))
+    lines = [f"{template} {' '.join(word() for _ in range(8))}" for _ in range(300)]
+    documents = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(f"{line}!" for line in lines))], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["n_removed"] for r in drop_similar_lines(documents).collect()}
+    assert found == {1: 0, 2: 300}
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     for operator in (drop_similar_lines, remove_repeats, link_similar):
         assert operator(odd_documents).count() == 6
