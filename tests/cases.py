@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from fleetcost.operators import capacity as CA
 from fleetcost.operators import cost as C
 from fleetcost.operators import forecast as FC
 from fleetcost.operators import hourly as H
@@ -10,6 +11,7 @@ from fleetcost.operators import procurement as PR
 from fleetcost.operators import profile as P
 from fleetcost.operators import quality as Q
 from fleetcost.operators import usage as U
+from fleetcost.plans import capacity as capacity_jobs
 from fleetcost.plans import cost as cost_jobs
 from fleetcost.plans import forecast as forecast_jobs
 from fleetcost.plans import procurement as procurement_jobs
@@ -95,4 +97,6 @@ CASES = {
     "stream_ticks_to_bronze": (stream_jobs.stream_ticks_to_bronze, S.STREAM_TICKS_TO_BRONZE_SQL),
     "stream_burn_rate": (stream_jobs.stream_burn_rate, S.STREAM_BURN_RATE_SQL),
     "stream_budget_alerts": (stream_jobs.stream_budget_alerts, S.STREAM_BUDGET_ALERTS_SQL),
+    "peak_gpu_allocation": (capacity_jobs.peak_gpu_allocation, CA.PEAK_GPU_ALLOCATION_SQL),
+    "idle_machine_hours": (capacity_jobs.idle_machine_hours, CA.IDLE_MACHINE_HOURS_SQL),
 }
