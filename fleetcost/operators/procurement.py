@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
+from fleetcost.operators import forecast as FC
 from fleetcost.operators.cost import PRICE_POINTS_BODY
 from fleetcost.operators.hourly import TYPED_PIECES_CTE
 from fleetcost.operators.model import EXCLUSION_REPORT_SQL, FLEET_SQL, FLEET_UTILIZATION_SQL
@@ -274,76 +275,79 @@ def breakeven_by_workload(usage: DataFrame, assumptions: DataFrame, od_price: Da
     )
 
 
-# Workload classes that must not run on interruptible (spot) capacity:
-# distributed training loses the whole gang on one interruption, and
-# interactive work cannot be retried.
-SPOT_SENSITIVE = ["distributed_training", "interactive"]
-COMMITMENTS = ["owned", "reserved_1y", "reserved_3y"]
+PLANS = ["on_demand", "reserved_1y", "reserved_3y", "spot"]
 
 
-def procurement_mix(usage: DataFrame, points: DataFrame, tco: DataFrame, quantile: float = 0.9,
-                    as_of: _dt.datetime = TRACE_END, region: str = "kr-1") -> DataFrame:
-    """Cheapest mix of committed, on-demand and spot GPUs per type.
+def plan_prices(points: DataFrame, region: str = "kr-1", as_of: _dt.datetime = TRACE_END) -> DataFrame:
+    """Per type, the KRW price per GPU-hour of each plan in force at ``as_of``; NULL where there is none."""
+    p = points.where((F.col("region") == region) & (TA.epoch_seconds(F.col("valid_from")) <= F.lit(as_of.timestamp())))
+    latest = p.groupBy("gpu_type", "plan").agg(F.max_by("krw_per_gpu_hour", "valid_from").alias("krw"))
+    return latest.groupBy("gpu_type").pivot("plan", PLANS).agg(F.first("krw"))
 
-    The mix is sized for P90 demand: each type's hourly allocated GPU-hours
-    over the grid, clipped at their P90 level (the peak the fleet must
-    serve). A commitment (owned fleet, 1-year or 3-year reservation) covers
-    a base of ``b`` GPUs in every hour; the excess above it is bought on
-    demand, and the share of it from spot-tolerant work is bought on spot
-    when spot is cheaper.
-    Candidates are every whole base from 0 to the peak for each commitment,
-    scored against the hourly demand; ties go to the smaller base, then the
-    commitment name.
+
+def forecast_load(usage: DataFrame) -> DataFrame:
+    """P90 forecast demand per type and hour: ``total``, and ``gang`` for distributed training.
+
+    ``usage`` is hourly usage with gpu_type and workload_class. Distributed training is
+    forecast by itself, as it may not use spot capacity: one interruption stops every
+    worker. Neither figure is negative, and the part is at most the whole.
     """
-    dense = _dense_group_hours(usage, ["gpu_type"])
-    flex = usage.where(F.col("gpu_type").isNotNull()).groupBy("gpu_type").agg(
-        M.safe_div(F.sum(F.when(~F.col("workload_class").isin(SPOT_SENSITIVE), F.col("allocated_gpu_hours")).otherwise(0.0)),
-                   F.sum("allocated_gpu_hours")).alias("flex_share")
-    )
-    demand = dense.select("gpu_type", "hour", F.col("alloc").alias("demand"))
-    cutoff = as_of.timestamp()
-    p = points.where((F.col("region") == region) & (TA.epoch_seconds(F.col("valid_from")) <= F.lit(cutoff)))
-    w = Window.partitionBy("gpu_type", "plan").orderBy(F.col("valid_from").desc())
-    latest = p.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    rates = latest.groupBy("gpu_type").pivot("plan", ["on_demand", "reserved_1y", "reserved_3y", "spot"]).agg(
-        F.first("krw_per_gpu_hour")
-    )
-    owned = tco.select("gpu_type", (F.col("annual_tco_krw") / (F.col("gpus") * F.lit(float(HOURS_PER_YEAR)))).alias("owned"))
-    r = rates.join(owned, "gpu_type", "left").join(flex, "gpu_type").where(F.col("on_demand").isNotNull())
-    peak = demand.groupBy("gpu_type").agg(
-        F.ceil(F.percentile("demand", quantile)).cast("long").alias("p90_gpus"),
-        F.count(F.lit(1)).alias("hours"),
-    )
-    commits = r.select(
-        "gpu_type", "on_demand", "spot", "flex_share",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("commitment"), F.col(c).alias("rate")) for c in COMMITMENTS])).alias("_c"),
-    ).select("gpu_type", "on_demand", "spot", "flex_share", "_c.commitment", "_c.rate").where(F.col("rate").isNotNull())
-    cand = commits.join(peak, "gpu_type").select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("p90_gpus"))).alias("base_gpus")
-    )
-    # Excess demand above the base, hour by hour; demand above the P90 level
-    # is clipped there, since the mix is sized for P90 demand.
-    d = demand.join(peak.select("gpu_type", "p90_gpus"), "gpu_type").select(
-        "gpu_type", F.least(F.col("demand"), F.col("p90_gpus").cast("double")).alias("d")
+    only = F.when(F.col("workload_class") == "distributed_training", F.col("allocated_gpu_hours")).otherwise(0.0)
+    p90 = lambda u: FC.forecast_quantiles(FC.forecast_seasonal_naive(FC.hourly_demand_series(u))).select("series_id", "hour", "p90")
+    total = p90(usage).where("p90 is not null").withColumn("total", F.greatest("p90", F.lit(0.0))).drop("p90")
+    gang = p90(usage.withColumn("allocated_gpu_hours", only)).withColumnRenamed("p90", "gang")
+    load = total.join(gang, ["series_id", "hour"])
+    return load.select(F.col("series_id").alias("gpu_type"), "hour", "total", F.least(F.greatest("gang", F.lit(0.0)), "total").alias("gang"))
+
+
+def procurement_mix(load: DataFrame, tco: DataFrame, prices: DataFrame) -> DataFrame:
+    """The cheapest mix of owned, reserved, on-demand and spot GPUs per type for a forecast load.
+
+    A base of whole GPUs, owned or reserved, is paid in every hour. Load above it is
+    bought on spot, or on demand where spot is missing or dearer and for distributed
+    training. The cost is convex in the base: one GPU more costs its price in every hour
+    and saves the price of what it replaces in the hours whose load is that high. So the
+    best base is where loads, sorted from the top and weighted by what they would cost,
+    have come to the price of a GPU for all hours, rounded down or up. Only those two are
+    priced. Equal costs take the smaller base, and owned before reserved GPUs.
+
+    ``load`` is :func:`forecast_load`, ``prices`` :func:`plan_prices`; ``tco`` has
+    annual_tco_krw and gpus. A type without an on-demand price or a load has no row.
+    """
+    owned = tco.select("gpu_type", M.safe_div(F.col("annual_tco_krw"), F.col("gpus") * F.lit(float(HOURS_PER_YEAR))).alias("owned"))
+    rates = prices.where("on_demand is not null").join(owned, "gpu_type").select(
+        "gpu_type", "on_demand", "owned", F.least("reserved_1y", "reserved_3y").alias("reserved"),
+        F.coalesce(F.col("spot") <= F.col("on_demand"), F.lit(False)).alias("on_spot"), F.least("spot", "on_demand").alias("spot"),
+    ).withColumn("base_price", F.least("owned", "reserved"))
+    hours = load.join(rates, "gpu_type")
+
+    steps = hours.select("gpu_type", "base_price", F.inline(F.array(
+        F.struct(F.col("total").alias("level"), F.col("spot").alias("price")),
+        F.struct(F.col("gang").alias("level"), (F.col("on_demand") - F.col("spot")).alias("price")),
+    )))
+    by_type = Window.partitionBy("gpu_type")
+    saved = F.sum("price").over(by_type.orderBy(F.desc("level")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    steps = steps.withColumn("saved", saved).withColumn("paid", F.col("base_price") * F.count("*").over(by_type) / 2)
+    best = steps.groupBy("gpu_type").agg(F.coalesce(F.max(F.when(F.col("saved") > F.col("paid"), F.col("level"))), F.lit(0.0)).alias("level"))
+    bases = best.select("gpu_type", F.explode(F.array_distinct(F.array(F.floor("level"), F.ceil("level")))).alias("base"))
+
+    above = lambda load: F.sum(F.greatest(F.col(load) - F.col("base"), F.lit(0.0)))
+    on_demand = above("gang") + F.when(F.first("on_spot"), 0.0).otherwise(above("total") - above("gang"))
+    mixes = hours.join(bases, "gpu_type").groupBy("gpu_type", "base").agg(
+        F.count("*").alias("hours"), on_demand.alias("on_demand_gpu_hours"), above("total").alias("bought"),
+        *(F.first(c).alias(c) for c in ("on_demand", "spot", "owned", "reserved", "base_price")),
+    ).withColumn("spot_gpu_hours", F.col("bought") - F.col("on_demand_gpu_hours"))
+    cost = (
+        F.coalesce(F.col("base") * F.col("hours") * F.col("base_price"), F.lit(0.0))
+        + F.col("on_demand_gpu_hours") * F.col("on_demand") + F.col("spot_gpu_hours") * F.col("spot")
     )
-    spot_rate = F.least(F.coalesce(F.col("spot"), F.col("on_demand")), F.col("on_demand"))
-    scored = cand.join(d, "gpu_type").groupBy(
-        "gpu_type", "commitment", "base_gpus", "rate", "on_demand", "spot", "flex_share", "hours", "p90_gpus"
-    ).agg(F.sum(F.greatest(F.col("d") - F.col("base_gpus"), F.lit(0.0))).alias("excess_gpu_hours"))
-    scored = scored.select(
-        "*",
-        (F.col("base_gpus") * F.col("hours") * F.col("rate")).alias("committed_cost_krw"),
-        (F.col("excess_gpu_hours") * (F.lit(1.0) - F.col("flex_share"))).alias("on_demand_gpu_hours"),
-        (F.col("excess_gpu_hours") * F.col("flex_share")).alias("spot_gpu_hours"),
-    ).withColumns({
-        "on_demand_cost_krw": F.col("on_demand_gpu_hours") * F.col("on_demand"),
-        "spot_cost_krw": F.col("spot_gpu_hours") * spot_rate,
-    }).withColumn("total_cost_krw", F.col("committed_cost_krw") + F.col("on_demand_cost_krw") + F.col("spot_cost_krw"))
-    best = Window.partitionBy("gpu_type").orderBy("total_cost_krw", "base_gpus", "commitment")
-    return scored.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1).select(
-        "gpu_type", "p90_gpus", "commitment", "base_gpus", "committed_cost_krw", "on_demand_gpu_hours",
-        "on_demand_cost_krw", "spot_gpu_hours", "spot_cost_krw", "total_cost_krw",
+    own = F.coalesce(F.col("owned") <= F.col("reserved"), F.col("owned").isNotNull())
+    mixes = mixes.select(
+        "gpu_type", F.when(own, F.col("base")).otherwise(0).alias("owned_gpus"), F.when(own, 0).otherwise(F.col("base")).alias("reserved_gpus"),
+        "on_demand_gpu_hours", "spot_gpu_hours", cost.alias("cost_krw"), "base",
     )
+    chosen = mixes.groupBy("gpu_type").agg(F.min_by(F.struct(*mixes.columns[1:-1]), F.struct("cost_krw", "base")).alias("mix"))
+    return chosen.select("gpu_type", "mix.*")
 
 
 # -- Expected results in DuckDB SQL over the tables, for tests ---------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcost.operators import model as MD
 from fleetcost.operators import model as MD
 from fleetcost.operators import procurement as PR
 from fleetcost.plans.cost import TraceContext
@@ -61,6 +62,9 @@ def breakeven_by_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def procurement_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Cheapest mix of committed, on-demand and spot GPUs per type for P90 demand."""
+    """Cheapest mix of owned, reserved, on-demand and spot GPUs per type for P90 forecast demand."""
     ctx = TraceContext(spark, folder)
-    return PR.procurement_mix(ctx.stored_usage("gpu_type", "workload_class"), ctx.points(), _tco(ctx))
+    usage = ctx.stored_usage("gpu_type", "workload_class")
+    by_type = usage.groupBy("hour", "gpu_type").agg(F.sum("used_gpu_hours").alias("used_gpu_hours"))
+    tco = PR.onprem_tco(MD.fleet_utilization(by_type, ctx.t.machine_specs), ctx.fleet(), ctx.t.tco_assumptions)
+    return PR.procurement_mix(PR.forecast_load(usage), tco, PR.plan_prices(ctx.points()))

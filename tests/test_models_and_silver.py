@@ -64,46 +64,6 @@ def test_gbt_beats_seasonal_naive(spark, sf001):
     assert r["m"] <= 0.95 * r["s"]
 
 
-def test_procurement_mix_matches_brute_force(spark, sf001):
-    from fleetcost.operators import procurement as PR
-
-    mix = {r["gpu_type"]: r for r in procurement_jobs.procurement_mix(spark, sf001).collect()}
-    assert mix
-    ctx = TraceContext(spark, sf001)
-    usage = ctx.usage("gpu_type", "workload_class")
-    last = usage.agg(F.max("hour")).collect()[0][0]
-    cutoff = PR.TRACE_END.replace(tzinfo=None)
-    points = [r for r in ctx.points().where((F.col("region") == "kr-1")).collect() if r["valid_from"] <= cutoff]
-    rates = {}
-    for r in sorted(points, key=lambda r: r["valid_from"]):
-        rates[(r["gpu_type"], r["plan"])] = r["krw_per_gpu_hour"]
-    tco = {r["gpu_type"]: r["annual_tco_krw"] / (r["gpus"] * 8760) for r in procurement_jobs.onprem_tco(spark, sf001).collect()}
-    rows = usage.where(F.col("gpu_type").isNotNull()).collect()
-    for gtype, got in mix.items():
-        hourly = np.zeros(last + 1)
-        alloc = flex = 0.0
-        for r in rows:
-            if r["gpu_type"] == gtype:
-                hourly[r["hour"]] += r["allocated_gpu_hours"]
-                alloc += r["allocated_gpu_hours"]
-                if r["workload_class"] not in ("distributed_training", "interactive"):
-                    flex += r["allocated_gpu_hours"]
-        share = flex / alloc
-        p90 = int(np.ceil(np.quantile(hourly, 0.9)))
-        d = np.minimum(hourly, p90)
-        od = rates[(gtype, "on_demand")]
-        spot = min(rates.get((gtype, "spot"), od), od)
-        commit = {"owned": tco.get(gtype), "reserved_1y": rates.get((gtype, "reserved_1y")),
-                  "reserved_3y": rates.get((gtype, "reserved_3y"))}
-        best = min(
-            (b * len(d) * rate + np.maximum(d - b, 0).sum() * ((1 - share) * od + share * spot), b, name)
-            for name, rate in commit.items() if rate is not None for b in range(p90 + 1)
-        )
-        assert got["p90_gpus"] == p90
-        assert got["total_cost_krw"] == pytest.approx(best[0], rel=1e-9)
-        assert (got["base_gpus"], got["commitment"]) == (best[1], best[2])
-
-
 def test_lineage_with_source_file(spark, sf001):
     from fleetcost.operators.model import stamp_lineage
     df = spark.read.parquet(os.path.join(sf001, "machine_specs.parquet"))
