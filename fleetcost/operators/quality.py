@@ -59,13 +59,48 @@ def gate_physical_cap(base: DataFrame, instances: DataFrame, machines: DataFrame
         alloc = U.waste_extend_censored(base, instances)
     else:
         raise ValueError(f"unknown policy {policy!r}")
+    r = alloc.crossJoin(F.broadcast(physical_gpu_hours(instances, machines)))
+    return gate_row(r, "gate_physical_cap", F.try_divide("allocated_gpu_hours", "physical_gpu_hours"), threshold, "fail")
+
+
+def physical_gpu_hours(instances: DataFrame, machines: DataFrame) -> DataFrame:
+    """One row: the GPU-hours that the fleet could provide from the first start to the last end."""
     # A machine counts once, also when it is listed under two GPU types.
     per_machine = machines.where(F.col("machine").isNotNull()).groupBy("machine").agg(F.max("cap_gpu").alias("cap_gpu"))
     gpus = per_machine.agg(F.sum("cap_gpu").alias("_gpus"))
     window = P.observation_window(instances)
-    r = alloc.crossJoin(F.broadcast(gpus)).crossJoin(F.broadcast(window))
-    observed = F.try_divide(F.col("allocated_gpu_hours"), F.col("_gpus") * F.col("span_days") * 24.0)
-    return gate_row(r, "gate_physical_cap", observed, threshold, "fail")
+    return gpus.crossJoin(F.broadcast(window)).select((F.col("_gpus") * F.col("span_days") * 24.0).alias("physical_gpu_hours"))
+
+
+def model_tests(tables, keys: dict[str, list[str]], physical: DataFrame, threshold: float = 1.05) -> DataFrame:
+    """One row per model table: its rows, a fact's allocated GPU-hours, and whether it passed.
+
+    Every key has to occur once. The usage fact's GPU types and workload classes also have
+    to be in their dimensions (a NULL type is none), and its hours within ``threshold``
+    times the ``physical`` GPU-hours of the fleet, which have to be known.
+    """
+    rows = []
+    for name, key in keys.items():
+        fact = name.startswith("fct_")
+        hours = F.sum("allocated_gpu_hours") if fact else F.lit(None).cast("double")
+        per_key = tables[name].groupBy(*key).agg(F.count("*").alias("n"), hours.alias("hours"))
+        total = F.sum("hours") if fact else F.lit(None).cast("double")
+        rows.append(per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), total.alias("allocated_gpu_hours"), F.coalesce(F.max("n") <= 1, F.lit(True)).alias("passed"))
+                    .select(F.lit(name).alias("table"), "*"))
+    usage = tables["fct_gpu_usage_hourly"].groupBy("gpu_type", "workload_class").agg(F.sum("allocated_gpu_hours").alias("hours"))
+    for dimension, column in (("dim_gpu_type", "gpu_type"), ("dim_workload", "workload_class")):
+        known = tables[dimension].select(column).distinct().withColumn(f"known_{column}", F.lit(True))
+        usage = usage.join(known, column, "left")
+    # Both are aggregates of one row.
+    fits = usage.agg(
+        F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"),
+        F.count_if(F.col("gpu_type").isNotNull() & F.col("known_gpu_type").isNull() | F.col("known_workload_class").isNull()).alias("strangers"),
+    ).crossJoin(F.broadcast(physical)).select(
+        F.lit("fct_gpu_usage_hourly").alias("table"),
+        F.coalesce((F.col("strangers") == 0) & (F.col("hours") <= threshold * F.col("physical_gpu_hours")), F.lit(False)).alias("fits"),
+    )
+    result = reduce(DataFrame.unionByName, rows).join(F.broadcast(fits), "table", "left")
+    return result.select("table", "rows", "allocated_gpu_hours", (F.col("passed") & F.coalesce("fits", F.lit(True))).alias("passed"))
 
 
 def gate_tag_fill(group_tags: DataFrame) -> DataFrame:

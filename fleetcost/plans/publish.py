@@ -28,6 +28,7 @@ from fleetcost.operators import quality as Q
 from fleetcost.operators import usage as U
 from fleetcost.plans import quality as PQ
 from fleetcost.plans.cost import TraceContext
+from fleetcost.sources import releases as R
 from fleetcost.sources.bronze import write_parquet
 from fleetcost.sources.schemas import TRACE_TABLES
 from fleetcost.sources.tables import Tables, table_path
@@ -220,6 +221,48 @@ def quality_gate_run(spark: SparkSession, folder: str, out: str | None = None,
     return gates
 
 
+# -- Gold ----------------------------------------------------------------------
+
+#: Key of each Gold table.
+GOLD_KEYS = {
+    "fct_gpu_usage_hourly": ["hour", "job_name", "task_name", "worker_name", "gpu_type", "workload_class"],
+    "fct_job_cost": ["job_name"],
+    "dim_machine": ["machine"],
+    "dim_gpu_type": ["gpu_type"],
+    "dim_price_point": ["gpu_type", "region", "plan", "valid_from"],
+    "dim_workload": ["workload_class"],
+}
+
+
+def gold_model_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the Gold model, test it, and publish all six tables at once if every test passes.
+
+    Returns one row per table with its size and whether it is sound, from the table
+    ``results`` of the new release, where it is recorded either way. If a test fails, the
+    run ends in :class:`GateFailure`, and readers (``releases.published``) keep the tables
+    published before. The facts come from one pass over the usage rows: job costs are
+    summed from the stored hourly fact.
+    """
+    out = _out(spark, "gold_model_refresh", out)
+    release = R.new_release(out)
+    ctx, t = TraceContext(spark, folder), Tables(spark, folder)
+    gold = Tables(spark, release)
+    write = lambda name, df: write_parquet(df, table_path(release, name))
+    write("fct_gpu_usage_hourly", ctx.priced())
+    write("fct_job_cost", C.job_cost(gold.fct_gpu_usage_hourly))
+    write("dim_machine", MD.dim_machine(t.machine_specs, t.gpu_instances))
+    write("dim_gpu_type", MD.dim_gpu_type(t.machine_specs, t.gpu_tasks, t.gpu_mapping, t.price_quotes))
+    write("dim_price_point", ctx.points())
+    write("dim_workload", MD.dim_workload(t.gpu_tasks))
+
+    write("results", Q.model_tests(gold, GOLD_KEYS, Q.physical_gpu_hours(t.gpu_instances, t.machine_specs)))
+    failed = [r["table"] for r in gold.results.where("not passed").select("table").collect()]
+    if failed:
+        raise Q.GateFailure(f"unsound tables: {', '.join(sorted(failed))}; nothing published")
+    R.publish(spark, out, release)
+    return gold.results
+
+
 # -- showback and backtest -----------------------------------------------------
 
 def cost_showback_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

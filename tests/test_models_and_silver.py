@@ -1,17 +1,14 @@
-"""Silver refresh, the learned challengers' acceptance rules, and the mix search."""
+"""Silver refresh and the learned challengers' acceptance rules."""
 
 import datetime as dt
 import os
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetcost.operators import learn as L
 from fleetcost.plans import forecast as forecast_jobs
-from fleetcost.plans import procurement as procurement_jobs
 from fleetcost.plans import publish
-from fleetcost.plans.cost import TraceContext
 from fleetcost.sources.schemas import TRACE_TABLES
 from fleetcost.sources.tables import Tables
 
