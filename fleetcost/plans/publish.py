@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost.functions import timeaxis as TA
+from fleetcost.operators import contract as CT
 from fleetcost.operators import cost as C
 from fleetcost.operators.hourly import HOURLY_USAGE_SQL
 from fleetcost.operators import forecast as FC
@@ -221,6 +222,22 @@ def quality_gate_run(spark: SparkSession, folder: str, out: str | None = None,
     return gates
 
 
+# -- data contract -------------------------------------------------------------
+
+def data_contract_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Check the trace against its data contract and set violating rows aside.
+
+    They go to the table ``quarantine``, stored by table and rule, each as JSON that the
+    table's schema restores. The source tables stay as they are. Returns one row per
+    table and rule.
+    """
+    path = os.path.join(_out(spark, "data_contract_check", out), "quarantine")
+    t = Tables(spark, folder)
+    found = reduce(DataFrame.unionByName, [CT.violating_rows(t, name) for name in CT.KEYS])
+    found.write.partitionBy("table", "rule").option("compression", "zstd").parquet(path)
+    return CT.contract_report(t, spark.read.schema("row string, table string, rule string").parquet(path))
+
+
 # -- Gold ----------------------------------------------------------------------
 
 #: Key of each Gold table.

@@ -3,6 +3,7 @@
 from functools import partial
 
 from fleetcost.operators import capacity as CA
+from fleetcost.operators import contract as CT
 from fleetcost.operators import cost as C
 from fleetcost.operators import forecast as FC
 from fleetcost.operators import hourly as H
@@ -99,4 +100,5 @@ CASES = {
     "stream_budget_alerts": (stream_jobs.stream_budget_alerts, S.STREAM_BUDGET_ALERTS_SQL),
     "peak_gpu_allocation": (capacity_jobs.peak_gpu_allocation, CA.PEAK_GPU_ALLOCATION_SQL),
     "idle_machine_hours": (capacity_jobs.idle_machine_hours, CA.IDLE_MACHINE_HOURS_SQL),
+    "data_contract_check": (publish_jobs.data_contract_check, CT.DATA_CONTRACT_SQL),
 }
