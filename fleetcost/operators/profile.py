@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
+from fleetcost.operators.quantiles import exact_quantiles
 from fleetcost.operators.usage import WORKER_KEY
 
 
@@ -106,25 +107,15 @@ def cluster_composition(machines: DataFrame) -> DataFrame:
 
 
 def utilization_distribution(sensors: DataFrame) -> DataFrame:
-    """Count, zero share, mean, exact median and P90, and max of readings.
-
-    Exact percentiles are computed from a value histogram: readings are first
-    counted per distinct value (a partial aggregate), and the percentile is
-    taken with those counts as frequencies. The final step holds one entry
-    per distinct reading, not one per row.
-    """
+    """Count, zero share, mean, exact median and P90, and max of readings."""
     stats = sensors.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("gpu_wrk_util") == 0).cast("long").alias("_zero"),
         F.avg("gpu_wrk_util").alias("mean"),
         F.max("gpu_wrk_util").alias("max"),
     )
-    hist = sensors.where(F.col("gpu_wrk_util").isNotNull()).groupBy("gpu_wrk_util").agg(F.count(F.lit(1)).alias("f"))
-    q = hist.agg(F.percentile(F.col("gpu_wrk_util"), [0.5, 0.9], F.col("f")).alias("_q"))
-    return stats.crossJoin(F.broadcast(q)).select(
-        "n", M.pct(F.col("_zero"), F.col("n")).alias("zero_pct"), "mean",
-        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), "max",
-    )
+    q = exact_quantiles(sensors, "gpu_wrk_util", {"p50": 0.5, "p90": 0.9})
+    return stats.crossJoin(F.broadcast(q)).select("n", M.pct(F.col("_zero"), F.col("n")).alias("zero_pct"), "mean", "p50", "p90", "max")
 
 
 def _complete_keys(df: DataFrame) -> DataFrame:
