@@ -22,7 +22,7 @@ def stream_ticks_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "stream_ticks_to_bronze", fresh=True)
     out = os.path.join(root, "ticks")
     S.land_ticks(spark, table_path(folder, "usage_ticks"), out, os.path.join(root, "_checkpoint"))
-    return spark.read.parquet(out)
+    return S.read_landed(spark, out)
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,14 +34,13 @@ def stream_burn_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Stream per-team, per-minute spend from the usage ticks, each tick counted once."""
     root = job_dir(spark, "stream_burn_rate", fresh=True)
     S.run_burn_rate(spark, table_path(folder, "usage_ticks"), _points(spark, folder), root,
-                    os.path.join(root, "_checkpoint"))
+                    os.path.join(root, "_checkpoint"), ended=True)
     return S.read_burn_rate(spark, root)
 
 
 def stream_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ticks and raise one alert per team and day when spend passes the budget."""
     root = job_dir(spark, "stream_budget_alerts", fresh=True)
-    budgets = Tables(spark, folder).team_budgets
-    S.run_budget_alerts(spark, table_path(folder, "usage_ticks"), _points(spark, folder),
-                        budgets, root, os.path.join(root, "_checkpoint"))
-    return S.read_alerts(spark, root, budgets)
+    budgets, points = Tables(spark, folder).team_budgets, _points(spark, folder)
+    S.run_budget_alerts(spark, table_path(folder, "usage_ticks"), points, budgets, root, os.path.join(root, "_checkpoint"))
+    return S.read_alerts(spark, root, points, budgets)

@@ -10,26 +10,28 @@ some late (event time behind their neighbours). Every job here:
 * prices a tick at the on-demand point of its GPU type and region in force
   at its event time, through an equi-join on (type, region, hour) to price
   points expanded to the hours they touch, then a range filter;
-* writes through a checkpointed sink, so a stop and restart resumes without
-  loss or double counting.
-
-``foreachBatch`` sinks write each micro-batch to a folder named by its batch
-id with overwrite, so a re-executed batch replaces its own earlier attempt.
+* keeps running sums in the stream's state, so each batch is computed once and
+  nothing that was stored is read again to add to it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
 from fleetcost.operators.cost import PRICE_POINTS_BODY
+from fleetcost.sources.bronze import path_exists
 from fleetcost.sources.schemas import USAGE_TICK_SCHEMA
 
 LATENESS = "6 hours"
+LANDED_SCHEMA = T.StructType([*USAGE_TICK_SCHEMA, T.StructField("day", T.DateType())])
+ALERT_SCHEMA = "team string, day date, daily_budget double, spend_usd double"
 
 
 def read_ticks(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -116,49 +118,74 @@ def land_ticks(spark: SparkSession, source: str, out: str, checkpoint: str,
     with the same checkpoint picks up only new files.
     """
     t = dedup_ticks(read_ticks(spark, source, max_files_per_trigger))
-    out_df = t.withColumn("day", TA.utc_date(F.col("ts")))
+    _append(t.withColumn("day", TA.utc_date(F.col("ts"))), out, checkpoint, "day")
+
+
+def read_landed(spark: SparkSession, out: str) -> DataFrame:
+    """The landed ticks; no rows if the feed had none."""
+    return _read(spark, out, LANDED_SCHEMA)
+
+
+def _append(rows: DataFrame, out: str, checkpoint: str, *partitions: str) -> None:
+    """Append what the source has to a table, each row exactly once."""
     q = (
-        out_df.writeStream.format("parquet").outputMode("append")
+        rows.writeStream.format("parquet").outputMode("append")
         .option("path", out).option("checkpointLocation", checkpoint).option("compression", "zstd")
-        .partitionBy("day").trigger(availableNow=True).start()
+        .partitionBy(*partitions).trigger(availableNow=True).start()
     )
     q.awaitTermination()
 
 
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 # -- burn rate -----------------------------------------------------------------
 
+def _sums() -> list[Column]:
+    cost = spend(F.col("gpu_seconds"), F.col("usd_per_gpu_hour"))
+    return [F.sum("gpu_seconds").alias("gpu_seconds"), F.sum(cost).alias("spend_usd")]
+
+
 def minute_spend(priced: DataFrame) -> DataFrame:
     """gpu_seconds and spend per (team, minute) of a priced tick frame."""
-    return priced.groupBy("team", TA.utc_minute(F.col("ts")).alias("window_start")).agg(
-        F.sum("gpu_seconds").alias("gpu_seconds"),
-        F.sum(spend(F.col("gpu_seconds"), F.col("usd_per_gpu_hour"))).alias("spend_usd"),
-    )
+    return priced.groupBy("team", TA.utc_minute(F.col("ts")).alias("window_start")).agg(*_sums())
 
 
 def run_burn_rate(spark: SparkSession, source: str, points: DataFrame, out: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
-    """Stream per-minute spend partials into ``out/parts/batch_id=N``.
+                  max_files_per_trigger: int | None = None, ended: bool = False) -> None:
+    """Append one row per team and minute to the table ``out/minutes``, when the minute is final.
 
-    Each batch's ticks are already deduplicated, so per-batch sums are
-    additive; :func:`read_burn_rate` adds them up per (team, minute).
+    Sums of open minutes are kept in the stream's state, across batches and restarts. A
+    minute is final once the feed is more than the allowed lateness past it. ``ended``
+    says that no more ticks will come: then all minutes are final, and ticks that come
+    later all the same are dropped as too late.
     """
+    closing = os.path.join(out, "closing")
+    if not path_exists(spark, closing):
+        spark.createDataFrame([], USAGE_TICK_SCHEMA).write.parquet(closing)
     lookup = tick_price_lookup(points)
-    t = price_ticks(dedup_ticks(read_ticks(spark, source, max_files_per_trigger)), lookup)
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        (minute_spend(df).write.mode("overwrite").option("compression", "zstd")
-         .parquet(os.path.join(out, "parts", f"batch_id={batch_id}")))
+    def run() -> None:
+        t = read_ticks(spark, source, max_files_per_trigger).unionByName(read_ticks(spark, closing))
+        minute = F.window("ts", "1 minute")
+        sums = price_ticks(dedup_ticks(t), lookup).groupBy("team", minute).agg(*_sums())
+        _append(sums.select("team", F.col("window.start").alias("window_start"), "gpu_seconds", "spend_usd"),
+                os.path.join(out, "minutes"), checkpoint)
 
-    q = (t.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run()
+    if ended and spark.read.schema(USAGE_TICK_SCHEMA).parquet(closing).isEmpty():
+        # A tick from the end of time moves the watermark past every minute but its own,
+        # which stays open. It may only come after all others have been read.
+        end = spark.createDataFrame([(dt.datetime(9999, 12, 31, 12),)], "ts timestamp")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in USAGE_TICK_SCHEMA if f.name != "ts"]
+        end.select("ts", *missing).coalesce(1).write.mode("append").parquet(closing)
+        run()
 
 
 def read_burn_rate(spark: SparkSession, out: str) -> DataFrame:
-    parts = spark.read.parquet(os.path.join(out, "parts"))
-    return parts.groupBy("team", "window_start").agg(
-        F.sum("gpu_seconds").alias("gpu_seconds"), F.sum("spend_usd").alias("spend_usd")
-    )
+    """Spend per team and final minute."""
+    return _read(spark, os.path.join(out, "minutes"), "team string, window_start timestamp, gpu_seconds double, spend_usd double")
 
 
 def burn_rate_batch(ticks: DataFrame, points: DataFrame) -> DataFrame:
@@ -207,56 +234,44 @@ def first_crossings(priced: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def run_budget_alerts(spark: SparkSession, source: str, points: DataFrame, budgets: DataFrame, out: str,
                       checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Stream ticks and append at most one alert per (team, day).
+    """Land the ticks and append one alert per (team, day) to the table ``out/alerts``.
 
-    Each batch stores its priced ticks by day, recomputes the day totals of
-    the (team, day) pairs it touched from the stored ticks of those days
-    only (partition pruning keeps each batch's read proportional to the
-    days it touched, not to the stream's history), and appends alerts for
-    pairs over budget that no earlier batch alerted.
+    A first stream lands each tick once in ``out/ticks``; a second one reads that table
+    and keeps each team's and day's spend as a running sum, a handful of numbers. As soon
+    as a sum is above the team's budget, the pair is sent, unless it was before.
+    An alert says what was known when it was sent and is never changed.
     """
-    lookup = tick_price_lookup(points)
-    t = price_ticks(dedup_ticks(read_ticks(spark, source, max_files_per_trigger)), lookup)
-    b = budgets.select("team", "daily_budget").cache()
-    ticks_dir = os.path.join(out, "ticks")
-    alerts_dir = os.path.join(out, "alerts")
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        cols = df.select("tick_id", "ts", "team", "gpu_seconds", "usd_per_gpu_hour",
-                         TA.utc_date(F.col("ts")).alias("day"))
-        (cols.write.mode("overwrite").partitionBy("day")
-         .parquet(os.path.join(ticks_dir, f"batch_id={batch_id}")))
-        # A batch touches a few days; only those day partitions are read back.
-        days = [r["day"] for r in cols.select("day").distinct().collect()]
-        if not days:
-            return
-        stored = spark.read.parquet(ticks_dir).where(
-            (F.col("batch_id") <= batch_id) & F.col("day").isin(days)
-        )
-        touched = cols.select("team", "day").distinct()
-        day_ticks = stored.join(touched, ["team", "day"], "left_semi").drop("day", "batch_id")
-        alerts = first_crossings(day_ticks, b)
-        if _exists(spark, alerts_dir):
-            sent = spark.read.parquet(alerts_dir).where(F.col("batch_id") < batch_id).select("team", "day")
-            alerts = alerts.join(sent, ["team", "day"], "left_anti")
-        alerts.write.mode("overwrite").parquet(os.path.join(alerts_dir, f"batch_id={batch_id}"))
-
-    q = (t.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    ticks, alerts = os.path.join(out, "ticks"), os.path.join(out, "alerts")
+    if not path_exists(spark, alerts):
+        spark.createDataFrame([], ALERT_SCHEMA).write.parquet(alerts)
+    land_ticks(spark, source, ticks, os.path.join(checkpoint, "ticks"), max_files_per_trigger)
+    if not path_exists(spark, ticks):
+        return
+    landed = spark.readStream.schema(LANDED_SCHEMA).parquet(ticks)
+    priced = price_ticks(landed, tick_price_lookup(points))
+    totals = priced.groupBy("team", "day").agg(F.sum(spend(F.col("gpu_seconds"), F.col("usd_per_gpu_hour"))).alias("spend_usd"))
+    limits = F.broadcast(budgets.select("team", "daily_budget"))
+
+    def send(changed: DataFrame, batch_id: int) -> None:
+        sent = spark.read.schema(ALERT_SCHEMA).parquet(alerts).select("team", "day")
+        fresh = changed.join(limits, "team").where("spend_usd > daily_budget").join(sent, ["team", "day"], "left_anti")
+        # One file appears as a whole or not at all, so a repeated batch finds all its alerts sent or none.
+        fresh.select("team", "day", "daily_budget", "spend_usd").coalesce(1).write.mode("append").parquet(alerts)
+
+    q = (totals.writeStream.outputMode("update").foreachBatch(send).option("checkpointLocation", os.path.join(checkpoint, "alerts"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def read_alerts(spark: SparkSession, out: str, budgets: DataFrame) -> DataFrame:
+def read_alerts(spark: SparkSession, out: str, points: DataFrame, budgets: DataFrame) -> DataFrame:
     """Alerted (team, day) pairs with their day's final spend and crossing.
 
-    The alert log holds what was sent, once per pair. Spend only grows, so
-    a pair over budget stays over budget; the returned rows restate each
-    alerted pair from every stored tick, which equals the batch result.
+    Spend only grows, so a pair over budget stays over budget. Each alerted pair is
+    restated from all its landed ticks, late ones included.
     """
-    sent = spark.read.parquet(os.path.join(out, "alerts")).select("team", "day").distinct()
-    stored = spark.read.parquet(os.path.join(out, "ticks"))
-    ticks = stored.join(sent, ["team", "day"], "left_semi").drop("day", "batch_id")
-    return first_crossings(ticks, budgets)
+    sent = spark.read.schema(ALERT_SCHEMA).parquet(os.path.join(out, "alerts")).select("team", "day")
+    ticks = read_landed(spark, os.path.join(out, "ticks")).join(sent, ["team", "day"], "left_semi").drop("day")
+    return first_crossings(price_ticks(ticks, tick_price_lookup(points)), budgets)
 
 
 def budget_alerts_batch(ticks: DataFrame, points: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -264,12 +279,6 @@ def budget_alerts_batch(ticks: DataFrame, points: DataFrame, budgets: DataFrame)
     return first_crossings(price_ticks(dedup_ticks(ticks), tick_price_lookup(points)), budgets)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # -- Expected results in DuckDB SQL over the tables, for tests ---------------
 # Each stream's final result equals a batch query over the whole tick table.
 

@@ -85,9 +85,30 @@ def test_burn_rate_stream_equals_batch(spark, sf001, scratch, feed):
     S.run_burn_rate(spark, live, points, out, ckpt, max_files_per_trigger=1)
     deliver(paths, live, names[3:])
     S.run_burn_rate(spark, live, points, out, ckpt, max_files_per_trigger=1)
-    got = S.read_burn_rate(spark, out)
     want = S.burn_rate_batch(t.usage_ticks, points)
-    close_rows(rows(got), rows(want.select(*got.columns)))
+    stored = S.read_burn_rate(spark, out)
+    # The last hours are still open, and all that is stored is final.
+    assert 0 < stored.count() < want.count()
+    assert len(set(rows(stored.select("team", "window_start"))) - set(rows(want.select("team", "window_start")))) == 0
+    for _ in range(2):
+        S.run_burn_rate(spark, live, points, out, ckpt, ended=True)
+        close_rows(rows(S.read_burn_rate(spark, out)), rows(want.select(*stored.columns)))
+
+
+def test_a_feed_without_ticks(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    points = C.price_points(t.price_quotes, t.tco_assumptions)
+    empty = os.path.join(scratch, "empty")
+    t.usage_ticks.limit(0).write.parquet(empty)
+    for source in (empty, scratch + "/nothing"):
+        os.makedirs(source, exist_ok=True)
+        out = source + "-out"
+        S.land_ticks(spark, source, out + "/bronze", out + "/c1")
+        assert S.read_landed(spark, out + "/bronze").collect() == []
+        S.run_burn_rate(spark, source, points, out + "/burn", out + "/c2", ended=True)
+        assert S.read_burn_rate(spark, out + "/burn").collect() == []
+        S.run_budget_alerts(spark, source, points, t.team_budgets, out + "/alerts", out + "/c3")
+        assert S.read_alerts(spark, out + "/alerts", points, t.team_budgets).collect() == []
 
 
 def test_budget_alerts_once_per_team_day(spark, sf001, scratch, feed):
@@ -102,6 +123,6 @@ def test_budget_alerts_once_per_team_day(spark, sf001, scratch, feed):
     S.run_budget_alerts(spark, live, points, t.team_budgets, out, ckpt, max_files_per_trigger=2)
     log = spark.read.parquet(os.path.join(out, "alerts"))
     assert log.count() == log.select("team", "day").distinct().count()
-    got = S.read_alerts(spark, out, t.team_budgets)
+    got = S.read_alerts(spark, out, points, t.team_budgets)
     want = S.budget_alerts_batch(t.usage_ticks, points, t.team_budgets)
     close_rows(rows(got), rows(want.select(*got.columns)))
