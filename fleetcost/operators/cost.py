@@ -224,21 +224,23 @@ def spot_price_hourly(points: DataFrame, last_hour: int = SPOT_SERIES_HOURS - 1)
     )
 
 
-def token_cost(requests: DataFrame, serving_cost: DataFrame) -> DataFrame:
-    """Serving cost per 1,000 input plus output tokens, per hour and service.
+def token_cost(requests: DataFrame, costs: DataFrame) -> DataFrame:
+    """Serving cost per 1,000 input plus output tokens, per UTC hour and service.
 
-    ``requests`` has (ts, service, input_tokens, output_tokens);
-    ``serving_cost`` has (hour_start, service, cost_usd) per serving hour.
+    A request delivered twice and a cost line landed twice count once. Missing token
+    counts add nothing. An hour with a cost but no tokens has no unit cost, and an hour
+    without a known cost has neither. Requests without a service are a group of their own.
     """
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / 3600) * 3600)
-    tokens = requests.groupBy(hour.alias("hour_start"), "service").agg(
-        F.sum(F.coalesce(F.col("input_tokens"), F.lit(0)) + F.coalesce(F.col("output_tokens"), F.lit(0))).cast("long").alias("tokens")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / TA.SECONDS_PER_HOUR) * TA.SECONDS_PER_HOUR)
+    known = lambda c: F.coalesce(F.col(c), F.lit(0))
+    tokens = requests.dropDuplicates(["request_id"]).groupBy(F.col("service").alias("served"), hour.alias("in_hour")).agg(
+        F.sum(known("input_tokens") + known("output_tokens")).alias("tokens")
     )
-    c = serving_cost.groupBy("hour_start", "service").agg(F.sum("cost_usd").alias("cost_usd"))
-    j = c.join(tokens, ["hour_start", "service"], "full")
-    return j.select(
-        "hour_start", "service", "cost_usd", F.coalesce(F.col("tokens"), F.lit(0)).alias("tokens"),
-        M.safe_div(F.col("cost_usd") * 1000.0, F.col("tokens").cast("double")).alias("usd_per_1k_tokens"),
+    lines = costs.dropDuplicates(["cost_id"]).groupBy("service", "hour").agg(F.sum("cost_krw").alias("cost_krw"))
+    same = F.col("service").eqNullSafe(F.col("served")) & (F.col("hour") == F.col("in_hour"))
+    return lines.join(tokens, same, "full").select(
+        F.coalesce("hour", "in_hour").alias("hour"), F.coalesce("service", "served").alias("service"), "cost_krw",
+        known("tokens").alias("tokens"), M.safe_div(F.col("cost_krw") * 1000, F.col("tokens")).alias("krw_per_1k_tokens"),
     )
 
 
@@ -324,3 +326,14 @@ SELECT "user", workload_class, allocated_gpu_hours, used_gpu_hours, cost, waste_
        CAST(dense_rank() OVER (ORDER BY cost DESC NULLS LAST) AS INTEGER) AS cost_rank
 FROM g
 """
+
+TOKEN_COST_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM serving_requests),
+t AS (SELECT service, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, sum(coalesce(input_tokens, 0) + coalesce(output_tokens, 0)) AS tokens
+      FROM r GROUP BY 1, 2),
+c AS (SELECT service, hour AT TIME ZONE 'UTC' AS hour, sum(cost_krw) AS cost_krw
+      FROM (SELECT DISTINCT ON (cost_id) * FROM serving_costs) GROUP BY 1, 2)
+SELECT coalesce(c.hour, t.hour) AS hour, coalesce(c.service, t.service) AS service, c.cost_krw, coalesce(t.tokens, 0) AS tokens,
+       c.cost_krw * 1000 / nullif(t.tokens, 0) AS krw_per_1k_tokens
+FROM c FULL OUTER JOIN t ON t.service IS NOT DISTINCT FROM c.service AND t.hour = c.hour
+"""

@@ -204,6 +204,15 @@ def overuse_rate(base: DataFrame) -> DataFrame:
     ).withColumn("exceed_pct", M.pct(F.col("n_exceed"), F.col("n")))
 
 
+def overuse_flags(base: DataFrame) -> DataFrame:
+    """Every joined row, flagged if its reading exceeds the task's request. Nothing is
+    dropped or clipped; a missing reading exceeds nothing."""
+    exceeds = F.coalesce(F.col("gpu_wrk_util") > F.col("plan_gpu"), F.lit(False))
+    return base.select(
+        "job_name", "task_name", "worker_name", "machine", "gpu_type", "plan_gpu", "gpu_wrk_util", exceeds.alias("exceeds_request")
+    )
+
+
 def job_users(jobs: DataFrame) -> DataFrame:
     """One user per job name: the smallest non-NULL user among its rows."""
     return jobs.where(F.col("job_name").isNotNull()).groupBy("job_name").agg(F.min("user").alias("user"))
@@ -334,6 +343,11 @@ SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE gpu_wrk_util > plan_gpu)::B
 FROM base
 """
 
+OVERUSE_FLAGS_SQL = f"""
+SELECT job_name, task_name, worker_name, machine, gpu_type, plan_gpu, gpu_wrk_util, coalesce(gpu_wrk_util > plan_gpu, false) AS exceeds_request
+FROM ({USAGE_BASE_SQL})
+"""
+
 WASTE_BY_USER_TOP_SQL = CLOSED_CTE + """,
 users AS (SELECT job_name, min("user") AS "user" FROM gpu_jobs WHERE job_name IS NOT NULL GROUP BY job_name),
 g AS (SELECT u."user", sum(c.sec * c.plan_gpu) / 360000.0 AS allocated_gpu_hours,

@@ -18,3 +18,21 @@ def idle_machine_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Machine-hours with no run at all per GPU type, beside busy hours and those an unfinished run leaves open."""
     t = Tables(spark, folder)
     return CA.idle_machine_hours(t.gpu_instances, t.machine_specs)
+
+
+def gpu_sharing_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole GPUs that fractional requests would occupy with and without sharing, per GPU type."""
+    t = Tables(spark, folder)
+    return CA.gpu_sharing_savings(t.gpu_instances, t.gpu_tasks)
+
+
+def queue_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from a job's submission to its first worker start, per user and GPU type."""
+    t = Tables(spark, folder)
+    return CA.queue_delay(t.gpu_jobs, t.gpu_tasks, t.gpu_instances)
+
+
+def gpu_memory_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of requested GPU memory left unused per GPU type and role, on average and at peak."""
+    t = Tables(spark, folder)
+    return CA.gpu_memory_headroom(t.gpu_sensors, t.gpu_tasks, t.gpu_memory)

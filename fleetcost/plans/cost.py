@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcost.operators import cost as C
 from fleetcost.operators import hourly as H
+from fleetcost.operators import losses as LO
 from fleetcost.operators import model as MD
 from fleetcost.operators import usage as U
 from fleetcost.sources.bronze import write_parquet
@@ -138,3 +139,23 @@ def exclusion_report(spark: SparkSession, folder: str) -> DataFrame:
     ctx = TraceContext(spark, folder)
     t = ctx.t
     return MD.exclusion_report(ctx.base(), t.gpu_instances, t.gpu_tasks, t.gpu_sensors)
+
+
+def failed_run_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """GPU-hours and money spent on runs that ended in failure, per GPU type and workload class."""
+    ctx = TraceContext(spark, folder)
+    return LO.failed_run_cost(ctx.t.gpu_instances, ctx.t.gpu_tasks, ctx.points())
+
+
+def waste_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """GPU-hours and money freed per user by taking GPUs from parameter servers and stopping idle notebooks."""
+    ctx = TraceContext(spark, folder)
+    path = job_dir(spark, "avoidable_usage", fresh=True)
+    write_parquet(LO.avoidable_usage(ctx.base()), path)
+    return LO.waste_actions(spark.read.parquet(path), ctx.t.gpu_jobs, ctx.points())
+
+
+def token_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Serving cost per thousand input plus output tokens, per hour and service."""
+    t = Tables(spark, folder)
+    return C.token_cost(t.serving_requests, t.serving_costs)

@@ -29,8 +29,9 @@ from fleetcost.operators import quality as Q
 from fleetcost.operators import usage as U
 from fleetcost.plans import quality as PQ
 from fleetcost.plans.cost import TraceContext
+from fleetcost.sources import landing as L
 from fleetcost.sources import releases as R
-from fleetcost.sources.bronze import write_parquet
+from fleetcost.sources.bronze import ingest_tables, write_parquet
 from fleetcost.sources.schemas import TRACE_TABLES
 from fleetcost.sources.tables import Tables, table_path
 from fleetcost.sources.workspace import job_dir
@@ -105,6 +106,20 @@ def profile_raw_trace(spark: SparkSession, folder: str, out: str | None = None)
     return _stage(reduce(DataFrame.unionByName, parts), os.path.join(out, "profile"))
 
 
+def landed_trace_report(spark: SparkSession, landing: str, manifest: DataFrame, out: str | None = None) -> DataFrame:
+    """From landed CSV files to answers: check them, convert them, profile what was written.
+
+    ``manifest`` has each file's name and SHA-256. Unless all files match it, the run
+    ends in :class:`LandingError` before any table is written. The profile is computed
+    from the converted tables and stored beside them.
+    """
+    out = _out(spark, "landed_trace_report", out)
+    L.require_sound(L.verify_checksums(spark, landing, manifest))
+    bronze = os.path.join(out, "bronze")
+    ingest_tables(spark, landing, bronze, multi_line=None)
+    return profile_raw_trace(spark, bronze, os.path.join(out, "report"))
+
+
 # -- Silver --------------------------------------------------------------------
 
 def silver_trace_refresh(spark: SparkSession, folder: str, out: str | None = None,

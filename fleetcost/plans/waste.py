@@ -58,6 +58,11 @@ def overuse_rate(spark: SparkSession, folder: str) -> DataFrame:
     return U.overuse_rate(_base(Tables(spark, folder)))
 
 
+def overuse_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usage row with a flag for readings above the task's request."""
+    return U.overuse_flags(_base(Tables(spark, folder)))
+
+
 def waste_by_user_top(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty users who left the most allocated GPU-hours unused, ranked."""
     t = Tables(spark, folder)

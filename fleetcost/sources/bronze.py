@@ -42,6 +42,12 @@ def read_trace_csv(spark: SparkSession, table: str, path: str, multi_line: bool
     )
 
 
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether quoted text in a CSV goes on over a line break: its first line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 class MalformedRowError(ValueError):
     """A raw row did not match the table's fixed schema."""
 
@@ -97,14 +103,16 @@ def csv_name(table: str) -> str:
 
 
 def ingest_tables(spark: SparkSession, raw_dir: str, bronze_dir: str, force: bool = False,
-                  tables=TRACE_TABLES, parallel: int = 4, multi_line: bool = False) -> list[str]:
+                  tables=TRACE_TABLES, parallel: int = 4, multi_line: bool | None = False) -> list[str]:
     """Convert each raw CSV to a Bronze table; returns the tables written.
 
     A missing source is an error even when its output exists (all sources
     are checked before anything is written). A complete output (one with a
     ``_SUCCESS`` marker) is skipped unless ``force``. Tables are independent,
     so up to ``parallel`` conversions run as concurrent Spark jobs sharing
-    the executors; a small table never waits behind a large one.
+    the executors; a small table never waits behind a large one. With
+    ``multi_line`` None, only tables that need it are read with line breaks
+    inside quoted text (see :func:`read_trace_csv`).
     """
     todo = []
     for table in tables:
@@ -114,8 +122,13 @@ def ingest_tables(spark: SparkSession, raw_dir: str, bronze_dir: str, force: boo
         dst = table_path(bronze_dir, table)
         if force or not path_exists(spark, os.path.join(dst, "_SUCCESS")):
             todo.append((table, src, dst))
+
+    def convert(table: str, src: str, dst: str) -> None:
+        breaks = has_quoted_breaks(spark, src) if multi_line is None else multi_line
+        write_bronze(read_trace_csv(spark, table, src, breaks), dst)
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(write_bronze, read_trace_csv(spark, t, src, multi_line), dst) for t, src, dst in todo]
+        futures = [pool.submit(convert, *one) for one in todo]
         for f in futures:
             f.result()
     return [t for t, _, _ in todo]

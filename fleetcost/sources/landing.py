@@ -87,3 +87,14 @@ def verify_checksums(spark: SparkSession, folder: str, manifest: DataFrame) -> D
         .otherwise(F.lit("ok"))
     )
     return j.select("file", "expected", "actual", status.alias("status"))
+
+
+class LandingError(RuntimeError):
+    """Landed files do not match their manifest."""
+
+
+def require_sound(checks: DataFrame) -> None:
+    """End in error unless every file's status is 'ok' and there is one."""
+    bad = [f"{r['status']}: {r['n']}" for r in checks.groupBy("status").agg(F.count("*").alias("n")).collect() if r["status"] != "ok"]
+    if bad or checks.isEmpty():
+        raise LandingError(f"landed files are not sound ({', '.join(sorted(bad)) or 'none listed'})")

@@ -7,6 +7,7 @@ from fleetcost.operators import contract as CT
 from fleetcost.operators import cost as C
 from fleetcost.operators import forecast as FC
 from fleetcost.operators import hourly as H
+from fleetcost.operators import losses as LO
 from fleetcost.operators import model as MD
 from fleetcost.operators import procurement as PR
 from fleetcost.operators import profile as P
@@ -101,4 +102,11 @@ CASES = {
     "peak_gpu_allocation": (capacity_jobs.peak_gpu_allocation, CA.PEAK_GPU_ALLOCATION_SQL),
     "idle_machine_hours": (capacity_jobs.idle_machine_hours, CA.IDLE_MACHINE_HOURS_SQL),
     "data_contract_check": (publish_jobs.data_contract_check, CT.DATA_CONTRACT_SQL),
+    "gpu_sharing_savings": (capacity_jobs.gpu_sharing_savings, CA.GPU_SHARING_SAVINGS_SQL),
+    "queue_delay": (capacity_jobs.queue_delay, CA.QUEUE_DELAY_SQL),
+    "gpu_memory_headroom": (capacity_jobs.gpu_memory_headroom, CA.GPU_MEMORY_HEADROOM_SQL),
+    "failed_run_cost": (cost_jobs.failed_run_cost, LO.FAILED_RUN_COST_SQL),
+    "waste_actions": (cost_jobs.waste_actions, LO.WASTE_ACTIONS_SQL),
+    "token_cost": (cost_jobs.token_cost, C.TOKEN_COST_SQL),
+    "overuse_flags": (waste_jobs.overuse_flags, U.OVERUSE_FLAGS_SQL),
 }

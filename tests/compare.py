@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "gpu_jobs", "gpu_tasks", "gpu_instances", "gpu_sensors", "group_tags", "machine_specs", "machine_metrics",
     "price_quotes", "usage_ticks", "tco_assumptions", "gpu_mapping", "team_budgets",
+    "gpu_memory", "serving_requests", "serving_costs",
 ]
 
 

@@ -52,3 +52,12 @@ def test_hours_are_busy_open_or_idle(spark):
 
 def test_machines_without_any_run_observed(spark):
     assert idle(spark, [], [("a", None, 8.0)]) == {None: (1, 0, 0, 0, 0, 0.0)}
+
+
+def test_shared_gpus_are_rounded_up_once(spark):
+    runs = [
+        (0.0, HOUR, 50.0, "T4", "a"), (0.0, 2 * HOUR, 50.0, "T4", "a"),  # one GPU for an hour, then half of one
+        (0.0, HOUR, 50.0, "T4", "b"), (0.0, HOUR, 25.0, "T4", None), (0.0, HOUR, 25.0, "T4", None),
+    ]
+    instances, tasks, _ = trace(spark, runs)
+    assert [tuple(r) for r in capacity.gpu_sharing_savings(instances, tasks).collect()] == [("T4", 5, 2.5, 6.0, 5.0, 1 - 5 / 6)]

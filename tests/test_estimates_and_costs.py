@@ -1,5 +1,6 @@
 """Approximation bounds, TCO arithmetic, break-even months, token cost."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -103,17 +104,19 @@ def test_sweep_base_equals_breakeven_and_flags_flips(spark, sf001):
 
 
 def test_token_cost(spark):
-    # Made-up serving requests and costs.
-    req = spark.createDataFrame([
-        ("2026-03-02 00:10:00", "chat", 100, 300), ("2026-03-02 00:50:00", "chat", 600, None),
-        ("2026-03-02 01:05:00", "chat", 0, 0),
-    ], "ts string, service string, input_tokens long, output_tokens long").withColumn("ts", F.to_timestamp("ts"))
-    cost = spark.createDataFrame([("2026-03-02 00:00:00", "chat", 2.0), ("2026-03-02 01:00:00", "chat", 1.0)],
-                                 "hour_start string, service string, cost_usd double").withColumn(
-        "hour_start", F.to_timestamp("hour_start"))
-    got = {r["hour_start"].hour: r for r in C.token_cost(req, cost).collect()}
-    assert got[0]["tokens"] == 1000 and got[0]["usd_per_1k_tokens"] == pytest.approx(2.0)
-    assert got[1]["tokens"] == 0 and got[1]["usd_per_1k_tokens"] is None
+    at = lambda h, m=0: dt.datetime(2026, 3, 2, h, m)
+    requests = spark.createDataFrame(
+        [(1, at(1, 59), "chat", 300, 200), (1, at(1, 59), "chat", 300, 200), (2, at(1), "chat", None, 500), (3, at(2), "chat", 0, None),
+         (4, at(3), None, 10, 10)],
+        "request_id bigint, ts timestamp, service string, input_tokens bigint, output_tokens bigint",
+    )
+    costs = spark.createDataFrame(
+        [(1, "chat", at(1), 30.0), (2, "chat", at(1), 20.0), (2, "chat", at(1), 20.0), (3, "chat", at(2), 5.0), (4, "idle", at(2), None)],
+        "cost_id bigint, service string, hour timestamp, cost_krw double",
+    )
+    assert {tuple(r) for r in C.token_cost(requests, costs).collect()} == {
+        (at(1), "chat", 50.0, 1000, 50.0), (at(2), "chat", 5.0, 0, None), (at(2), "idle", None, 0, None), (at(3), None, None, 20, None)
+    }
 
 
 def test_usage_is_priced_at_any_hour_and_whatever_space_surrounds_the_type(spark):
