@@ -188,20 +188,24 @@ def job_cost(priced: DataFrame) -> DataFrame:
     )
 
 
-def cost_showback(priced: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Cost and waste cost per (user, workload class), with share and rank.
-
-    Users come from the job table (smallest non-NULL user per job); they are
-    joined to one row per job and class, not to its hours. The grand total is
-    a broadcast one-row aggregate; the dense rank runs over the grouped rows
-    only.
-    """
-    per_job = priced.groupBy("job_name", "workload_class").agg(
+def job_class_costs(priced: DataFrame) -> DataFrame:
+    """Hours, cost and waste cost per job and workload class."""
+    return priced.groupBy("job_name", "workload_class").agg(
         F.sum("allocated_gpu_hours").alias("allocated_gpu_hours"),
         F.sum("used_gpu_hours").alias("used_gpu_hours"),
         F.sum(_priced(F.col("allocated_gpu_hours") * F.col("price_per_gpu_hour"))).alias("cost"),
         F.sum(_priced((F.col("allocated_gpu_hours") - F.col("used_gpu_hours")) * F.col("price_per_gpu_hour"))).alias("waste_cost"),
     )
+
+
+def cost_showback(per_job: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Cost and waste cost per (user, workload class), with share and rank.
+
+    ``per_job`` is :func:`job_class_costs`, read twice, so pass a stored frame. Users
+    come from the job table (smallest non-NULL user per job). The grand total is
+    a broadcast one-row aggregate; the dense rank runs over the grouped rows
+    only.
+    """
     g = per_job.join(job_users(jobs), "job_name", "left").groupBy("user", "workload_class").agg(
         *[F.sum(c).alias(c) for c in ("allocated_gpu_hours", "used_gpu_hours", "cost", "waste_cost")]
     )

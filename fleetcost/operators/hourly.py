@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions import measures as M
 from fleetcost.functions import timeaxis as TA
-from fleetcost.operators.usage import CLOSED_CTE, WORKLOAD_CLASS_SQL_EXPR, closed_usage
+from fleetcost.operators.usage import CLOSED_CTE, TASK_KEY, WORKER_KEY, WORKLOAD_CLASS_SQL_EXPR, closed_usage
 
 PIECE_KEY = ["hour", "job_name", "task_name", "worker_name"]
 
@@ -76,6 +76,26 @@ def usage_by(base: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def task_usage_by(sensors: DataFrame, instances: DataFrame, tasks: DataFrame, keys: list[str]) -> DataFrame:
+    """Like :func:`usage_by`, for keys other than the worker.
+
+    Runs are split and summed per (job, task, hour) before they meet their task, so a
+    sweep job brings no more rows to that join than the trace has hours.
+    """
+    runs = sensors.select(*WORKER_KEY, "gpu_wrk_util").join(instances.select(*WORKER_KEY, "start_time", "end_time"), WORKER_KEY)
+    # Hours of one percent of a GPU; the task says how many percent were allocated.
+    runs = runs.withColumns({"plan_gpu": F.lit(1.0), "inst_num": F.lit(None).cast("double")})
+    sums = hourly_pieces(runs).groupBy("hour", *TASK_KEY).agg(
+        F.sum("allocated_gpu_hours").alias("hours"), F.sum("used_gpu_hours").alias("used_gpu_hours")
+    )
+    t = tasks.where("plan_gpu > 0").select(
+        *TASK_KEY, "plan_gpu", "gpu_type", M.workload_class(F.col("task_name"), F.col("inst_num")).alias("workload_class")
+    )
+    return sums.join(t, TASK_KEY).groupBy("hour", *keys).agg(
+        F.sum(F.col("hours") * F.col("plan_gpu")).alias("allocated_gpu_hours"), F.sum("used_gpu_hours").alias("used_gpu_hours")
+    )
+
+
 def typed_hourly_usage(base: DataFrame) -> DataFrame:
     """Hourly pieces summed per (hour, worker key, gpu_type, workload_class)."""
     return usage_by(base, ["job_name", "task_name", "worker_name", "gpu_type", "workload_class"])

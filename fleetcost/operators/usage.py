@@ -6,10 +6,10 @@ All waste figures are ratios of sums over those rows, never means of ratios:
 
 Scale notes: the sensor-to-instance join is on (job, task, worker), which is
 spread evenly; the task join is on (job, task), where one long sweep job can
-hold a large share of the rows. The task side is joined after the first join
-has cut the rows down to sensor-covered runs, and hot task keys are salted
-(see :func:`usage_base`); adaptive execution can still split any other
-skewed partition. Aggregates are partial (map-side) first.
+hold a large share of the rows. Waste figures sum the runs of a task before
+that join (:func:`task_usage`). Only what returns a row per run joins the runs
+themselves; hot task keys are then salted (see :func:`usage_base`). Operators
+take either kind of frame.
 """
 
 from __future__ import annotations
@@ -110,6 +110,35 @@ def closed_usage(base: DataFrame) -> DataFrame:
     return base.where(F.col("end_time").isNotNull() & (seconds > 0)).withColumn("seconds", seconds)
 
 
+def task_usage(sensors: DataFrame, instances: DataFrame, tasks: DataFrame) -> DataFrame:
+    """What :func:`closed_usage` rows add up to per task: ``runs``, ``seconds`` and ``used_seconds``.
+
+    Runs are summed before they meet their task, so a sweep job of millions of runs is
+    one row in that join. Waste figures need no more than these sums.
+    """
+    seconds = F.col("end_time") - F.col("start_time")
+    i = instances.select(*WORKER_KEY, seconds.alias("seconds")).where("seconds > 0")
+    sums = sensors.select(*WORKER_KEY, "gpu_wrk_util").join(i, WORKER_KEY).groupBy(*TASK_KEY).agg(
+        F.count("*").alias("runs"), F.sum("seconds").alias("seconds"), F.sum(F.col("seconds") * F.col("gpu_wrk_util")).alias("used_seconds")
+    )
+    return sums.join(tasks.where("plan_gpu > 0").select(*TASK_KEY, "plan_gpu", "gpu_type", "status", "inst_num"), TASK_KEY)
+
+
+def _summed(usage: DataFrame) -> DataFrame:
+    """Usage rows, or the sums of :func:`task_usage`, as sums."""
+    if "runs" in usage.columns:
+        return usage
+    return closed_usage(usage).withColumns({"runs": F.lit(1), "used_seconds": F.col("seconds") * F.col("gpu_wrk_util")})
+
+
+def _sum_aggs() -> list[Column]:
+    return [
+        F.coalesce(F.sum("runs"), F.lit(0)).alias("n"),
+        M.allocated_gpu_hours(F.col("seconds"), F.col("plan_gpu")).alias("allocated_gpu_hours"),
+        (F.sum("used_seconds") / M.PERCENT_SECONDS_PER_GPU_HOUR).alias("used_gpu_hours"),
+    ]
+
+
 def _waste_aggs(seconds: Column | None = None) -> list[Column]:
     seconds = F.col("seconds") if seconds is None else seconds
     alloc = M.allocated_gpu_hours(seconds, F.col("plan_gpu"))
@@ -124,8 +153,8 @@ def _waste_aggs(seconds: Column | None = None) -> list[Column]:
 def gpu_waste_summary(base: DataFrame) -> DataFrame:
     """Headline waste over closed, sensor-covered runs (censored excluded)."""
     return (
-        closed_usage(base)
-        .agg(*_waste_aggs())
+        _summed(base)
+        .agg(*_sum_aggs())
         .withColumn("waste_ratio", M.waste_ratio(F.col("used_gpu_hours"), F.col("allocated_gpu_hours")))
     )
 
@@ -151,9 +180,9 @@ def waste_extend_censored(base: DataFrame, instances: DataFrame) -> DataFrame:
 
 def _grouped_waste(base: DataFrame, key: Column, name: str) -> DataFrame:
     return (
-        closed_usage(base)
+        _summed(base)
         .groupBy(key.alias(name))
-        .agg(*_waste_aggs())
+        .agg(*_sum_aggs())
         .withColumn("waste_ratio", M.waste_ratio(F.col("used_gpu_hours"), F.col("allocated_gpu_hours")))
     )
 
@@ -224,7 +253,7 @@ def waste_by_user_top(base: DataFrame, jobs: DataFrame, k: int = 20) -> DataFram
     Hours are summed per job before users are joined, so a job with many runs
     meets its user as one row.
     """
-    per_job = closed_usage(base).groupBy("job_name").agg(*_waste_aggs())
+    per_job = _summed(base).groupBy("job_name").agg(*_sum_aggs())
     g = per_job.join(job_users(jobs), "job_name", "left").groupBy("user").agg(
         F.sum("allocated_gpu_hours").alias("allocated_gpu_hours"), F.sum("used_gpu_hours").alias("used_gpu_hours")
     )

@@ -29,8 +29,8 @@ class TraceContext:
         return H.typed_hourly_usage(self.base())
 
     def usage(self, *keys: str) -> DataFrame:
-        """Hourly usage summed to (hour, *keys)."""
-        return H.usage_by(self.base(), list(keys))
+        """Hourly usage summed to (hour, *keys); the worker is no key here."""
+        return H.task_usage_by(self.t.gpu_sensors, self.t.gpu_instances, self.t.gpu_tasks, list(keys))
 
     def stored_usage(self, *keys: str) -> DataFrame:
         """Like :meth:`usage`, written to the shared folder and read from there.

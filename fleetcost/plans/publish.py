@@ -301,8 +301,9 @@ def cost_showback_report(spark: SparkSession, folder: str, out: str | None = Non
     """Write the showback table (cost per user and workload class)."""
     out = _out(spark, "cost_showback_report", out)
     ctx = TraceContext(spark, folder)
-    priced = C.price_usage(ctx.stored_usage("job_name", "workload_class", "gpu_type"), ctx.points())
-    return _stage(C.cost_showback(priced, ctx.t.gpu_jobs), os.path.join(out, "showback"))
+    priced = ctx.priced_by("job_name", "workload_class", "gpu_type")
+    per_job = _stage(C.job_class_costs(priced), os.path.join(out, "_job_costs"))
+    return _stage(C.cost_showback(per_job, ctx.t.gpu_jobs), os.path.join(out, "showback"))
 
 
 def demand_forecast_backtest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

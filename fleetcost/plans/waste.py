@@ -17,6 +17,10 @@ def _base(t: Tables) -> DataFrame:
     return U.usage_base(t.gpu_sensors, t.gpu_instances, t.gpu_tasks)
 
 
+def _sums(t: Tables) -> DataFrame:
+    return U.task_usage(t.gpu_sensors, t.gpu_instances, t.gpu_tasks)
+
+
 def usage_base(spark: SparkSession, folder: str) -> DataFrame:
     """Every sensor reading joined to its worker's runs and its task, request positive and start known."""
     return _base(Tables(spark, folder))
@@ -24,7 +28,7 @@ def usage_base(spark: SparkSession, folder: str) -> DataFrame:
 
 def gpu_waste_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline waste: share of allocated GPU-hours unused over closed, sensor-covered runs."""
-    return U.gpu_waste_summary(_base(Tables(spark, folder)))
+    return U.gpu_waste_summary(_sums(Tables(spark, folder)))
 
 
 def waste_extend_censored(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,22 +39,22 @@ def waste_extend_censored(spark: SparkSession, folder: str) -> DataFrame:
 
 def waste_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """Waste per task role holding more than 100 allocated GPU-hours."""
-    return U.waste_by_role(_base(Tables(spark, folder)))
+    return U.waste_by_role(_sums(Tables(spark, folder)))
 
 
 def waste_by_gpu_type(spark: SparkSession, folder: str) -> DataFrame:
     """Waste per requested GPU type, untyped tasks as their own group."""
-    return U.waste_by_gpu_type(_base(Tables(spark, folder)))
+    return U.waste_by_gpu_type(_sums(Tables(spark, folder)))
 
 
 def waste_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Allocation, its share and waste per task status."""
-    return U.waste_by_status(_base(Tables(spark, folder)))
+    return U.waste_by_status(_sums(Tables(spark, folder)))
 
 
 def waste_by_workload_class(spark: SparkSession, folder: str) -> DataFrame:
     """Waste per workload class."""
-    return U.waste_by_workload_class(_base(Tables(spark, folder)))
+    return U.waste_by_workload_class(_sums(Tables(spark, folder)))
 
 
 def overuse_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +70,7 @@ def overuse_flags(spark: SparkSession, folder: str) -> DataFrame:
 def waste_by_user_top(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty users who left the most allocated GPU-hours unused, ranked."""
     t = Tables(spark, folder)
-    return U.waste_by_user_top(_base(t), t.gpu_jobs)
+    return U.waste_by_user_top(_sums(t), t.gpu_jobs)
 
 
 def task_requested_gpus(spark: SparkSession, folder: str) -> DataFrame:
