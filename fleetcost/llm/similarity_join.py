@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcost.llm.components import components
-from fleetcost.llm.store import key_filter, might_contain, stored
+from fleetcost.llm.store import free_names, key_filter, might_contain, stored
 from fleetcost.llm.wordhash import mix, row_of_each, window_hashes, words_of
 from fleetcost.sources.tables import table_path
 
@@ -69,10 +69,11 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
     """
     groups = link_similar(documents, words, percent)
     first = groups.where("n_shingles = 0 or doc_id is null or doc_id = component_id")
-    first = first.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = documents.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    return keyed.join(first, same).dropDuplicates(["_id", "_key"]).select([F.col(f"`{c}`") for c in documents.columns])
+    id_, key, text_key = free_names(documents, "_id", "_key", "_text_key")
+    first = first.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key)).distinct()
+    keyed = documents.withColumn(text_key, F.xxhash64(F.col("text").cast("string")))
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col(id_)) & (F.col(text_key) == F.col(key))
+    return keyed.join(first, same).dropDuplicates([id_, key]).select([F.col(f"`{c}`") for c in documents.columns])
 
 
 def _overlap(percent: int, size: Column | str, other: Column | str) -> Column:
@@ -226,11 +227,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
     grams = stored(_sets_of(pairs, sets, texts, words), "compared-sets")
-    for side in "ab":
-        pairs = pairs.join(grams.select([F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in grams.columns]), side)
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(grams.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs
+
+    total = lambda counts: F.aggregate(counts, F.lit(0), lambda n, x: n + x)
+    at_most = total(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)))
+    possible = with_both(pairs, "parts").where(at_most * (100 + percent) >= (total(F.col("parts_a")) + total(F.col("parts_b"))) * percent)
+    # Only pairs that are left are worth sending shingles for.
+    pairs = with_both(stored(possible.select("a", "b"), "possible-pairs"), "grams")
     both = F.size("grams_a") + F.size("grams_b")
-    at_most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda n, x: n + x)
-    pairs = pairs.where(at_most * (100 + percent) >= both * percent)
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return pairs.where(common * (100 + percent) >= both * percent).select("a", "b")
 
@@ -241,9 +249,9 @@ def _across_components(meeting: DataFrame, roots: DataFrame, percent: int) -> Da
     One side of such a pair is outside its leader's component. Sizes that fit a
     shingle's place are part of the join key, as ranges of 2 %.
     """
+    # Leaders are not among them: all their pairs have been compared.
     entries = meeting.select("gram", "id", "size", "place", F.col("lead.id").alias("lead"))
-    leaders = meeting.select("gram", "lead.id", "lead.size", "lead.place", F.col("lead.id").alias("lead")).distinct()
-    entries = entries.unionByName(leaders).join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    entries = entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     leading = roots.select(F.col("id").alias("lead"), F.col("root").alias("lead_root"))
     entries = entries.join(leading, "lead", "left").withColumn("lead_root", F.coalesce("lead_root", "lead"))
     entries = stored(entries, "open-shingles")
