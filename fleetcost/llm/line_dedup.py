@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcost.llm.components import components
-from fleetcost.llm.store import stored
+from fleetcost.llm.store import free_names, stored
 from fleetcost.sources.tables import table_path
 
 _SHINGLES = r"(?s)(?=(.{1,8}))."
@@ -99,12 +99,12 @@ def _outlines(compared: DataFrame) -> DataFrame:
 
 def _across_components(meeting: DataFrame, roots: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a band but not yet a component. One side of each is outside its leader's.
+    Leaders are in none of them, as all their pairs have been compared.
 
     Each bit in which two bitmaps differ stands for a shingle that only one line
     has, so pairs with too many such bits cannot be similar and are left out.
     """
-    leaders = meeting.select(F.col("lead").alias("line_key"), "band", "lead").distinct()
-    entries = meeting.unionByName(leaders).join(roots.withColumnRenamed("id", "line_key"), "line_key", "left")
+    entries = meeting.join(roots.withColumnRenamed("id", "line_key"), "line_key", "left")
     leading = roots.select(F.col("id").alias("lead"), F.col("root").alias("lead_root"))
     entries = entries.join(leading, "lead", "left").withColumn("root", F.coalesce("root", "line_key"))
     entries = entries.withColumn("lead_root", F.coalesce("lead_root", "lead")).drop("lead").join(outlines, "line_key")
@@ -148,18 +148,19 @@ def _surplus(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _without(documents: DataFrame, surplus: DataFrame) -> DataFrame:
     """Cut lines out of the texts: what stays are the slices between them."""
-    surplus = surplus.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("surplus").alias("_surplus"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    joined = documents.join(surplus, same, "left").withColumn("_lines", F.split("text", "\n"))
-    total = F.coalesce(F.size("_lines"), F.lit(0))
+    id_, key, gone, lines = free_names(documents, "_id", "_key", "_surplus", "_lines")
+    surplus = surplus.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key), F.col("surplus").alias(gone))
+    same = F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(key))
+    joined = documents.join(surplus, same, "left").withColumn(lines, F.split("text", "\n"))
+    total = F.coalesce(F.size(lines), F.lit(0))
     slices = F.zip_with(
-        F.concat(F.array(F.lit(-1)), "_surplus"),
-        F.concat("_surplus", F.array(F.size("_lines"))),
-        lambda before, after: F.slice("_lines", before + 2, after - before - 1),
+        F.concat(F.array(F.lit(-1)), gone),
+        F.concat(gone, F.array(F.size(lines))),
+        lambda before, after: F.slice(lines, before + 2, after - before - 1),
     )
-    text = F.when(F.col("_surplus").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(slices), "\n"))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(F.flatten(slices), "\n"))
     return joined.select(
         *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns),
         F.when(F.col("text").isNull(), 0).otherwise(total).cast("bigint").alias("n_lines"),
-        F.coalesce(F.size("_surplus"), F.lit(0)).cast("bigint").alias("n_removed"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("bigint").alias("n_removed"),
     )

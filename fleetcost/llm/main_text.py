@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.llm.store import stored
+from fleetcost.llm.store import free_names, stored
 from fleetcost.sources.tables import table_path
 
 _TAG = re.compile(
@@ -39,7 +39,7 @@ _INLINE = frozenset(
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dd blockquote pre".split())
 _LONG_RUN = 60
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Classes, ids and roles, or their first parts, that mark what is not an article.
+#: Classes, ids and roles, or their first or last parts, that mark what is not an article.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer masthead topbar toolbar cookie cookies consent notice notices alert popup modal overlay newsletter "
@@ -68,15 +68,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.drop("text").withColumn("html", F.col("html").cast("string"))
     votes = pages.select(host.alias("_host"), "html").mapInArrow(_propose, "_host string, path string, size bigint")
     votes = votes.groupBy("_host", "path").agg(F.count("*").alias("pages"), F.sum("size").alias("size"))
-    winners = stored(votes.groupBy("_host").agg(F.max(F.struct("pages", "size", "path"))["path"].alias("_path")), "article-paths")
+    of_host, best = free_names(pages, "_host", "_path")
+    winners = votes.groupBy(F.col("_host").alias(of_host)).agg(F.max(F.struct("pages", "size", "path"))["path"].alias(best))
+    winners = stored(winners, "article-paths")
     names = [c for c in pages.columns if c != "html"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_article(html.as_py(), path) for html, path in zip(batch["html"], batch["_path"].to_pylist())]
+            texts = [_article(html.as_py(), path) for html, path in zip(batch["html"], batch[best].to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(texts, pa.string())], [*names, "text"])
 
-    return pages.withColumn("_host", host).join(winners, "_host", "left").drop("_host").mapInArrow(
+    return pages.withColumn(of_host, host).join(winners, of_host, "left").drop(of_host).mapInArrow(
         read, pages.select([F.col(f"`{n}`") for n in names]).schema.add("text", "string")
     )
 
@@ -89,6 +91,13 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["_host", "path", "size"])
 
 
+#: What a class is about stands first or last in its name: 'comments-list', 'site-footer'.
+#: After 'with' and the like it is about something else: 'with-sidebar'.
+_FIRST_OR_LAST = re.compile(
+    r"(?<!\S)[a-z]+|(?<!\bwith[_-])(?<!\bwithout[_-])(?<!\bhas[_-])(?<!\bno[_-])(?<![a-z])[a-z]+(?!\S)"
+)
+
+
 class _Container:
     """An element of a page with the text in it, as ordered parts that the page shares."""
 
@@ -178,7 +187,7 @@ def _attributes(more: str) -> tuple[set[str], str]:
     for name, value, hidden in _NAMED.findall(more):
         value, name = value.strip("\"'").lower(), (name or hidden).lower()
         if name in ("class", "id", "role"):
-            words.update(re.findall(r"(?<!\S)[a-z]+", value))
+            words.update(_FIRST_OR_LAST.findall(value))
             if name == "class" and value.strip():
                 label = "." + re.sub(r"\d+", "", value.split()[0])
         elif name == "hidden" or (name == "aria-hidden" and value == "true") or "display:none" in value.replace(" ", ""):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetcost.llm.store import key_filter, might_contain, stored
+from fleetcost.llm.store import free_names, key_filter, might_contain, stored
 from fleetcost.llm.wordhash import Words, mix, row_of_each, window_hashes, words_of
 from fleetcost.sources.tables import table_path
 
@@ -143,14 +143,15 @@ def _matches(size: int, whole, varied):
 
 
 def _cut(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    same = (F.col("doc_id").cast("bigint") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    joined = documents.join(spans, same, "left").drop("_id", "_key")
+    id_, key, found = free_names(documents, "_id", "_key", "_spans")
+    spans = spans.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key), F.col("spans").alias(found))
+    same = (F.col("doc_id").cast("bigint") == F.col(id_)) & (F.xxhash64("text") == F.col(key))
+    joined = documents.join(spans, same, "left").drop(id_, key)
     names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = batch["text"], batch["_spans"]
+            texts, spans = batch["text"], batch[found]
             total, removed, changed = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), {}
             for words in words_of(texts, lower=False):
                 total[words.row : words.row + len(words.bounds) - 1] = np.diff(words.bounds)

@@ -23,6 +23,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened where the frame has a column called so, whatever its case."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     """A bitmap over 64-bit hashes, of fixed size, to thin out rows before a join.
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-COLUMNS = "doc_id bigint, text string, lang string, words bigint, score double, spans string"
+COLUMNS = "doc_id bigint, text string, lang string, words bigint, score double, spans string, _key string, _ID string"
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +24,7 @@ def texts() -> dict[int, str | None]:
 @pytest.fixture(scope="session")
 def documents(spark, texts):
     """The texts as a table with extra columns, some named like those the operators add."""
-    rows = [(k, t, None, 5, 0.5, "own") for k, t in texts.items()]
+    rows = [(k, t, None, 5, 0.5, "own", "own", "own") for k, t in texts.items()]
     return spark.createDataFrame(rows, COLUMNS).repartition(3)
 
 
@@ -38,4 +38,4 @@ def odd_documents(spark):
     """Repeated rows, repeated ids with other texts, and rows without an id."""
     text = " ".join(f"word{k}" for k in range(80))
     rows = [(1, text), (1, text), (1, "other text here"), (None, text), (None, None), (2, text)]
-    return spark.createDataFrame([(k, t, "en", None, None, None) for k, t in rows], COLUMNS)
+    return spark.createDataFrame([(k, t, "en", None, None, None, None, None) for k, t in rows], COLUMNS)

@@ -69,3 +69,12 @@ def test_article_in_an_element_with_a_misleading_class(spark):
     pages.append((9, "https://site9.example/", f"<article class='promo'>{article}</article><div class=comments>{'<p>Nice!' * 200}</div>"))
     for row in extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect():
         assert row["text"] == "Title " + " ".join(["A sentence of it."] * 20)
+
+
+def test_side_matter_named_by_the_last_part_of_a_class(spark):
+    names = ["post-comments", "user-comments", "site-footer", "main-menu", "google-ad", "left_sidebar"]
+    side = "".join(f"<div class='{name}'><p>Words of {name}.</p></div>" for name in names)
+    html = f"<body><div class='layout content-with-sidebar'><h1>Title</h1><p>{'A sentence of it. ' * 20}</p>{side}</div></body>"
+    pages = spark.createDataFrame([(1, "https://site.example/", html, "own", "own")], "page_id int, url string, html string, _path string, _host string")
+    row = extract_main_text(pages).first()
+    assert row["text"] == "Title " + " ".join(["A sentence of it."] * 20) and row["_path"] == row["_host"] == "own"
