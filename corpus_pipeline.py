@@ -25,9 +25,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines; documents stay, with less text."""
-    shorter = drop_similar_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return shorter.select(docs.columns)
+    """Keep one of each group of similar lines; documents stay, with less text, unless nothing is left."""
+    shorter = drop_similar_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return shorter.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
