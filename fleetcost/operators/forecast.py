@@ -253,7 +253,7 @@ def cost_anomalies(priced: DataFrame, grid_series: DataFrame, z_limit: float = 3
     ws = Window.partitionBy("series_id")
     z = M.safe_div(F.col("residual") - F.avg("residual").over(ws), F.stddev_samp("residual").over(ws))
     return d.select("series_id", "hour", "y", "trend", "residual", z.alias("z")).withColumn(
-        "anomaly", F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False))
+        "anomaly", F.abs(F.col("z")) > z_limit
     )
 
 
@@ -402,5 +402,5 @@ d AS (SELECT *, y - trend AS d FROM t WHERE trend IS NOT NULL),
 rs AS (SELECT *, d - avg(d) OVER (PARTITION BY series_id, hour % 168) AS residual FROM d),
 zz AS (SELECT *, (residual - avg(residual) OVER (PARTITION BY series_id))
                   / nullif(stddev_samp(residual) OVER (PARTITION BY series_id), 0) AS z FROM rs)
-SELECT series_id, hour, y, trend, residual, z, coalesce(abs(z) > 3, false) AS anomaly FROM zz
+SELECT series_id, hour, y, trend, residual, z, abs(z) > 3 AS anomaly FROM zz
 """
