@@ -12,10 +12,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcost.functions import measures as M
 from fleetcost.operators.quantiles import exact_quantiles
 from fleetcost.operators.usage import WORKER_KEY
+from fleetcost.sources.schemas import SERVING_REQUEST_SCHEMA, TRACE_SCHEMAS
 
 
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -196,6 +198,45 @@ def distinct_workers_approx(instances: DataFrame, sensors: DataFrame, rsd: float
     )
 
 
+#: Tables whose columns are documented.
+PROFILED = {**TRACE_SCHEMAS, "serving_requests": SERVING_REQUEST_SCHEMA}
+
+
+def column_profile(tables, schemas: dict[str, T.StructType] = PROFILED) -> DataFrame:
+    """Rows, missing values, distinct values and range of every column of every table.
+
+    A column's values are counted once per distinct value, so a value that fills half a
+    column is one row after the first step. Times count as seconds since 1970.
+    """
+    parts, columns = [], []
+    for name, schema in schemas.items():
+        values = []
+        for order, field in enumerate(schema):
+            c, kind = F.col(f"`{field.name}`"), field.dataType
+            if isinstance(kind, T.TimestampType):
+                key, number = F.unix_micros(c).cast("string"), F.unix_micros(c) / 1_000_000
+            elif isinstance(kind, T.StringType):
+                key, number = c, F.lit(None).cast("double")
+            else:
+                # Whole numbers are told apart as text, as a double would round them.
+                key, number = (F.lit(None).cast("string") if isinstance(kind, T.DoubleType) else c.cast("string")), c.cast("double")
+            values.append(F.struct(F.lit(order).alias("order"), key.alias("key"), number.alias("number")))
+            columns.append((name, field.name, order, isinstance(kind, T.StringType)))
+        rows = tables[name].select(F.lit(name).alias("table"), F.inline(F.array(*values)))
+        parts.append(rows.groupBy("table", "order", "key", "number").agg(F.count("*").alias("n")))
+    known = F.col("key").isNotNull() | F.col("number").isNotNull()
+    found = reduce(DataFrame.unionByName, parts).groupBy("table", "order").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("nulls"), F.count_if(known).alias("distinct_values"),
+        *(f(c).alias(f"{f.__name__}_{name}") for c, name in (("key", "text"), ("number", "number")) for f in (F.min, F.max)),
+    )
+    listed = found.sparkSession.createDataFrame(columns, "table string, column string, order int, is_text boolean")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return listed.join(found, ["table", "order"], "left").select(
+        "table", "column", count("rows"), count("nulls"), M.pct(F.col("nulls"), F.col("rows")).alias("null_pct"), count("distinct_values"),
+        *(F.when(F.col("is_text"), F.col(c)).alias(c) for c in ("min_text", "max_text")), "min_number", "max_number",
+    )
+
+
 # -- Expected results in DuckDB SQL over the tables, for tests ---------------
 
 TABLE_SIZES_SQL = """
@@ -311,3 +352,15 @@ SELECT (SELECT count(*) FROM gpu_instances)::BIGINT AS n_rows,
         - (SELECT count(*) FROM (SELECT DISTINCT * FROM gpu_instances)))::BIGINT AS n_exact_duplicates,
        (SELECT count(DISTINCT inst_name) FROM gpu_instances)::BIGINT AS n_distinct_inst_name
 """
+
+
+def _column_sql(table: str, field: T.StructField) -> str:
+    c, text = f'"{field.name}"', isinstance(field.dataType, T.StringType)
+    number = f"epoch({{}}({c}))" if isinstance(field.dataType, T.TimestampType) else f"CAST({{}}({c}) AS DOUBLE)"
+    ends = [f"{f}({c})" if text else "NULL" for f in ("min", "max")] + ["NULL" if text else number.format(f) for f in ("min", "max")]
+    return (f"SELECT '{table}' AS \"table\", '{field.name}' AS \"column\", count(*) AS rows, count(*) - count({c}) AS nulls, "
+            f"100.0::DOUBLE * (count(*) - count({c})) / nullif(count(*), 0) AS null_pct, count(DISTINCT {c}) AS distinct_values, "
+            f"{ends[0]} AS min_text, {ends[1]} AS max_text, {ends[2]} AS min_number, {ends[3]} AS max_number FROM {table}")
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_column_sql(t, f) for t, schema in PROFILED.items() for f in schema)

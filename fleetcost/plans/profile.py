@@ -92,3 +92,8 @@ def distinct_workers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor coverage from HyperLogLog estimates of distinct worker keys."""
     t = Tables(spark, folder)
     return P.distinct_workers_approx(t.gpu_instances, t.gpu_sensors)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, missing values, distinct values and range of every column of the cluster and serving traces."""
+    return P.column_profile(Tables(spark, folder))

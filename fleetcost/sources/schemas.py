@@ -61,3 +61,8 @@ USAGE_TICK_SCHEMA = _schema(
     ("tick_id", T.LongType()), ("ts", T.TimestampType()), ("team", _S), ("user", _S),
     ("job_name", _S), ("gpu_type", _S), ("region", _S), ("gpu_seconds", _D),
 )
+
+SERVING_REQUEST_SCHEMA = _schema(
+    ("request_id", T.LongType()), ("ts", T.TimestampType()), ("service", _S),
+    ("input_tokens", T.LongType()), ("output_tokens", T.LongType()),
+)

@@ -109,4 +109,5 @@ CASES = {
     "waste_actions": (cost_jobs.waste_actions, LO.WASTE_ACTIONS_SQL),
     "token_cost": (cost_jobs.token_cost, C.TOKEN_COST_SQL),
     "overuse_flags": (waste_jobs.overuse_flags, U.OVERUSE_FLAGS_SQL),
+    "column_profile": (profile_jobs.column_profile, P.COLUMN_PROFILE_SQL),
 }
