@@ -23,7 +23,8 @@ from fleetcost.sources.tables import table_path
 
 #: Texts are compressed in pieces, so that the dictionary matters in long ones too.
 _PIECE = 2_000
-_DICTIONARY = 112_640
+#: Bytes of labelled text in each dictionary, and of the samples taken from texts too long for their share.
+_DICTIONARY, _SAMPLE = 2_000_000, 500
 _LEVEL = 6
 
 
@@ -114,9 +115,17 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """Beginnings of the texts, as long as all fit."""
-    share = max(_DICTIONARY // max(len(texts), 1), 250)
-    return b"\n".join(t[:share] for t in texts)[:_DICTIONARY].ljust(8)
+    """The whole texts. One that is longer than its share gives samples from all over it."""
+    share = max(_DICTIONARY // max(len(texts), 1), _SAMPLE)
+    content: list[bytes] = []
+    for text in texts:
+        if len(text) <= share:
+            content.append(text)
+            continue
+        count = share // _SAMPLE
+        starts = ((np.arange(count) + 0.5) * (len(text) - _SAMPLE) / count).astype(int)
+        content += [text[k : k + _SAMPLE] for k in starts]
+    return b"\n".join(content).ljust(8)
 
 
 def _fit(x: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:

@@ -42,6 +42,13 @@ def test_quality_by_compression(spark, labelled):
     assert accuracy(new, quality_classifier.score_quality(spark.createDataFrame(new), model), "quality", 0.3) > 0.97
 
 
+def test_dictionaries_reach_into_all_of_a_long_text():
+    long = b"".join(b"%07d " % k for k in range(1_000_000))
+    content = quality_classifier._dictionary([long, b"short", b""])
+    tenths = {int(part) // 100_000 for part in content.split() if len(part) == 7}
+    assert b"\nshort\n" in content and tenths == set(range(10)) and len(content) < quality_classifier._DICTIONARY
+
+
 def test_rules_separate_unseen_texts(spark, labelled):
     frame = spark.createDataFrame(labelled)
     rules = learn_rules(text_statistics(frame.where("doc_id < 600")), frame)
