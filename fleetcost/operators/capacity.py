@@ -30,40 +30,47 @@ def finished_runs(instances: DataFrame, tasks: DataFrame) -> DataFrame:
     return i.join(t, TASK_KEY)
 
 
-def _steps(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Change in percent of GPUs held, and in runs, at each moment of each group.
+def _steps(runs: DataFrame, keys: list[str], held: list[str]) -> DataFrame:
+    """Change in what runs hold, and in their number, at each moment of each group.
 
     A run is up at its start and down at its end. What starts and ends at the same
     moment is one step, so a run never overlaps the one that follows it.
     """
-    up = F.struct(F.col("start_time").alias("at"), F.col("plan_gpu").alias("change"), F.lit(1).alias("runs"))
-    down = F.struct(F.col("end_time").alias("at"), (-F.col("plan_gpu")).alias("change"), F.lit(-1).alias("runs"))
+    up = F.struct(F.col("start_time").alias("at"), *held, F.lit(1).alias("running"))
+    down = F.struct(F.col("end_time").alias("at"), *((-F.col(c)).alias(c) for c in held), F.lit(-1).alias("running"))
     steps = runs.select(*keys, F.inline(F.array(up, down)))
-    return steps.groupBy(*keys, "at").agg(F.sum("change").alias("change"), F.sum("runs").alias("runs"))
+    return steps.groupBy(*keys, "at").agg(*(F.sum(c).alias(c) for c in [*held, "running"]))
 
 
-def _levels(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Percent of GPUs held by a group (``level``) from each moment ``at`` to the ``next``, where runs hold any.
+def running_totals(runs: DataFrame, keys: list[str], held: list[str]) -> DataFrame:
+    """What a group's runs hold together from each moment ``at`` to the ``next``, while any is ``running``.
 
-    Steps are summed per hour first. A group has few hours, so running totals over them
+    ``held`` names number columns of ``runs``, each replaced by its total. Steps are summed
+    per hour first. A group has few hours, so running totals over them
     give the level at which each one starts, and the moments inside an hour are put in
     order hour by hour: no task sweeps all of a group.
     """
-    steps = _steps(runs, keys).withColumn("hour", F.floor(F.col("at") / TA.SECONDS_PER_HOUR))
-    hours = steps.groupBy(*keys, "hour").agg(F.sum("change").alias("change"), F.sum("runs").alias("runs"), F.min("at").alias("first"))
+    sums = [*held, "running"]
+    steps = _steps(runs, keys, held).withColumn("hour", F.floor(F.col("at") / TA.SECONDS_PER_HOUR))
+    hours = steps.groupBy(*keys, "hour").agg(*(F.sum(c).alias(c) for c in sums), F.min("at").alias("first"))
     over = Window.partitionBy(*keys).orderBy("hour")
     before = lambda c: F.coalesce(F.sum(c).over(over.rowsBetween(*_EARLIER)), F.lit(0))
     hours = hours.select(
-        *(F.col(k).alias(f"of_{k}") for k in [*keys, "hour"]), before("change").alias("held"), before("runs").alias("running"),
+        *(F.col(k).alias(f"of_{k}") for k in [*keys, "hour"]), *(before(c).alias(f"{c}_before") for c in sums),
         F.lead("first").over(over).alias("later"),
     )
     same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
-    inside = steps.join(hours.withColumnRenamed("running", "ran"), [*same, F.col("hour") == F.col("of_hour")])
+    inside = steps.join(hours, [*same, F.col("hour") == F.col("of_hour")])
     order = Window.partitionBy(*keys, "hour").orderBy("at")
     return inside.select(
         *keys, "at", F.coalesce(F.lead("at").over(order), "later").alias("next"),
-        (F.col("held") + F.sum("change").over(order)).alias("level"), (F.col("ran") + F.sum("runs").over(order)).alias("running"),
-    ).where("running > 0").drop("running")
+        *((F.col(f"{c}_before") + F.sum(c).over(order)).alias(c) for c in sums),
+    ).where("running > 0")
+
+
+def _levels(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Percent of GPUs held by a group, as ``level``, between the moments at which that changes."""
+    return running_totals(runs, keys, ["plan_gpu"]).withColumnRenamed("plan_gpu", "level").drop("running")
 
 
 def peak_gpu_allocation(instances: DataFrame, tasks: DataFrame, machines: DataFrame) -> DataFrame:

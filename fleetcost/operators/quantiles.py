@@ -1,4 +1,4 @@
-"""Exact quantiles of a whole column, without sorting it in one place.
+"""Exact quantiles of a whole column, or of its groups, without sorting them in one place.
 
 A sketch narrows each quantile down to a range that holds a few hundred-thousandths of
 the values. What lies below the range is counted, and only values inside it are put in
@@ -60,3 +60,26 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: dict[str, float], acc
         return F.when(place.isNotNull(), F.coalesce(between, missed))
 
     return found.select(*(value(k).alias(name) for k, name in enumerate(quantiles)))
+
+
+def group_quantile(df: DataFrame, keys: list[str], column: str, quantile: float, width: float = 1.0) -> DataFrame:
+    """Exact ``quantile`` of a column per group, interpolated as in :func:`exact_quantiles`.
+
+    Values are counted per slice of ``width``, which shows the slice or two that hold the
+    quantile. Only distinct values in those are put in order, so a group with most of the
+    rows does not end up in one task. Keys and column are not NULL.
+    """
+    values = df.groupBy(*keys, F.col(column).cast("double").alias("v")).agg(F.count("*").alias("n"))
+    values = values.withColumn("slice", F.floor(F.col("v") / width))
+    group = Window.partitionBy(*keys)
+    slices = values.groupBy(*keys, "slice").agg(F.sum("n").alias("size")).select(
+        *keys, "slice", "size", (F.sum("size").over(group.orderBy("slice")) - F.col("size")).alias("before"),
+        (quantile * (F.sum("size").over(group) - 1)).alias("place"),
+    )
+    holding = slices.where((F.col("before") <= F.ceil("place")) & (F.col("before") + F.col("size") > F.floor("place"))).drop("size")
+    so_far = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "slice").orderBy("v"))
+    inside = values.join(holding, [*keys, "slice"]).withColumn("so_far", so_far)
+    at = lambda place: F.max(F.when((F.col("so_far") - F.col("n") <= place) & (place < F.col("so_far")), F.col("v")))
+    found = inside.groupBy(*keys).agg(at(F.floor("place")).alias("low"), at(F.ceil("place")).alias("high"), F.max("place").alias("place"))
+    between = F.col("low") + (F.col("high") - F.col("low")) * (F.col("place") - F.floor("place"))
+    return found.select(*keys, between.alias("quantile"))

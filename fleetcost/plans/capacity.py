@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcost.operators import capacity as CA
+from fleetcost.operators import patterns as PT
 from fleetcost.sources.tables import Tables
 
 
@@ -36,3 +37,10 @@ def gpu_memory_headroom(spark: SparkSession, folder: str) -> DataFrame:
     """Share of requested GPU memory left unused per GPU type and role, on average and at peak."""
     t = Tables(spark, folder)
     return CA.gpu_memory_headroom(t.gpu_sensors, t.gpu_tasks, t.gpu_memory)
+
+
+def usage_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Active hours, longest unbroken stretch and peak load of each cluster user and inference service."""
+    t = Tables(spark, folder)
+    cluster, unfinished = (f(t.gpu_instances, t.gpu_tasks, t.gpu_jobs) for f in (PT.cluster_load, PT.unfinished_runs))
+    return PT.usage_patterns(cluster, unfinished, PT.serving_load(t.serving_requests))

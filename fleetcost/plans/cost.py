@@ -8,6 +8,7 @@ from fleetcost.operators import cost as C
 from fleetcost.operators import hourly as H
 from fleetcost.operators import losses as LO
 from fleetcost.operators import model as MD
+from fleetcost.operators import savings as SV
 from fleetcost.operators import usage as U
 from fleetcost.sources.bronze import write_parquet
 from fleetcost.sources.tables import Tables
@@ -155,6 +156,20 @@ def waste_actions(spark: SparkSession, folder: str) -> DataFrame:
     return LO.waste_actions(spark.read.parquet(path), ctx.t.gpu_jobs, ctx.points())
 
 
+def request_rightsizing(spark: SparkSession, folder: str) -> DataFrame:
+    """Smaller GPU requests for recurring work, and the GPU-hours and money they free."""
+    ctx = TraceContext(spark, folder)
+    path = job_dir(spark, "recurring_runs", fresh=True)
+    write_parquet(SV.recurring_runs(ctx.t.gpu_sensors, ctx.t.gpu_instances, ctx.t.gpu_tasks, ctx.t.group_tags), path)
+    return SV.request_rightsizing(spark.read.parquet(path), ctx.points())
+
+
+def spot_interruption_breakeven(spark: SparkSession, folder: str) -> DataFrame:
+    """How rare spot interruptions must be before spot costs less than on-demand, lost work included."""
+    ctx = TraceContext(spark, folder)
+    return SV.spot_interruption_breakeven(ctx.t.gpu_instances, ctx.t.gpu_tasks, ctx.points())
+
+
 def token_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Serving cost per thousand input plus output tokens, per hour and service."""
     t = Tables(spark, folder)

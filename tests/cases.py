@@ -9,9 +9,11 @@ from fleetcost.operators import forecast as FC
 from fleetcost.operators import hourly as H
 from fleetcost.operators import losses as LO
 from fleetcost.operators import model as MD
+from fleetcost.operators import patterns as PT
 from fleetcost.operators import procurement as PR
 from fleetcost.operators import profile as P
 from fleetcost.operators import quality as Q
+from fleetcost.operators import savings as SV
 from fleetcost.operators import usage as U
 from fleetcost.plans import capacity as capacity_jobs
 from fleetcost.plans import cost as cost_jobs
@@ -110,4 +112,7 @@ CASES = {
     "token_cost": (cost_jobs.token_cost, C.TOKEN_COST_SQL),
     "overuse_flags": (waste_jobs.overuse_flags, U.OVERUSE_FLAGS_SQL),
     "column_profile": (profile_jobs.column_profile, P.COLUMN_PROFILE_SQL),
+    "usage_patterns": (capacity_jobs.usage_patterns, PT.USAGE_PATTERNS_SQL),
+    "request_rightsizing": (cost_jobs.request_rightsizing, SV.REQUEST_RIGHTSIZING_SQL),
+    "spot_interruption_breakeven": (cost_jobs.spot_interruption_breakeven, SV.SPOT_INTERRUPTION_BREAKEVEN_SQL),
 }
