@@ -112,16 +112,21 @@ def rolling_backtest(series: DataFrame, horizon: int = 24, step: int = TA.HOURS_
     and seasonal_naive takes y one week (or the fewest whole weeks) earlier
     that still falls before the origin.
     """
-    per_hour = series.select(
-        "series_id", "hour", "y",
-        value_at_offset(1).alias("_naive"),
-        full_window_mean(24).alias("_ma"),
-    )
     bounds = series.groupBy("series_id").agg(F.max("hour").alias("_last"))
     origins = bounds.where(F.col("_last") - horizon >= first_origin).select(
         "series_id",
         F.explode(F.sequence(F.lit(first_origin).cast("long"), (F.col("_last") - horizon).cast("long"), F.lit(step).cast("long"))).alias("origin"),
     )
+    return frozen_forecasts(series, origins, horizon)
+
+
+def frozen_forecasts(series: DataFrame, origins: DataFrame, horizon: int) -> DataFrame:
+    """The three baselines for the ``horizon`` hours from each (series_id, origin) on, blind to all of them."""
+    per_hour = series.select(
+        "series_id", "hour", "y",
+        value_at_offset(1).alias("_naive"),
+        full_window_mean(24).alias("_ma"),
+    )
     frozen = origins.join(
         per_hour.select("series_id", F.col("hour").alias("origin"), "_naive", "_ma"), ["series_id", "origin"], "left"
     )
@@ -203,17 +208,61 @@ def select_model(scores: DataFrame, margin: float = 0.05) -> DataFrame:
     )
 
 
-def backtest_summary(backtest: DataFrame, margin: float = 0.05) -> DataFrame:
-    """Folds, WAPE and the adopted flag per (series, model)."""
+def backtest_summary(backtest: DataFrame, margin: float = 0.05, decimals: int | None = None) -> DataFrame:
+    """Folds, WAPE and the adopted flag per (series, model).
+
+    With ``decimals`` models are compared by rounded WAPEs, so that sums taken in another
+    order never change the choice.
+    """
     scores = backtest.groupBy("series_id", "model").agg(
         F.count_distinct("origin").alias("folds"), *_wape_aggs()[1:]
     )
-    chosen = select_model(scores, margin).select("series_id", "adopted_model")
+    compared = scores if decimals is None else scores.withColumn("wape", F.round("wape", decimals))
+    chosen = select_model(compared, margin).select("series_id", "adopted_model")
     return scores.join(chosen, "series_id").select(
         "series_id", "model", "folds", "wape", (F.col("model") == F.col("adopted_model")).alias("adopted")
     )
 
 
+def outlook_series(gpu_demand: DataFrame, serving_load: DataFrame) -> DataFrame:
+    """GPU demand and tokens served as one set of series.
+
+    ``series_id`` is a struct of the ``target``, the series' own id and ``first``, the hour
+    since 1970 at which it begins; ``hour`` counts from there. All token series run from the
+    first to the last hour (``hour`` since 1970) with a request for any service.
+    """
+    key = lambda target, first: F.struct(F.lit(target).alias("target"), "series_id", first.cast("bigint").alias("first")).alias("series_id")
+    gpu = gpu_demand.select(key("gpu_hours", F.lit(TA.TRACE_ORIGIN_EPOCH // TA.SECONDS_PER_HOUR)), "hour", "y")
+    sums = serving_load.groupBy(M.label_null(F.col("name")).alias("series_id"), "hour").agg(F.sum("load").alias("_y"))
+    bounds = sums.agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
+    grid = TA.hour_grid(sums.select("series_id").distinct(), bounds).join(sums, ["series_id", "hour"], "left")
+    tokens = grid.crossJoin(F.broadcast(bounds)).select(
+        key("tokens", F.col("_first")), (F.col("hour") - F.col("_first")).alias("hour"), F.coalesce("_y", F.lit(0.0)).alias("y")
+    )
+    return gpu.unionByName(tokens)
+
+
+def demand_outlook(series: DataFrame, backtest: DataFrame, summary: DataFrame, horizon: int = TA.HOURS_PER_WEEK) -> DataFrame:
+    """P50 and P90 of the ``horizon`` hours after each series ends, by its adopted model.
+
+    Around the model's forecast lie the quantiles of its own errors in the backtest.
+    Demand is never below 0. Series without a backtest have no outlook.
+    """
+    adopted = summary.where("adopted").select("series_id", "model")
+    errors = backtest.join(adopted, ["series_id", "model"]).groupBy("series_id", "model").agg(
+        F.percentile(F.col("y") - F.col("f"), [0.5, 0.9]).alias("error")
+    )
+    origins = series.groupBy("series_id").agg((F.max("hour") + 1).alias("origin"))
+    ahead = F.explode(F.sequence(F.col("origin"), F.col("origin") + horizon - 1)).alias("hour")
+    longer = series.unionByName(origins.select("series_id", ahead, F.lit(None).cast("double").alias("y")))
+    forecasts = frozen_forecasts(longer, origins, horizon).join(errors, ["series_id", "model"])
+    at = lambda k: F.greatest(F.col("f") + F.col("error")[k], F.lit(0.0))
+    return forecasts.select(
+        "series_id.target", "series_id.series_id", F.timestamp_seconds((F.col("series_id.first") + F.col("hour")) * TA.SECONDS_PER_HOUR).alias("hour"),
+        "model", "f", at(0).alias("p50"), at(1).alias("p90"),
+    )
+
+
 def forecast_drift(seasonal: DataFrame, scores: DataFrame, window: int = TA.HOURS_PER_WEEK) -> DataFrame:
     """Rolling one-week WAPE of the seasonal naive against its backtest WAPE."""
     w = _w(-(window - 1), 0)
@@ -379,6 +428,30 @@ SELECT sc.series_id, sc.model, sc.folds, sc.wape, sc.model = sel.adopted_model A
 FROM sc JOIN sel ON sel.series_id = sc.series_id
 """
 
+# Every week after an origin, the last of which lies one hour after the series ends.
+DEMAND_OUTLOOK_SQL = HOURLY_DEMAND_SERIES_BODY + """,
+requests AS (SELECT DISTINCT ON (request_id) * FROM serving_requests),
+load AS (SELECT coalesce(service, '<NULL>') AS id, CAST(floor(epoch(ts) / 3600) AS BIGINT) AS h, sum(coalesce(input_tokens, 0) + coalesce(output_tokens, 0)) AS y
+         FROM requests GROUP BY ALL),
+hours AS (SELECT unnest(range((SELECT min(h) FROM load), (SELECT max(h) + 1 FROM load))) AS h),
+v AS (SELECT 'gpu_hours' AS target, series_id AS id, hour + CAST(epoch(TIMESTAMP '2026-03-02') / 3600 AS BIGINT) AS h, y FROM series
+      UNION ALL SELECT 'tokens', s.id, hours.h, coalesce(l.y, 0) FROM (SELECT DISTINCT id FROM load) s CROSS JOIN hours LEFT JOIN load l ON l.id = s.id AND l.h = hours.h),
+ends AS (SELECT target, id, min(h) AS a, max(h) AS b FROM v GROUP BY ALL),
+origins AS (SELECT target, id, unnest(range(a + 336, b - 167, 168)) AS o, false AS ahead FROM ends UNION ALL SELECT target, id, b + 1, true FROM ends),
+flat AS (SELECT o.target, o.id, o.o, o.ahead, arg_max(v.y, v.h) AS naive, avg(v.y) AS moving_average
+         FROM origins o JOIN v ON v.target = o.target AND v.id = o.id AND v.h BETWEEN o.o - 24 AND o.o - 1 GROUP BY ALL),
+week AS (SELECT f.*, p.h + 168 AS h, p.y AS seasonal_naive FROM flat f JOIN v p ON p.target = f.target AND p.id = f.id AND p.h BETWEEN f.o - 168 AND f.o - 1),
+models AS (UNPIVOT week ON naive, moving_average, seasonal_naive INTO NAME model VALUE f),
+errors AS (SELECT m.target, m.id, m.model, round(sum(abs(v.y - m.f)) / nullif(sum(abs(v.y)), 0), 9) AS wape,
+                  quantile_cont(v.y - m.f, 0.5) AS e50, quantile_cont(v.y - m.f, 0.9) AS e90
+           FROM models m JOIN v ON v.target = m.target AND v.id = m.id AND v.h = m.h WHERE NOT m.ahead GROUP BY ALL),
+ranked AS (SELECT e.*, row_number() OVER (PARTITION BY e.target, e.id ORDER BY e.model = 'seasonal_naive', e.wape, e.model) AS place
+           FROM errors e JOIN errors s ON s.target = e.target AND s.id = e.id AND s.model = 'seasonal_naive'
+           WHERE e.model = 'seasonal_naive' OR e.wape <= 0.95 * s.wape)
+SELECT m.target, m.id AS series_id, TIMESTAMP '1970-01-01' + to_hours(m.h) AS hour, m.model, m.f, greatest(m.f + r.e50, 0) AS p50, greatest(m.f + r.e90, 0) AS p90
+FROM models m JOIN ranked r ON r.target = m.target AND r.id = m.id AND r.model = m.model AND r.place = 1 WHERE m.ahead
+"""
+
 FORECAST_DRIFT_SQL = "WITH sw AS (" + SCORE_WAPE_SQL + "), fs AS (" + FORECAST_SEASONAL_NAIVE_SQL + """),
 r AS (SELECT series_id, hour, count(f) OVER w AS nf, sum(abs(y - f)) OVER w AS num,
              sum(CASE WHEN f IS NOT NULL THEN abs(y) END) OVER w AS den

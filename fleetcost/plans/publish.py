@@ -27,6 +27,7 @@ from fleetcost.operators import model as MD
 from fleetcost.operators import profile as P
 from fleetcost.operators import quality as Q
 from fleetcost.operators import usage as U
+from fleetcost.operators.patterns import serving_load
 from fleetcost.plans import quality as PQ
 from fleetcost.plans.cost import TraceContext
 from fleetcost.sources import landing as L
@@ -314,6 +315,21 @@ def demand_forecast_backtest(spark: SparkSession, folder: str, out: str | None =
     return _stage(FC.backtest_summary(FC.rolling_backtest(series)), os.path.join(out, "scores"))
 
 
+def demand_outlook(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The coming week's hourly GPU-hours per GPU type and tokens per service, at P50 and P90.
+
+    The scores of all models over past weeks are written beside the outlook.
+    """
+    out = _out(spark, "demand_outlook", out)
+    ctx = TraceContext(spark, folder)
+    demand = FC.hourly_demand_series(ctx.stored_usage("gpu_type"))
+    series = _stage(FC.outlook_series(demand, serving_load(ctx.t.serving_requests)), os.path.join(out, "_series"))
+    backtest = _stage(FC.rolling_backtest(series, horizon=TA.HOURS_PER_WEEK), os.path.join(out, "_backtest"))
+    summary = FC.backtest_summary(backtest, decimals=9)
+    scores = _stage(summary, os.path.join(out, "scores"))
+    return _stage(FC.demand_outlook(series, backtest, scores), os.path.join(out, "outlook"))
+
+
 # -- Expected results in DuckDB SQL over the tables, for tests ---------------
 
 # Every day backfilled.

@@ -112,6 +112,7 @@ CASES = {
     "token_cost": (cost_jobs.token_cost, C.TOKEN_COST_SQL),
     "overuse_flags": (waste_jobs.overuse_flags, U.OVERUSE_FLAGS_SQL),
     "column_profile": (profile_jobs.column_profile, P.COLUMN_PROFILE_SQL),
+    "demand_outlook": (publish_jobs.demand_outlook, FC.DEMAND_OUTLOOK_SQL),
     "usage_patterns": (capacity_jobs.usage_patterns, PT.USAGE_PATTERNS_SQL),
     "request_rightsizing": (cost_jobs.request_rightsizing, SV.REQUEST_RIGHTSIZING_SQL),
     "spot_interruption_breakeven": (cost_jobs.spot_interruption_breakeven, SV.SPOT_INTERRUPTION_BREAKEVEN_SQL),

@@ -105,3 +105,21 @@ def test_backtest_stops_where_the_horizon_passes_the_last_hour(spark):
         rows = FC.rolling_backtest(series_frame(spark, range(last_hour + 1))).select("origin").distinct().collect()
         return [r["origin"] for r in rows]
     assert origins(359) == [] and origins(360) == [336]
+
+
+def test_outlook_goes_on_from_the_end_of_each_series(spark):
+    # One service repeats a weekly step, the other has no requests until the last hour.
+    hours = range(1000, 1000 + 5 * 168)
+    rows = [("steady", h, 10.0 if h % 168 < 50 else 0.0) for h in hours] + [(None, hours[-1], 7.0)]
+    load = spark.createDataFrame(rows, "name string, hour bigint, load double")
+    short = spark.createDataFrame([("T4", h, 1.0) for h in range(400)], "series_id string, hour bigint, y double")
+    series = FC.outlook_series(short, load)
+    backtest = FC.rolling_backtest(series, horizon=168)
+    rows = FC.demand_outlook(series, backtest, FC.backtest_summary(backtest, decimals=9)).collect()
+    found = {}
+    for r in rows:
+        found.setdefault((r.target, r.series_id, r.model), {})[int(r.hour.timestamp()) // 3600] = (r.f, r.p50, r.p90)
+    # The GPU series is too short to be judged, so it has no outlook.
+    assert set(found) == {("tokens", "steady", "seasonal_naive"), ("tokens", "<NULL>", "seasonal_naive")}
+    expected = {h: (10.0,) * 3 if h % 168 < 50 else (0.0,) * 3 for h in range(hours[-1] + 1, hours[-1] + 169)}
+    assert found["tokens", "steady", "seasonal_naive"] == expected
