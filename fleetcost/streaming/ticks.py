@@ -232,6 +232,14 @@ def first_crossings(priced: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def append_as_one_file(rows: DataFrame, path: str) -> None:
+    """Add a few rows to a table in one file, which appears as a whole or not at all.
+
+    They are shuffled into it, so what computes them keeps its own tasks and their memory.
+    """
+    rows.repartition(1).write.mode("append").parquet(path)
+
+
 def run_budget_alerts(spark: SparkSession, source: str, points: DataFrame, budgets: DataFrame, out: str,
                       checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Land the ticks and append one alert per (team, day) to the table ``out/alerts``.
@@ -255,8 +263,8 @@ def run_budget_alerts(spark: SparkSession, source: str, points: DataFrame, budge
     def send(changed: DataFrame, batch_id: int) -> None:
         sent = spark.read.schema(ALERT_SCHEMA).parquet(alerts).select("team", "day")
         fresh = changed.join(limits, "team").where("spend_usd > daily_budget").join(sent, ["team", "day"], "left_anti")
-        # One file appears as a whole or not at all, so a repeated batch finds all its alerts sent or none.
-        fresh.select("team", "day", "daily_budget", "spend_usd").coalesce(1).write.mode("append").parquet(alerts)
+        # A repeated batch finds all its alerts sent or none.
+        append_as_one_file(fresh.select("team", "day", "daily_budget", "spend_usd"), alerts)
 
     q = (totals.writeStream.outputMode("update").foreachBatch(send).option("checkpointLocation", os.path.join(checkpoint, "alerts"))
          .trigger(availableNow=True).start())

@@ -5,6 +5,8 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fleetcost.operators import cost as C
 from fleetcost.sources.tables import Tables
@@ -126,3 +128,11 @@ def test_budget_alerts_once_per_team_day(spark, sf001, scratch, feed):
     got = S.read_alerts(spark, out, points, t.team_budgets)
     want = S.budget_alerts_batch(t.usage_ticks, points, t.team_budgets)
     close_rows(rows(got), rows(want.select(*got.columns)))
+
+
+def test_one_file_does_not_put_its_query_into_one_task(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    out = os.path.join(scratch, "rows")
+    S.append_as_one_file(spark.range(0, 8, numPartitions=4).select(task("id").alias("task")), out)
+    assert len([name for name in os.listdir(out) if name.startswith("part-")]) == 1
+    assert spark.read.parquet(out).distinct().count() == 4
