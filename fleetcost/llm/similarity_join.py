@@ -193,8 +193,9 @@ def _with_leader(prefixes: DataFrame) -> DataFrame:
     return prefixes.withColumn("lead", lead).where("id <> lead.id")
 
 
-def _sets_of(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Shingles of the sets in pairs, each from one of its documents."""
+def _sets_of(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, column: str) -> DataFrame:
+    """Of the sets in pairs, each from one of its documents: all shingles (``grams``) or
+    their numbers per hash range (``parts``)."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     chosen = stored(sets.join(ids, "id").groupBy("id").agg(F.min("text_key").alias("text_key")), "compared-texts")
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(chosen, "text_key"))
@@ -208,17 +209,16 @@ def _sets_of(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int) ->
             seen = np.union1d(seen, keys[first])
             batch = batch.take(pa.array(np.sort(first)))
             for start, rows, row, grams in _shingles(batch["text"], words):
-                offsets = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
-                parts = np.bincount(row * _PARTS + (grams >> np.uint64(58)).astype(np.int64), minlength=rows * _PARTS)
-                columns = [
-                    batch["text_key"][start : start + rows],
-                    pa.ListArray.from_arrays(offsets, pa.array(grams.view(np.int64))),
-                    pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * _PARTS, pa.array(parts.astype(np.int32))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["text_key", "grams", "parts"])
+                if column == "grams":
+                    offsets, values = np.searchsorted(row, np.arange(rows + 1)), grams.view(np.int64)
+                else:
+                    offsets = np.arange(rows + 1) * _PARTS
+                    values = np.bincount(row * _PARTS + (grams >> np.uint64(58)).astype(np.int64), minlength=rows * _PARTS)
+                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values, pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch["text_key"][start : start + rows], lists], ["text_key", column])
 
-    found = texts.select("text_key", "text").mapInArrow(read, "text_key bigint, grams array<bigint>, parts array<int>")
-    return found.join(chosen, "text_key").dropDuplicates(["text_key"]).select("id", "grams", "parts")
+    found = texts.select("text_key", "text").mapInArrow(read, f"text_key bigint, {column} array<bigint>")
+    return found.join(chosen, "text_key").dropDuplicates(["text_key"]).select("id", column)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -226,17 +226,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     range bound how many two sets can share."""
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = stored(pairs, "pairs")
-    grams = stored(_sets_of(pairs, sets, texts, words), "compared-sets")
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        found = stored(_sets_of(pairs, sets, texts, words, column), f"compared-{column}")
         for side in "ab":
-            pairs = pairs.join(grams.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+            pairs = pairs.join(found.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
         return pairs
 
-    total = lambda counts: F.aggregate(counts, F.lit(0), lambda n, x: n + x)
+    total = lambda counts: F.aggregate(counts, F.lit(0).cast("bigint"), lambda n, x: n + x)
     at_most = total(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)))
     possible = with_both(pairs, "parts").where(at_most * (100 + percent) >= (total(F.col("parts_a")) + total(F.col("parts_b"))) * percent)
-    # Only pairs that are left are worth sending shingles for.
+    # Only pairs that are left are worth storing and sending shingles for.
     pairs = with_both(stored(possible.select("a", "b"), "possible-pairs"), "grams")
     both = F.size("grams_a") + F.size("grams_b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))

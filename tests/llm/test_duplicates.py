@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+from fleetcost.llm import similarity_join
 from fleetcost.llm.components import components
 from fleetcost.llm.line_dedup import drop_similar_lines
 from fleetcost.llm.repeated_passages import remove_repeats
@@ -43,6 +44,25 @@ def test_similar_documents(documents, texts):
     assert {r["doc_id"] for r in kept.collect()} == {k for k in texts if expected[k] == k}
 
 
+def test_shingles_are_stored_only_for_pairs_that_can_be_similar(spark, monkeypatch):
+    """Two texts meet on rare words that they share, but most of their words differ."""
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    shared, first, second = words("s", 40), words("a", 60), words("b", 60)
+    texts = [shared + first, shared + second]
+    texts += [common + words(f"{name}x", 60) for name, common in (("p", first), ("q", first), ("r", second), ("t", second))]
+    rows, stored = {}, similarity_join.stored
+
+    def counted(df, name):
+        result = stored(df, name)
+        rows[name] = rows.get(name, 0) + result.count()
+        return result
+
+    monkeypatch.setattr(similarity_join, "stored", counted)
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    assert all(r["component_id"] == r["doc_id"] for r in link_similar(documents).collect())
+    assert rows["compared-parts"] == 2 and rows["compared-grams"] == 0
+
+
 def test_repeated_passages(documents, texts):
     seen, expected = {}, {}
     for k in sorted(texts):
