@@ -8,9 +8,10 @@ To find such lines, a signature is made of fewer shingles, which still cover the
 whole line: those from each word's start on and, in longer words, from every
 character after the eighth. It is the dozen lowest hashes of them; every three
 neighbours in it make a band, whatever their rank, so an extra low hash on one side
-does not misalign the rest. Lines that share a band are compared with the first of
-them, then with all others that this leaves in different components. So no link
-between components is missed, and groups of near copies are not paired throughout.
+does not misalign the rest. Lines that share a band are compared with one of its leaders,
+the lines most like the others, then with all that this leaves in different
+components. So no link between components is missed, and groups of near copies are
+not paired throughout.
 Of each component one line stays.
 """
 
@@ -23,12 +24,12 @@ from fleetcost.llm.components import components
 from fleetcost.llm.store import free_names, stored
 from fleetcost.sources.tables import table_path
 
-_SHINGLES = r"(?s)(?=(.{1,8}))."
 _BEFORE = "\n" * 7  # no line holds these
 _SIGNING = r"(?s)(?=(\S.{0,7}))(?:(?<!\S)\S{1,8}+|\S)"
 _LOWEST, _BAND = 12, 3
 _BANDS = [f"band{k}" for k in range(_LOWEST - _BAND + 1)]
 _WORDS = 32  # of 64 bits each in a line's bitmap
+_LEADERS = 4  # of a band
 _SLOTS = 20  # bits of a broadcast filter: a million keys at most
 
 
@@ -73,11 +74,13 @@ def _signatures(lines: DataFrame) -> DataFrame:
 def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Links between lines that share a band and are similar, enough to join their components."""
     banded = distinct.select("line_key", F.explode(F.array(*_BANDS)).alias("band")).where("band is not null")
-    first = F.min("line_key").over(Window.partitionBy("band"))
-    meeting = stored(banded.withColumn("lead", first).where("line_key <> lead"), "shared-bands")
-    keys = meeting.select("line_key").union(meeting.select("lead")).distinct()
+    shared = banded.withColumn("lines", F.count("*").over(Window.partitionBy("band"))).where("lines > 1")
+    shared = stored(shared.drop("lines"), "shared-bands")
+    keys = shared.select("line_key").distinct()
     compared = _thinned(lines, keys).select("line_key", "line").join(keys, "line_key").dropDuplicates(["line_key"])
     compared = stored(compared, "compared-lines")
+    outlines = stored(_outlines(compared), "line-outlines")
+    meeting = stored(_ranked(shared.join(outlines, "line_key")), "ranked-bands")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line-pairs")
@@ -85,39 +88,79 @@ def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
             pairs = pairs.join(compared.select(F.col("line_key").alias(side), F.col("line").alias(f"{side}_line")), side)
         return stored(pairs.where(_alike("a_line", "b_line", percent)).select("a", "b"), "line-links")
 
-    links = verified(meeting.select(F.col("line_key").alias("a"), F.col("lead").alias("b")))
-    return links.unionByName(verified(_across_components(meeting, components(links), _outlines(compared), percent)))
+    links = verified(_with_leaders(meeting, outlines, percent))
+    return links.unionByName(verified(_across_components(meeting, components(links), outlines, percent)))
 
 
 def _outlines(compared: DataFrame) -> DataFrame:
-    """Per line, the number of its shingles and a bitmap of their hashes."""
-    hashes = compared.select("line_key", F.explode(_shingles("line")).alias("shingle")).select("line_key", F.xxhash64("shingle").alias("h"))
+    """Per line, the number of its shingles and a bitmap in which each of them flips one bit."""
+    hashes = compared.select("line_key", F.explode(_shingles("line")).alias("h"))
     bit = "shiftleft(1L, cast(shiftrightunsigned(h, 58) as int))"
-    words = [F.expr(f"bit_or(if((h & {_WORDS - 1}) = {k}, {bit}, 0L))").alias(f"bits{k}") for k in range(_WORDS)]
+    words = [F.expr(f"bit_xor(if((h & {_WORDS - 1}) = {k}, {bit}, 0L))").alias(f"bits{k}") for k in range(_WORDS)]
     return hashes.groupBy("line_key").agg(F.count("*").alias("size"), *words)
 
 
-def _across_components(meeting: DataFrame, roots: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but not yet a component. One side of each is outside its leader's.
-    Leaders are in none of them, as all their pairs have been compared.
+def _differing(side: str, other: str) -> Column:
+    """Bits in which two bitmaps differ: at most the number of shingles that only one line has."""
+    return F.expr(" + ".join(f"bit_count({side}bits{k} ^ {other}bits{k})" for k in range(_WORDS)))
+
+
+def _ranked(entries: DataFrame) -> DataFrame:
+    """The lines of each band with their ``place`` in it, those most like the rest first.
 
-    Each bit in which two bitmaps differ stands for a shingle that only one line
-    has, so pairs with too many such bits cannot be similar and are left out.
+    Near copies of one text differ least from that text, so it links most of them.
+    To find it, every line is measured against one line of each of its bands, drawn
+    by hash. The sum over the bands ranks it, so a group's bands agree on the first.
     """
-    entries = meeting.join(roots.withColumnRenamed("id", "line_key"), "line_key", "left")
+    outline = [c for c in entries.columns if c not in ("line_key", "band")]
+    drawn = F.min(F.struct(F.xxhash64("line_key", "band").alias("draw"), *outline)).over(Window.partitionBy("band"))
+    likeness = 1 - _differing("", "drawn.") / (F.col("size") + F.col("drawn.size"))
+    measured = stored(entries.withColumn("drawn", drawn).select("line_key", "band", likeness.alias("likeness")), "measured-lines")
+    ranks = measured.groupBy("line_key").agg(F.sum("likeness").alias("rank"))
+    best_first = Window.partitionBy("band").orderBy(F.desc("rank"), "line_key")
+    ranked = measured.select("line_key", "band").join(ranks, "line_key")
+    return ranked.select("line_key", "band", F.row_number().over(best_first).alias("place"), F.first("line_key").over(best_first).alias("lead"))
+
+
+def _possible(entries: DataFrame, others: DataFrame, outlines: DataFrame, where: str, percent: int) -> DataFrame:
+    """Pairs within a band whose bitmaps do not rule out that they are similar."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.join(outlines, "line_key")
+        return rows.select("band", *(F.col(c).alias(f"{name}_{c}") for c in rows.columns if c != "band"))
+
+    alike = _differing("a_", "b_") * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    return side(entries, "a").join(side(others, "b"), "band").where(where).where(alike)
+
+
+def _with_leaders(meeting: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Each line with the most similar of its bands' leaders before it."""
+    leaders = meeting.where(F.col("place") <= _LEADERS)
+    pairs = _possible(meeting.where("place > 1"), leaders, outlines, "b_place < a_place", percent)
+    unlike = _differing("a_", "b_") / (F.col("a_size") + F.col("b_size"))
+    nearest = pairs.groupBy("band", F.col("a_line_key").alias("a")).agg(F.min(F.struct(unlike.alias("unlike"), F.col("b_line_key").alias("b"))).alias("nearest"))
+    return nearest.select("a", "nearest.b")
+
+
+def _across_components(meeting: DataFrame, roots: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a band but not yet a component. One side of each is outside the first leader's."""
+    entries = meeting.drop("place").join(roots.withColumnRenamed("id", "line_key"), "line_key", "left")
     leading = roots.select(F.col("id").alias("lead"), F.col("root").alias("lead_root"))
     entries = entries.join(leading, "lead", "left").withColumn("root", F.coalesce("root", "line_key"))
-    entries = entries.withColumn("lead_root", F.coalesce("lead_root", "lead")).drop("lead").join(outlines, "line_key")
+    entries = entries.withColumn("lead_root", F.coalesce("lead_root", "lead")).drop("lead")
     entries = stored(entries, "open-bands")
-    side = lambda rows, name: rows.select("band", *(F.col(c).alias(f"{name}_{c}") for c in rows.columns if c != "band"))
-    pairs = side(entries.where("root <> lead_root"), "a").join(side(entries, "b"), "band").where("a_root <> b_root")
-    differing = F.expr(" + ".join(f"bit_count(a_bits{k} ^ b_bits{k})" for k in range(_WORDS)))
-    pairs = pairs.where(differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
+    outside = entries.where("root <> lead_root")
+    others = entries.join(outside.select("band").distinct(), "band", "left_semi")
+    pairs = _possible(outside, others, outlines, "a_root <> b_root", percent)
     return pairs.select(F.col("a_line_key").alias("a"), F.col("b_line_key").alias("b"))
 
 
 def _shingles(line: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(_BEFORE), line), F.lit(_SHINGLES), 1))
+    """Hashes of a line's distinct shingles. In UTF-32 each is a slice of bytes, found without a search."""
+    code = F.encode(F.concat(F.lit(_BEFORE), line), "UTF-32")
+    starts = lambda text: F.sequence(F.lit(1), F.octet_length(text), F.lit(4))
+    hashes = lambda text: F.transform(starts(text), lambda at: F.xxhash64(F.substring(text, at, F.lit(32))))
+    return F.flatten(F.transform(F.array(code), lambda text: F.array_distinct(hashes(text))))  # encoded once
 
 
 def _alike(line: str, other: str, percent: int) -> Column:

@@ -4,7 +4,7 @@ import random
 import re
 from itertools import combinations
 
-from fleetcost.llm import similarity_join
+from fleetcost.llm import line_dedup, similarity_join
 from fleetcost.llm.components import components
 from fleetcost.llm.line_dedup import drop_similar_lines
 from fleetcost.llm.repeated_passages import remove_repeats
@@ -110,6 +110,33 @@ def test_near_copies_among_lines_of_one_template(spark):
     assert found == {1: 0, 2: 300}
 
 
+def test_a_large_group_of_near_copies_is_not_paired_throughout(spark, monkeypatch):
+    """Copies of a made-up line, each with up to eight words of its own: many are similar to some others only."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghiklmnoprstu", k=6))
+    text = [word() for _ in range(60)]
+    lines = []
+    for k in range(400):
+        changed = set(rng.sample(range(60), k % 9))
+        lines.append(" ".join(word() if n in changed else w for n, w in enumerate(text)))
+    lines = list(dict.fromkeys(lines))
+    pairs, stored = [], line_dedup.stored
+
+    def counted(df, name):
+        result = stored(df, name)
+        if name == "line-pairs":
+            pairs.append(result.count())
+        return result
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    documents = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    removed = drop_similar_lines(documents).first()["n_removed"]
+    padded = ["\n" * 7 + line for line in lines]
+    groups = groups_of({k: {line[n : n + 8] for n in range(len(line))} for k, line in enumerate(padded)}, 80)
+    assert removed == len(lines) - len(set(groups.values()))
+    assert sum(pairs) < 2 * len(lines)
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     for operator in (drop_similar_lines, remove_repeats, link_similar):
         assert operator(odd_documents).count() == 6
