@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetcost.llm.store import stored
@@ -16,8 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     at least halves the depth of the trees. Rounds end when nothing moves. Each
     is written to the shared folder, so a lost executor costs one round.
     """
-    edges = stored(_downward(links), "components")
-    state = _state(edges)
+    edges, state = _stored(_downward(links))
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -25,10 +24,10 @@ def components(links: DataFrame) -> DataFrame:
         upper = _downward(upper)
         lowest = upper.groupBy("a").agg(F.min("b").alias("low"))
         lower = upper.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(_downward(lower.unionByName(lowest.withColumnRenamed("low", "b"))), "components")
-        if (now := _state(edges)) == state:
+        before = state
+        edges, state = _stored(_downward(lower.unionByName(lowest.withColumnRenamed("low", "b"))))
+        if state == before:
             break
-        state = now
     roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
     return roots.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
 
@@ -38,5 +37,8 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Stored links with their number and checksums, taken while they are written."""
+    state = Observation()
+    checksums = F.bit_xor(F.xxhash64("a", "b")).alias("down"), F.bit_xor(F.xxhash64("b", "a")).alias("up")
+    return stored(edges.observe(state, F.count("*").alias("links"), *checksums), "components"), state.get

@@ -149,3 +149,16 @@ def test_odd_rows_and_empty_tables(odd_documents, no_documents):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(100, 160)] + [(7, 7), (5, 3)], "a bigint, b bigint")
     assert {r["id"]: r["root"] for r in components(links).collect()} == {3: 3, 5: 3} | {k: 100 for k in range(100, 161)}
+
+
+def test_components_run_no_query_beside_their_writes(spark, monkeypatch):
+    links = spark.createDataFrame([(k, k + 1) for k in range(20)], "a bigint, b bigint")
+
+    def unexpected(*_):
+        raise AssertionError("a query of its own")
+
+    with monkeypatch.context() as patched:
+        for action in ("first", "head", "count", "collect"):
+            patched.setattr(type(links), action, unexpected)
+        found = components(links)
+    assert {r["root"] for r in found.collect()} == {0} and found.count() == 21
