@@ -74,8 +74,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
 def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Links between lines that share a band and are similar, enough to join their components."""
     banded = distinct.select("line_key", F.explode(F.array(*_BANDS)).alias("band")).where("band is not null")
-    shared = banded.withColumn("lines", F.count("*").over(Window.partitionBy("band"))).where("lines > 1")
-    shared = stored(shared.drop("lines"), "shared-bands")
+    shared = stored(_met(banded), "shared-bands")
     keys = shared.select("line_key").distinct()
     compared = _thinned(lines, keys).select("line_key", "line").join(keys, "line_key").dropDuplicates(["line_key"])
     compared = stored(compared, "compared-lines")
@@ -92,6 +91,16 @@ def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return links.unionByName(verified(_across_components(meeting, components(links), outlines, percent)))
 
 
+def _met(banded: DataFrame) -> DataFrame:
+    """Bands of several lines. Those of the same lines become one, named by its lines.
+
+    Near copies share most of their bands, which would all give the same pairs.
+    """
+    together = Window.partitionBy("band")
+    met = banded.select("line_key", F.count("*").over(together).alias("lines"), F.bit_xor("line_key").over(together).alias("band"))
+    return met.where("lines > 1").select("line_key", "band").distinct()
+
+
 def _outlines(compared: DataFrame) -> DataFrame:
     """Per line, the number of its shingles and a bitmap in which each of them flips one bit."""
     hashes = compared.select("line_key", F.explode(_shingles("line")).alias("h"))

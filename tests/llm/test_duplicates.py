@@ -137,6 +137,24 @@ def test_a_large_group_of_near_copies_is_not_paired_throughout(spark, monkeypatc
     assert sum(pairs) < 2 * len(lines)
 
 
+def test_lines_that_share_many_bands_meet_once(spark, monkeypatch):
+    """Made-up lines of 40 words, each with one near copy: a pair shares most of its bands."""
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefghiklmnoprstu", k=6))
+    lines = [" ".join(word() for _ in range(40)) for _ in range(50)]
+    rows, stored = {}, line_dedup.stored
+
+    def counted(df, name):
+        result = stored(df, name)
+        rows[name] = result.count()
+        return result
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    documents = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(f"\t {line}!" for line in lines))], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["n_removed"] for r in drop_similar_lines(documents).collect()}
+    assert found == {1: 0, 2: 50} and rows["shared-bands"] == 100
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     for operator in (drop_similar_lines, remove_repeats, link_similar):
         assert operator(odd_documents).count() == 6
