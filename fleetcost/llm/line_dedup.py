@@ -11,7 +11,7 @@ neighbours in it make a band, whatever their rank, so an extra low hash on one s
 does not misalign the rest. Lines that share a band are compared with one of its leaders,
 the lines most like the others, then with all that this leaves in different
 components. So no link between components is missed, and groups of near copies are
-not paired throughout.
+not paired throughout. Where only two lines share a band, they are compared at once.
 Of each component one line stays.
 """
 
@@ -25,7 +25,7 @@ from fleetcost.llm.store import free_names, stored
 from fleetcost.sources.tables import table_path
 
 _BEFORE = "\n" * 7  # no line holds these
-_SIGNING = r"(?s)(?=(\S.{0,7}))(?:(?<!\S)\S{1,8}+|\S)"
+_SIGNING = r"(?s)(?=(\S.{0,7}+))(?:(?<!\S)\S{1,8}+|\S)"
 _LOWEST, _BAND = 12, 3
 _BANDS = [f"band{k}" for k in range(_LOWEST - _BAND + 1)]
 _WORDS = 32  # of 64 bits each in a line's bitmap
@@ -75,11 +75,13 @@ def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Links between lines that share a band and are similar, enough to join their components."""
     banded = distinct.select("line_key", F.explode(F.array(*_BANDS)).alias("band")).where("band is not null")
     shared = stored(_met(banded), "shared-bands")
-    keys = shared.select("line_key").distinct()
+    couples = shared.where("lines = 2").groupBy("band").agg(F.max("line_key").alias("a"), F.min("line_key").alias("b"))
+    crowded = shared.where("lines > 2").drop("lines")
+    keys = shared.groupBy("line_key").agg(F.max(F.col("lines") > 2).alias("crowded"))
     compared = _thinned(lines, keys).select("line_key", "line").join(keys, "line_key").dropDuplicates(["line_key"])
     compared = stored(compared, "compared-lines")
-    outlines = stored(_outlines(compared), "line-outlines")
-    meeting = stored(_ranked(shared.join(outlines, "line_key")), "ranked-bands")
+    outlines = stored(_outlines(compared.where("crowded")), "line-outlines")
+    meeting = stored(_ranked(crowded.join(outlines, "line_key")), "ranked-bands")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line-pairs")
@@ -87,7 +89,7 @@ def _similar(distinct: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
             pairs = pairs.join(compared.select(F.col("line_key").alias(side), F.col("line").alias(f"{side}_line")), side)
         return stored(pairs.where(_alike("a_line", "b_line", percent)).select("a", "b"), "line-links")
 
-    links = verified(_with_leaders(meeting, outlines, percent))
+    links = verified(_with_leaders(meeting, outlines, percent).unionByName(couples.select("a", "b")))
     return links.unionByName(verified(_across_components(meeting, components(links), outlines, percent)))
 
 
@@ -98,20 +100,23 @@ def _met(banded: DataFrame) -> DataFrame:
     """
     together = Window.partitionBy("band")
     met = banded.select("line_key", F.count("*").over(together).alias("lines"), F.bit_xor("line_key").over(together).alias("band"))
-    return met.where("lines > 1").select("line_key", "band").distinct()
+    return met.where("lines > 1").distinct()
 
 
 def _outlines(compared: DataFrame) -> DataFrame:
     """Per line, the number of its shingles and a bitmap in which each of them flips one bit."""
     hashes = compared.select("line_key", F.explode(_shingles("line")).alias("h"))
     bit = "shiftleft(1L, cast(shiftrightunsigned(h, 58) as int))"
-    words = [F.expr(f"bit_xor(if((h & {_WORDS - 1}) = {k}, {bit}, 0L))").alias(f"bits{k}") for k in range(_WORDS)]
+    words = [F.expr(f"coalesce(bit_xor({bit}) filter (where (h & {_WORDS - 1}) = {k}), 0L)").alias(f"bits{k}") for k in range(_WORDS)]
     return hashes.groupBy("line_key").agg(F.count("*").alias("size"), *words)
 
 
 def _differing(side: str, other: str) -> Column:
-    """Bits in which two bitmaps differ: at most the number of shingles that only one line has."""
-    return F.expr(" + ".join(f"bit_count({side}bits{k} ^ {other}bits{k})" for k in range(_WORDS)))
+    """Bits in which two bitmaps differ: at most the number of shingles that only one line has.
+
+    Added up as doubles, which is exact here: sums of integers are checked for overflow, at many times the cost.
+    """
+    return F.expr(" + ".join(f"double(bit_count({side}bits{k} ^ {other}bits{k}))" for k in range(_WORDS)))
 
 
 def _ranked(entries: DataFrame) -> DataFrame:
@@ -132,11 +137,15 @@ def _ranked(entries: DataFrame) -> DataFrame:
 
 
 def _possible(entries: DataFrame, others: DataFrame, outlines: DataFrame, where: str, percent: int) -> DataFrame:
-    """Pairs within a band whose bitmaps do not rule out that they are similar."""
+    """Pairs within a band whose bitmaps do not rule out that they are similar.
+
+    No column is ever NULL. Saying so spares the join a check per column and pair; with
+    them its code is too long for the JVM to compile, and many times slower.
+    """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.join(outlines, "line_key")
-        return rows.select("band", *(F.col(c).alias(f"{name}_{c}") for c in rows.columns if c != "band"))
+        return rows.select("band", *(F.coalesce(c, F.lit(0)).alias(f"{name}_{c}") for c in rows.columns if c != "band"))
 
     alike = _differing("a_", "b_") * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
     return side(entries, "a").join(side(others, "b"), "band").where(where).where(alike)

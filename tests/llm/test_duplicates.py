@@ -180,3 +180,21 @@ def test_components_run_no_query_beside_their_writes(spark, monkeypatch):
             patched.setattr(type(links), action, unexpected)
         found = components(links)
     assert {r["root"] for r in found.collect()} == {0} and found.count() == 21
+
+
+def test_lines_that_meet_only_one_other_need_no_bitmap(spark, monkeypatch):
+    """Made-up lines, each with one near copy."""
+    rng = random.Random(17)
+    word = lambda: "".join(rng.choices("abcdefghiklmnoprstu", k=6))
+    lines = [" ".join(word() for _ in range(30)) for _ in range(20)]
+    rows, stored = {}, line_dedup.stored
+
+    def counted(df, name):
+        result = stored(df, name)
+        rows[name] = result.count()
+        return result
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    documents = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(f"{line}!" for line in lines))], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["n_removed"] for r in drop_similar_lines(documents).collect()}
+    assert found == {1: 0, 2: 20} and rows["compared-lines"] == 40 and rows["line-outlines"] == 0
